@@ -49,6 +49,8 @@ UNMODELLED_CATEGORIES = ("else", "entry")
 CATEGORY_ATTRIBUTES = (
     "landing_page_type", "pref_id", "occupation_id", "os", "mail_domain_type", "age",
 )
+# Profile attributes in the column order of the profile extract and the wide table's struct.
+PROFILE_ATTRIBUTES = ("landing_page_type", "os", "pref_id", "occupation_id", "age", "mail_domain_type")
 # Width of the age buckets used as the age category.
 AGE_BUCKET_YEARS = 5
 # The label column.

@@ -27,41 +27,40 @@ def pivot_engagement(engagement: DataFrame, categories=config.PAGE_CATEGORIES,
                      measures=config.MEASURES) -> DataFrame:
     """Long engagement to one row per member with a DOUBLE column per category and measure.
 
-    The pivot values are declared, so every column exists even when no member has the category.
-    A member whose values for one measure are all NULL is dropped, as a per-measure pivot followed
-    by inner merges would drop it.
+    One grouped aggregation with a conditional ``max`` per declared (category, measure) cell, so
+    every column exists even when no member has the category. The same aggregation counts the
+    non-NULL cells of each measure; a member whose values for one measure are all NULL is dropped,
+    as a per-measure pivot followed by inner merges would drop it.
     """
-    aggs = [F.max(m).cast("double").alias(m) for m in measures]
-    wide = engagement.groupBy("member_id").pivot("page_type", list(categories)).agg(*aggs)
-    cols = config.measure_columns(categories) if tuple(measures) == config.MEASURES else [
-        f"{c}_{m}" for m in measures for c in categories]
+    cells = [F.max(F.when(F.col("page_type") == F.lit(c), F.col(m))).cast("double").alias(f"{c}_{m}")
+             for m in measures for c in categories]
+    present = [F.count(F.when(F.col("page_type").isin(*categories), F.col(m))).alias(f"_n_{m}")
+               for m in measures]
+    wide = engagement.groupBy("member_id").agg(*cells, *present)
     keep = None
     for m in measures:
-        present = F.coalesce(*[F.col(f"{c}_{m}") for c in categories]).isNotNull()
-        keep = present if keep is None else keep & present
-    return wide.where(keep).select("member_id", *cols)
+        cond = F.col(f"_n_{m}") > 0
+        keep = cond if keep is None else keep & cond
+    return wide.where(keep).select("member_id", *[f"{c}_{m}" for m in measures for c in categories])
 
 
 def merge_features(pivoted: DataFrame, profile: DataFrame, label: str | None = config.LABEL
                    ) -> DataFrame:
-    """Inner join of the pivot with the profile; the six attributes go into a ``profile`` struct."""
-    attrs = F.struct(*[F.col(a) for a in config.CATEGORY_ATTRIBUTES]).alias("profile")
+    """Inner join of the pivot with the profile: one row per (pivot row, profile row) pair.
+
+    The result is flat (the six attributes are top-level columns), ready to be written; use
+    :func:`nest_profile` for the struct view.
+    """
     head = [label] if label else []
-    prof = profile.select("member_id", *head, attrs)
+    prof = profile.select("member_id", *head, *config.PROFILE_ATTRIBUTES)
     measure_cols = [c for c in pivoted.columns if c != "member_id"]
-    return pivoted.join(prof, "member_id", "inner").select("member_id", *measure_cols, *head,
-                                                           "profile")
-
-
-def flatten_profile(wide: DataFrame) -> DataFrame:
-    """The wide table with the profile struct spread into top-level columns (for CSV)."""
-    cols = [c for c in wide.columns if c != "profile"]
-    return wide.select(*cols, *[F.col(f"profile.{a}").alias(a) for a in config.CATEGORY_ATTRIBUTES])
+    return pivoted.join(prof, "member_id", "inner").select(
+        "member_id", *measure_cols, *head, *config.PROFILE_ATTRIBUTES)
 
 
 def nest_profile(flat: DataFrame) -> DataFrame:
-    cols = [c for c in flat.columns if c not in config.CATEGORY_ATTRIBUTES]
-    attrs = F.struct(*[F.col(a) for a in config.CATEGORY_ATTRIBUTES]).alias("profile")
+    cols = [c for c in flat.columns if c not in config.PROFILE_ATTRIBUTES]
+    attrs = F.struct(*[F.col(a) for a in config.PROFILE_ATTRIBUTES]).alias("profile")
     return flat.select(*cols, attrs)
 
 

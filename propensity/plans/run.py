@@ -135,6 +135,5 @@ class PropensityRun:
         eng = self.write_engagement(stage) if eng is None else eng
         prof = self.write_profile(stage) if prof is None else prof
         label = config.LABEL if stage == TRAINING else None
-        wide = features.merge_features(features.pivot_engagement(eng), prof, label)
-        flat = write_and_reload_csv(features.flatten_profile(wide), self.path(stage, "wide"))
-        return features.nest_profile(flat)
+        flat = features.merge_features(features.pivot_engagement(eng), prof, label)
+        return features.nest_profile(write_and_reload_csv(flat, self.path(stage, "wide")))
