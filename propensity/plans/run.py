@@ -16,7 +16,7 @@ from propensity import config
 from propensity.functions.time import midnight_days_before
 from propensity.operators import cohorts, engagement, features, profile
 from propensity.sources import Sources, run_dir, write_and_reload_csv
-from propensity.sources.storage import csv_scan, exists
+from propensity.sources.storage import csv_scan, exists, exists_any
 
 TRAINING, SCORING = "training", "scoring"
 
@@ -64,6 +64,9 @@ class PropensityRun:
     def has(self, path: str) -> bool:
         return exists(self.spark, path)
 
+    def has_any(self, path: str) -> bool:
+        return exists_any(self.spark, path)
+
     # -- cohorts -----------------------------------------------------------------------------
     def training_cohort(self) -> DataFrame:
         return cohorts.training_cohort(self.src.table("members", ["id", "created", "media_id"]),

@@ -61,3 +61,21 @@ class Sources:
         if name in SOURCE_SCHEMAS:
             return self.table(name)
         raise AttributeError(name)
+
+
+def table_stream(spark: SparkSession, source_dir: str, name: str,
+                 max_files_per_trigger: int = 1) -> DataFrame:
+    """Read a source table as a file stream with its declared schema, in file arrival order.
+
+    A table stored as a folder is streamed directly; a table stored as one file is streamed from
+    its folder with a file-name filter, since the file source watches folders.
+    """
+    path = table_path(source_dir, name)
+    reader = (spark.readStream.schema(SOURCE_SCHEMAS[name])
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
