@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 _B = "_bucket"
 _SUB = "_sub_bucket"
+# Target rows per order bucket; the bucket count is the row count divided by this (at least 1).
+ROWS_PER_BUCKET = 50_000
 
 
 def _order_cols(order):
@@ -47,16 +49,23 @@ def _is_cut(cuts, key: Column) -> Column:
 
 
 def add_order_buckets(df: DataFrame, order, n_buckets: int = 256, rel_err: float = 1e-3,
-                      sub_buckets: int = 64) -> DataFrame:
-    """Add ``_bucket`` (and ``_sub_bucket``): a bucket key whose order agrees with ``order``.
-
-    Bucket ``2i`` holds keys strictly between cut ``i-1`` and cut ``i``; bucket ``2i+1`` holds keys
-    equal to cut ``i``, so a heavily repeated value sits alone in its bucket and can be split on
-    the second sort key. The leading key must be numeric; NULL keys form bucket -1.
+                      sub_buckets: int = 64, rows_per_bucket: int | None = None) -> DataFrame:
+    """Add ``_bucket`` and ``_sub_bucket``: a bucket key whose order agrees with ``order``.
+
+    The bucket count grows with the data (about ``rows_per_bucket`` rows each, at most
+    ``n_buckets``). Bucket ``2i`` holds keys strictly between cut ``i-1`` and cut ``i``; bucket
+    ``2i+1`` holds keys equal to cut ``i``, so a heavily repeated value sits alone in its bucket and
+    is split on the second sort key (one grouped pass finds the split points of every such value).
+    The leading key must be numeric; NULL keys form bucket -1.
     """
     first, asc = order[0]
     key = _key(first, asc)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
+    per = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
+    n = df.count()
+    buckets = int(max(1, min(n_buckets, n // max(per, 1))))
+    if buckets <= 1:
+        return df.withColumn(_B, F.lit(0)).withColumn(_SUB, F.lit(0))
+    probs = [i / buckets for i in range(1, buckets)]
     raw = [c for c in df.select(key.alias("_k")).approxQuantile("_k", probs, rel_err) if c is not None]
     cuts = sorted(set(raw))
     hot = sorted({c for c in raw if raw.count(c) > 1})
@@ -67,13 +76,16 @@ def add_order_buckets(df: DataFrame, order, n_buckets: int = 256, rel_err: float
     if hot and len(order) > 1:
         second, asc2 = order[1]
         key2 = _key(second, asc2)
-        for value in hot:
-            rows = df.where(key == F.lit(value)).select(key2.alias("_k2"))
-            p2 = [i / sub_buckets for i in range(1, sub_buckets)]
-            cuts2 = sorted({c for c in rows.approxQuantile("_k2", p2, rel_err) if c is not None})
+        p2 = [i / sub_buckets for i in range(1, sub_buckets)]
+        split = (df.where(key.isin(*[F.lit(float(v)) for v in hot]))
+                   .groupBy(key.alias("_k"))
+                   .agg(F.percentile_approx(key2, p2, int(1 / rel_err)).alias("_cuts"))
+                   .collect())
+        for r in split:
+            cuts2 = sorted({c for c in (r["_cuts"] or []) if c is not None})
             sub_value = F.when(key2.isNull(), F.lit(-1)).otherwise(
                 _count_below(cuts2, key2) * 2 + _is_cut(cuts2, key2))
-            sub = F.when(key == F.lit(value), sub_value).otherwise(sub)
+            sub = F.when(key == F.lit(float(r["_k"])), sub_value).otherwise(sub)
     return out.withColumn(_SUB, sub.cast("int"))
 
 

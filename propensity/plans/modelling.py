@@ -135,6 +135,18 @@ def stratified_folds(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     return sampling.stratified_folds(m, folds, LABEL, seed).select("member_id", LABEL, "fold")
 
 
+def smote_balanced_sample(spark: SparkSession, source_dir: str, as_of: str = AS_OF, k: int = 5,
+                          seed: int = config.SEED, out_dir=None) -> DataFrame:
+    """Training matrix rows plus synthetic minority rows (SMOTE) up to equal label counts."""
+    from propensity.operators.smote import smote_oversample
+
+    run = PropensityRun(spark, source_dir, as_of, out_dir)
+    features = config.feature_columns()
+    out = smote_oversample(_matrix(run), features, LABEL, k=k, seed=seed)
+    return write_and_reload_parquet(out.select("member_id", *features, LABEL, "synthetic"),
+                                    run.path("evaluation", "smote_sample"))
+
+
 # --- coefficient jobs ------------------------------------------------------------------------
 
 def logistic_coefficients(spark: SparkSession, source_dir: str, as_of: str = AS_OF, c: float = 1.0,

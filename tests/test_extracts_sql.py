@@ -1,0 +1,74 @@
+"""Every job with a SQL statement of its result matches DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from compare import assert_same, duck
+from propensity.plans import extracts, modelling, preprocess
+
+EXTRACTS = [
+    "training_cohort", "scoring_cohort", "training_labels", "dropped_early_converters",
+    "cohort_early_hits", "hit_gaps", "page_classification", "device_classification",
+    "mail_domain_classification", "first_landing_pages", "first_visit_device", "first_location",
+    "primary_occupation", "signup_age", "training_engagement", "scoring_engagement",
+    "training_profile", "scoring_profile", "extract_export_and_reload", "engagement_pivot",
+]
+WIDE = ["training_wide", "scoring_wide"]
+PREPROCESS = [
+    "training_feature_matrix", "training_feature_matrix_60", "target_encoding_fit",
+    "feature_bounds", "scoring_feature_matrix", "target_encoding_apply",
+]
+METRICS = [
+    "roc_curve", "roc_auc", "pr_curve", "pr_auc", "average_precision", "confusion_matrix",
+    "classification_metrics", "hard_label_log_loss",
+]
+
+
+@pytest.mark.parametrize("name", EXTRACTS)
+def test_extract_matches_sql(spark, sf001, duck001, out_dir, name):
+    job = getattr(extracts, name)
+    kwargs = {"out_dir": out_dir} if "out_dir" in job.__code__.co_varnames else {}
+    assert_same(job(spark, sf001, **kwargs), duck001, getattr(extracts, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", WIDE)
+def test_wide_matches_sql(spark, sf001, duck001, out_dir, name):
+    df = getattr(extracts, name)(spark, sf001, out_dir=out_dir)
+    assert_same(df, duck001, getattr(preprocess, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", PREPROCESS)
+def test_preprocess_matches_sql(spark, sf001, duck001, out_dir, name):
+    df = getattr(preprocess, name)(spark, sf001, out_dir=out_dir)
+    assert_same(df, duck001, getattr(preprocess, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", METRICS)
+def test_metric_jobs_match_sql(spark, sf001, duck001, out_dir, name):
+    df = getattr(modelling, name)(spark, sf001, out_dir=out_dir)
+    assert_same(df, duck001, getattr(modelling, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", ["training_engagement", "scoring_profile", "training_labels",
+                                  "hit_gaps", "first_location", "mail_domain_classification"])
+def test_odd_rows_match_sql(spark, data_root, out_dir, name):
+    """The copy with NULLs, repeated rows and repeated keys gives the same answers as DuckDB."""
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows copy of the tables")
+    job = getattr(extracts, name)
+    kwargs = {"out_dir": out_dir} if "out_dir" in job.__code__.co_varnames else {}
+    assert_same(job(spark, odd, **kwargs), duck(odd), getattr(extracts, name.upper() + "_SQL"))
+
+
+def test_saved_state_scoring_needs_state_then_matches(spark, sf001, duck001, out_dir):
+    with pytest.raises(preprocess.MissingStateError):
+        preprocess.scoring_from_saved_state(spark, sf001, out_dir=out_dir).count()
+    preprocess.pca_axes(spark, sf001, out_dir=out_dir)
+    first = preprocess.scoring_from_saved_state(spark, sf001, out_dir=out_dir)
+    assert_same(first, duck001, preprocess.SCORING_FROM_SAVED_STATE_SQL)
+    again = preprocess.scoring_from_saved_state(spark, sf001, out_dir=out_dir)
+    assert_same(again, duck001, preprocess.SCORING_FROM_SAVED_STATE_SQL)
