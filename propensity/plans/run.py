@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from propensity import config
 from propensity.functions.time import midnight_days_before
 from propensity.operators import cohorts, engagement, features, profile
-from propensity.sources import Sources, run_dir, write_and_reload_csv
+from propensity.sources import Sources, run_dir, write_and_reload_csv, write_and_reload_parquet
 from propensity.sources.storage import csv_scan, exists, exists_any
 
 TRAINING, SCORING = "training", "scoring"
@@ -49,6 +49,7 @@ class PropensityRun:
         self.src = Sources(spark, source_dir)
         self.source_dir = source_dir
         self._out_dir = out_dir
+        self._written: dict = {}
 
     # -- locations ---------------------------------------------------------------------------
     @property
@@ -81,7 +82,12 @@ class PropensityRun:
                                       self.src.excluded_members, self.as_of)
 
     def cohort(self, stage: str) -> DataFrame:
-        return self.training_labels() if stage == TRAINING else self.scoring_cohort()
+        """The stage's cohort, written once per run and read back by every later step."""
+        key = ("cohort", stage)
+        if key not in self._written:
+            df = self.training_labels() if stage == TRAINING else self.scoring_cohort()
+            self._written[key] = write_and_reload_parquet(df, self.path(stage, "cohort"))
+        return self._written[key]
 
     def latest_signup(self, stage: str):
         days = config.MATURITY_DAYS if stage == TRAINING else config.SCORING_MIN_DAYS
@@ -99,7 +105,12 @@ class PropensityRun:
             latest_signup=self.latest_signup(stage))
 
     def hit_gaps(self, stage: str, **kw) -> DataFrame:
-        return engagement.hit_gaps(self.early_hits(stage, **kw))
+        """Gaps over the early page views, which are written first: the gap order reads them
+        twice (per-slice windows and the slice carry), and the written table spares recomputing
+        the page-view joins."""
+        early = write_and_reload_parquet(self.early_hits(stage, **kw),
+                                         self.path(stage, "early_hits"))
+        return engagement.hit_gaps(early)
 
     def engagement(self, stage: str, **kw) -> DataFrame:
         return engagement.page_engagement(self.hit_gaps(stage, **kw))
