@@ -20,6 +20,13 @@ _B = "_bucket"
 _SUB = "_sub_bucket"
 # Target rows per order bucket; the bucket count is the row count divided by this (at least 1).
 ROWS_PER_BUCKET = 50_000
+# Largest carry table (one row per time slice) that is broadcast; larger ones are shuffle-joined.
+MAX_BROADCAST_SLICES = 2_000_000
+
+
+def _checked_broadcast(table: DataFrame, limit: int) -> DataFrame:
+    """Broadcast ``table`` only when a count shows it is within ``limit`` rows."""
+    return F.broadcast(table) if table.count() <= limit else table
 
 
 def _order_cols(order):
@@ -168,6 +175,6 @@ def previous_time(df: DataFrame, time_col: str, order, out_col: str,
     w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
     out = b.withColumn("_lag", F.lag(time_col).over(w)).withColumn(
         "_first", F.row_number().over(w) == 1)
-    out = out.join(F.broadcast(carry), keys, "inner")
+    out = out.join(_checked_broadcast(carry, MAX_BROADCAST_SLICES), keys, "inner")
     return (out.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
                .drop(_B, "_lag", "_first", "_carry"))

@@ -199,20 +199,38 @@ def _validation_scores(folded: DataFrame, features, weights: np.ndarray, cs, fol
 def fold_metrics(scored: DataFrame, metric: str = "roc_auc") -> DataFrame:
     """Per (c_index, fold): ROC area or average precision of the held-out scores.
 
-    Each window spans one model's held-out fold, so its size is bounded by the fold size.
+    Scores are bucketed by global quantile cut points; running counts run inside each
+    (model, bucket) and a per-model carry over buckets (one row per bucket) adds the counts of the
+    earlier buckets, so no window spans a whole fold.
     """
-    counts = (scored.groupBy("c_index", "fold", "score")
-                    .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")))
+    from propensity.functions.ordering import _B, _SUB, add_order_buckets
+
     model = ["c_index", "fold"]
-    if metric == "roc_auc":
-        w = Window.partitionBy(*model).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (scored.groupBy(*model, "score")
+                    .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")))
+    asc = metric == "roc_auc"
+    b = add_order_buckets(counts, [("score", asc)])
+    keys = model + [_B, _SUB]
+    order = F.col("score").asc() if asc else F.col("score").desc()
+    w_carry = Window.partitionBy(*model).orderBy(_B, _SUB).rowsBetween(Window.unboundedPreceding, -1)
+    if asc:
+        w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        totals = b.groupBy(*keys).agg(F.sum("neg").alias("_t"))
+        carry = totals.select(*keys, F.coalesce(F.sum("_t").over(w_carry), F.lit(0)).alias("_c"))
         below = F.coalesce(F.sum("neg").over(w), F.lit(0))
-        per = counts.withColumn("_t", F.col("pos") * (below + 0.5 * F.col("neg")))
+        per = b.withColumn("_below", below).join(carry, keys, "inner")
+        per = per.withColumn("_t", F.col("pos") * (F.col("_c") + F.col("_below") + 0.5 * F.col("neg")))
         agg = per.groupBy(*model).agg(F.sum("_t").alias("_t"), F.sum("pos").alias("p"),
                                       F.sum("neg").alias("n"))
         return agg.select(*model, (F.col("_t") / (F.col("p") * F.col("n"))).alias("metric"))
-    w = Window.partitionBy(*model).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
-    per = counts.withColumn("_tp", F.sum("pos").over(w)).withColumn("_fp", F.sum("neg").over(w))
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = b.groupBy(*keys).agg(F.sum("pos").alias("_tp"), F.sum("neg").alias("_fp"))
+    carry = totals.select(*keys, F.coalesce(F.sum("_tp").over(w_carry), F.lit(0)).alias("_ctp"),
+                          F.coalesce(F.sum("_fp").over(w_carry), F.lit(0)).alias("_cfp"))
+    per = (b.withColumn("_ltp", F.sum("pos").over(w)).withColumn("_lfp", F.sum("neg").over(w))
+            .join(carry, keys, "inner")
+            .withColumn("_tp", F.col("_ctp") + F.col("_ltp"))
+            .withColumn("_fp", F.col("_cfp") + F.col("_lfp")))
     agg = per.groupBy(*model).agg(
         F.sum(F.col("pos") * F.col("_tp") / (F.col("_tp") + F.col("_fp"))).alias("_s"),
         F.sum("pos").alias("p"))

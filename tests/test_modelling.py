@@ -129,3 +129,29 @@ def test_smote_rows_lie_between_minority_neighbours(spark):
                 u = np.dot(s - A[i], d) / np.dot(d, d)
                 found |= -1e-9 <= u <= 1 + 1e-9 and np.allclose(A[i] + u * d, s, atol=1e-9)
         assert found
+
+
+def test_fold_metrics_match_brute_force(spark, monkeypatch):
+    from propensity.plans.modelling import fold_metrics
+
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 9)
+    rng = np.random.default_rng(5)
+    rows = [(int(c), int(f), int(y), float(s)) for c, f, y, s in zip(
+        rng.integers(0, 2, 400), rng.integers(0, 3, 400), rng.integers(0, 2, 400),
+        rng.integers(0, 25, 400) / 25)]
+    df = spark.createDataFrame(rows, "c_index int, fold int, label int, score double")
+    auc = {(r["c_index"], r["fold"]): r["metric"] for r in fold_metrics(df, "roc_auc").collect()}
+    ap = {(r["c_index"], r["fold"]): r["metric"] for r in
+          fold_metrics(df, "average_precision").collect()}
+    for key in auc:
+        sel = [(y, s) for c, f, y, s in rows if (c, f) == key]
+        pos = [s for y, s in sel if y == 1]
+        neg = [s for y, s in sel if y == 0]
+        brute = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
+        assert auc[key] == pytest.approx(brute)
+        total = 0.0
+        for t in sorted({s for _, s in sel}, reverse=True):
+            tp = sum(1 for y, s in sel if y == 1 and s >= t)
+            fp = sum(1 for y, s in sel if y == 0 and s >= t)
+            total += sum(1 for y, s in sel if y == 1 and s == t) / len(pos) * tp / (tp + fp)
+        assert ap[key] == pytest.approx(total)
