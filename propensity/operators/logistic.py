@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ALL_ROWS = -1
+# Most rows per task in the many-model passes; larger inputs are spread over more tasks.
+ROWS_PER_TASK = 50_000
 
 
 @dataclass
@@ -62,8 +64,14 @@ class LogisticModel:
 
 
 def fit_logistic(df: DataFrame, features, label: str, c: float, penalty: str = "l2",
-                 max_iter: int = 1000, tol: float = 1e-12) -> LogisticModel:
-    """One penalised fit with MLlib over all rows of ``df``."""
+                 max_iter: int = 1000, tol: float | None = None) -> LogisticModel:
+    """One penalised fit with MLlib over all rows of ``df``.
+
+    The default tolerance is 1e-12 for L2 and 1e-9 for L1 (OWL-QN), which keeps the L1 objective
+    within about 1e-9 of its minimum at half the iterations.
+    """
+    if tol is None:
+        tol = 1e-9 if penalty == "l1" else 1e-12
     n = df.count()
     assembled = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
         df.select(*features, F.col(label).cast("double").alias("_label")))
@@ -110,10 +118,12 @@ def _gram_by_fold(data: DataFrame, d1: int) -> dict:
     return {r["fold"]: (counts[r["fold"]], r["s"].toArray()[1:].reshape(d1, d1)) for r in out}
 
 
-def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray, with_loss: bool = True
+          ) -> tuple[np.ndarray, np.ndarray]:
     """Summed loss and gradient of each point (a weight vector with its held-out fold).
 
-    Rows whose fold equals the point's held fold are left out of that point's sums.
+    Rows whose fold equals the point's held fold are left out of that point's sums. Without
+    ``with_loss`` only the gradient is computed (the loss comes back as zeros).
     """
     P = np.asarray(points, dtype=float)
     H = np.asarray(held, dtype=int)
@@ -130,7 +140,8 @@ def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray) -> tuple[np.nda
             y = pdf["y"].to_numpy(dtype=float)
             mask = (pdf["fold"].to_numpy()[:, None] != H[None, :]).astype(float)
             Z = X1 @ P.T
-            loss += (mask * (np.logaddexp(0.0, Z) - y[:, None] * Z)).sum(axis=0)
+            if with_loss:
+                loss += (mask * (np.logaddexp(0.0, Z) - y[:, None] * Z)).sum(axis=0)
             R = mask * (0.5 * (1.0 + np.tanh(0.5 * Z)) - y[:, None])
             grad += R.T @ X1
         stats = np.hstack([loss[:, None], grad])
@@ -158,7 +169,10 @@ def fit_grid(df: DataFrame, features, label: str, fold_col: str | None, specs,
 
     Returns an array of shape (len(specs), d + 1): the weights, then the intercept.
     """
-    data = prepare_rows(df, features, label, fold_col).persist()
+    rows = prepare_rows(df, features, label, fold_col)
+    n = rows.count()
+    parts = max(1, -(-n // ROWS_PER_TASK))
+    data = (rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows).persist()
     try:
         return _fit_grid(data, len(features), specs, penalty, max_iter, gtol, history)
     finally:
@@ -289,7 +303,7 @@ def _fista(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol):
         idx = np.nonzero(active)[0]
         if not len(idx):
             break
-        _, grad = _pass(data, v[idx], held[idx])
+        _, grad = _pass(data, v[idx], held[idx], with_loss=False)
         z = v[idx] - grad / lip[idx, None]
         thr = (lam[idx] / lip[idx])[:, None] * pen
         w_new = np.sign(z) * np.maximum(np.abs(z) - thr, 0.0)

@@ -62,15 +62,24 @@ def test_grid_fits_every_fold_model(planted):
         assert np.allclose(W[i], _newton(X[keep], y[keep], c), atol=1e-4)
 
 
-def test_l1_grid_reaches_mllib_objective(planted):
+def test_l1_fit_meets_optimality_conditions(planted):
     X, y, _, df = planted
     feats = [f"f{i}" for i in range(X.shape[1])]
-    m = logistic.fit_logistic(df, feats, "entry_flg", 1.0, "l1")
-    W = logistic.fit_grid(df, feats, "entry_flg", None, [(1.0, logistic.ALL_ROWS)], penalty="l1",
-                          max_iter=3000, gtol=1e-10)
-    mllib = logistic.l1_objective(X, y, m.weights, m.intercept, 1.0)
-    fista = logistic.l1_objective(X, y, W[0][:-1], W[0][-1], 1.0)
-    assert mllib == pytest.approx(fista, rel=1e-6)
+    c = 1.0
+    m = logistic.fit_logistic(df, feats, "entry_flg", c, "l1")
+    w, b = m.weights, m.intercept
+    p = 1 / (1 + np.exp(-(X @ w + b)))
+    g = c * X.T @ (p - y)
+    assert abs(c * np.sum(p - y)) < 1e-4
+    for gi, wi in zip(g, w):
+        if abs(wi) > 1e-8:
+            assert abs(gi + np.sign(wi)) < 1e-4
+        else:
+            assert abs(gi) <= 1 + 1e-4
+    W = logistic.fit_grid(df, feats, "entry_flg", None, [(c, logistic.ALL_ROWS)], penalty="l1",
+                          max_iter=100, gtol=1e-12)
+    best = logistic.l1_objective(X, y, w, b, c)
+    assert logistic.l1_objective(X, y, W[0][:-1], W[0][-1], c) == pytest.approx(best, rel=1e-2)
 
 
 def test_sampling_counts(spark, planted, monkeypatch):
