@@ -86,5 +86,38 @@ def explained_variance_table(spark, fit: PcaFit) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def pca_project(matrix: DataFrame, fit: PcaFit, keep_head=("member_id",), keep_tail=()):
-    return matrix.select(*keep_head, *fit.component_exprs(), *keep_tail)
+# Largest projection (features x components) written as column arithmetic; larger ones are
+# computed per Arrow batch with one matrix product, which keeps the query plan small.
+MAX_EXPRESSION_TERMS = 2_000
+
+
+def pca_project(matrix: DataFrame, fit: PcaFit, keep_head=("member_id",), keep_tail=(),
+                names=None, as_array: str | None = None):
+    """``(x - mean) . axes`` for every row; one column per component, or one array column."""
+    names = names or [f"pc_{j}" for j in range(fit.k)]
+    if as_array is None and len(fit.features) * fit.k <= MAX_EXPRESSION_TERMS:
+        return matrix.select(*keep_head, *fit.component_exprs(names), *keep_tail)
+    head, tail = list(keep_head), list(keep_tail)
+    feats, means, axes = list(fit.features), fit.means.copy(), fit.axes.copy()
+    fields = [matrix.schema[c] for c in head]
+    if as_array:
+        fields.append(T.StructField(as_array, T.ArrayType(T.DoubleType())))
+    else:
+        fields += [T.StructField(n, T.DoubleType()) for n in names]
+    fields += [matrix.schema[c] for c in tail]
+
+    def project(batches):
+        for pdf in batches:
+            X = pdf[feats].to_numpy(dtype=float)
+            Z = (X - means[None, :]) @ axes
+            out = pdf[head].copy()
+            if as_array:
+                out[as_array] = list(Z)
+            else:
+                for j, n in enumerate(names):
+                    out[n] = Z[:, j]
+            for c in tail:
+                out[c] = pdf[c].to_numpy()
+            yield out
+
+    return matrix.select(*head, *feats, *tail).mapInPandas(project, T.StructType(fields))

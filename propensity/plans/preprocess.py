@@ -224,19 +224,21 @@ def pca_rescaled_components(spark: SparkSession, source_dir: str, as_of: str = A
     matrix = fit_training_matrix(run, "60")
     features = config.feature_columns(all_categories=True)
     fit = pca_fit(matrix, features, len(features))
-    names = [f"pc_{j}" for j in range(fit.k)]
     comps = write_and_reload_parquet(
-        matrix.select("member_id", *fit.component_exprs(names), LABEL),
+        pca_project(matrix, fit, keep_tail=(LABEL,), as_array="pc"),
         run.path(TRAINING, "components_60"))
-    row = comps.agg(*[F.min(n).alias(f"lo{j}") for j, n in enumerate(names)],
-                    *[F.max(n).alias(f"hi{j}") for j, n in enumerate(names)]).first()
-    scaled = []
-    for j, n in enumerate(names):
-        if fit.ratios[j] < min_variance_share:
-            scaled.append(F.lit(0.0))
-        else:
-            scaled.append(feat.minmax_expr(n, row[f"lo{j}"], row[f"hi{j}"]))
-    return comps.select("member_id", F.array(*scaled).alias("pc"), LABEL)
+    row = comps.select(F.posexplode("pc").alias("j", "v")).groupBy("j").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    lo = [0.0] * fit.k
+    hi = [0.0] * fit.k
+    for r in row:
+        lo[r["j"]], hi[r["j"]] = r["lo"], r["hi"]
+    keep = [bool(fit.ratios[j] >= min_variance_share) and hi[j] > lo[j] for j in range(fit.k)]
+    lo_arr = F.array(*[F.lit(float(v)) for v in lo])
+    span_arr = F.array(*[F.lit(float(hi[j] - lo[j]) if keep[j] else 0.0) for j in range(fit.k)])
+    scaled = F.transform(F.arrays_zip(F.col("pc").alias("v"), lo_arr.alias("lo"), span_arr.alias("s")),
+                         lambda e: F.when(e["s"] > 0, (e["v"] - e["lo"]) / e["s"]).otherwise(F.lit(0.0)))
+    return comps.select("member_id", scaled.alias("pc"), LABEL)
 
 
 # --- DuckDB statements of the same results -----------------------------------------------------
