@@ -22,7 +22,7 @@ from propensity.functions.ordering import global_row_number
 from propensity.operators import logistic, metrics, sampling
 from propensity.plans import preprocess as prep
 from propensity.plans.run import SCORING, TRAINING, PropensityRun
-from propensity.sources.storage import parquet_scan, write_and_reload_parquet
+from propensity.sources.storage import write_and_reload_parquet
 
 AS_OF = config.DEFAULT_AS_OF
 LABEL = config.LABEL

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from propensity.functions import classify
 from propensity.functions.time import age_at_signup, age_bucket, boundary_diff
