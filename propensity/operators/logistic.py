@@ -14,7 +14,7 @@ evaluates all active models on its rows and emits, per model, the loss and gradi
 its rows (57 numbers for 56 weights); a grouped vector sum combines the tasks. The driver keeps
 only weights and optimiser state, whose size depends on the grid, not on the data. L2 models use
 L-BFGS preconditioned with the per-fold curvature bound ``0.25 X'X``; L1 models use accelerated
-proximal gradient steps (FISTA) with the same bound as step size. Like the library solvers the
+proximal gradient steps (FISTA with adaptive restart) with the same bound as step size. Like the library solvers the
 search was designed around, iterations stop at ``max_iter`` (100), so the weakest penalties may
 stop before full convergence; validation scores only need a usable model, and the final refit
 uses MLlib with a tight tolerance.
@@ -307,11 +307,15 @@ def _fista(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol):
         z = v[idx] - grad / lip[idx, None]
         thr = (lam[idx] / lip[idx])[:, None] * pen
         w_new = np.sign(z) * np.maximum(np.abs(z) - thr, 0.0)
-        t_new = 0.5 * (1.0 + np.sqrt(1.0 + 4.0 * t[idx] ** 2))
-        v[idx] = w_new + ((t[idx] - 1.0) / t_new)[:, None] * (w_new - w[idx])
+        # adaptive restart: drop the momentum when it points against the proximal step
+        restart = ((v[idx] - w_new) * (w_new - w[idx])).sum(1) > 0
+        t_cur = np.where(restart, 1.0, t[idx])
+        t_new = 0.5 * (1.0 + np.sqrt(1.0 + 4.0 * t_cur ** 2))
+        v[idx] = w_new + ((t_cur - 1.0) / t_new)[:, None] * (w_new - w[idx])
         change = np.abs(w_new - w[idx]).max(1)
         w[idx], t[idx] = w_new, t_new
-        done = change * lip[idx] / n_train[idx] <= gtol
+        # stop when the largest weight change is small relative to the largest weight
+        done = change <= gtol * np.maximum(1.0, np.abs(w_new).max(1))
         active[idx[done]] = False
     return w
 
