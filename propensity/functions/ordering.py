@@ -55,12 +55,11 @@ def _is_cut(cuts, key: Column) -> Column:
     return F.when(key.isin(*[F.lit(float(c)) for c in cuts]), 1).otherwise(0)
 
 
-def add_order_buckets(df: DataFrame, order, n_buckets: int = 256, rel_err: float = 1e-3,
+def add_order_buckets(df: DataFrame, order, rel_err: float = 1e-3,
                       sub_buckets: int = 64, rows_per_bucket: int | None = None) -> DataFrame:
     """Add ``_bucket`` and ``_sub_bucket``: a bucket key whose order agrees with ``order``.
 
-    The bucket count grows with the data (about ``rows_per_bucket`` rows each, at most
-    ``n_buckets``). Bucket ``2i`` holds keys strictly between cut ``i-1`` and cut ``i``; bucket
+    The bucket count grows with the data (about ``rows_per_bucket`` rows each). Bucket ``2i`` holds keys strictly between cut ``i-1`` and cut ``i``; bucket
     ``2i+1`` holds keys equal to cut ``i``, so a heavily repeated value sits alone in its bucket and
     is split on the second sort key (one grouped pass finds the split points of every such value).
     The leading key must be numeric; NULL keys form bucket -1.
@@ -69,11 +68,11 @@ def add_order_buckets(df: DataFrame, order, n_buckets: int = 256, rel_err: float
     key = _key(first, asc)
     per = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
     n = df.count()
-    buckets = int(max(1, min(n_buckets, n // max(per, 1))))
+    buckets = int(max(1, n // max(per, 1)))
     if buckets <= 1:
         return df.withColumn(_B, F.lit(0)).withColumn(_SUB, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    raw = [c for c in df.select(key.alias("_k")).approxQuantile("_k", probs, rel_err) if c is not None]
+    raw = [c for c in df.select(key.alias("_k")).approxQuantile("_k", probs, min(rel_err, 0.1 / buckets)) if c is not None]
     cuts = sorted(set(raw))
     hot = sorted({c for c in raw if raw.count(c) > 1})
     bucket = F.when(key.isNull(), F.lit(-1)).otherwise(
@@ -97,13 +96,13 @@ def add_order_buckets(df: DataFrame, order, n_buckets: int = 256, rel_err: float
 
 
 def global_row_number(df: DataFrame, order, out_col: str = "row_number",
-                      partition_cols=(), n_buckets: int = 256) -> DataFrame:
+                      partition_cols=()) -> DataFrame:
     """Row number 1..n over ``order`` (within each ``partition_cols`` group), computed in parallel.
 
     Ties beyond the listed order columns are broken arbitrarily, as a row number must.
     """
     parts = list(partition_cols)
-    b = add_order_buckets(df, order, n_buckets)
+    b = add_order_buckets(df, order)
     keys = parts + [_B, _SUB]
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     w_off = (Window.partitionBy(*parts) if parts else Window.partitionBy()).orderBy(_B, _SUB)
@@ -117,10 +116,9 @@ def global_row_number(df: DataFrame, order, out_col: str = "row_number",
              .drop("_local", "_offset", _B, _SUB))
 
 
-def global_prefix_sums(df: DataFrame, order, value_cols, suffix: str = "_cum",
-                       n_buckets: int = 256) -> DataFrame:
+def global_prefix_sums(df: DataFrame, order, value_cols, suffix: str = "_cum",) -> DataFrame:
     """Inclusive running sums of ``value_cols`` over ``order``, one new column per value column."""
-    b = add_order_buckets(df, order, n_buckets)
+    b = add_order_buckets(df, order)
     keys = [_B, _SUB]
     totals = b.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     w_tot = Window.partitionBy().orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -135,10 +133,9 @@ def global_prefix_sums(df: DataFrame, order, value_cols, suffix: str = "_cum",
     return out.drop(*keys, *[f"_o_{c}" for c in value_cols], *[f"_l_{c}" for c in value_cols])
 
 
-def global_next(df: DataFrame, order, value_cols, prefix: str = "next_",
-                n_buckets: int = 256) -> DataFrame:
+def global_next(df: DataFrame, order, value_cols, prefix: str = "next_") -> DataFrame:
     """Values of ``value_cols`` in the following row of ``order`` (NULL for the last row)."""
-    b = add_order_buckets(df, order, n_buckets)
+    b = add_order_buckets(df, order)
     keys = [_B, _SUB]
     w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
     firsts = (b.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)

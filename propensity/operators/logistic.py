@@ -32,11 +32,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ALL_ROWS = -1
 # Most rows per task in the many-model passes; larger inputs are spread over more tasks.
 ROWS_PER_TASK = 50_000
+# Rows times models that a task scores at once.
+MAX_CELLS = 2_000_000
 
 
 @dataclass
@@ -138,12 +139,16 @@ def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray, with_loss: bool
             X = np.vstack(pdf["x"].to_numpy())
             X1 = np.hstack([X, np.ones((len(X), 1))])
             y = pdf["y"].to_numpy(dtype=float)
-            mask = (pdf["fold"].to_numpy()[:, None] != H[None, :]).astype(float)
-            Z = X1 @ P.T
-            if with_loss:
-                loss += (mask * (np.logaddexp(0.0, Z) - y[:, None] * Z)).sum(axis=0)
-            R = mask * (0.5 * (1.0 + np.tanh(0.5 * Z)) - y[:, None])
-            grad += R.T @ X1
+            fold = pdf["fold"].to_numpy()
+            block = max(1, MAX_CELLS // len(X))
+            for start in range(0, q, block):
+                own = slice(start, start + block)
+                mask = (fold[:, None] != H[None, own]).astype(float)
+                Z = X1 @ P[own].T
+                if with_loss:
+                    loss[own] += (mask * (np.logaddexp(0.0, Z) - y[:, None] * Z)).sum(axis=0)
+                R = mask * (0.5 * (1.0 + np.tanh(0.5 * Z)) - y[:, None])
+                grad[own] += R.T @ X1
         stats = np.hstack([loss[:, None], grad])
         yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(stats)})
 
@@ -163,7 +168,7 @@ def prepare_rows(df: DataFrame, features, label: str, fold_col: str | None) -> D
 
 
 def fit_grid(df: DataFrame, features, label: str, fold_col: str | None, specs,
-             penalty: str = "l2", max_iter: int = 100, gtol: float = 1e-4,
+             penalty: str = "l2", max_iter: int = 300, gtol: float = 1e-4,
              history: int = 10) -> np.ndarray:
     """Fit every (C, held_fold) in ``specs`` on the rows outside its held fold.
 
@@ -171,8 +176,8 @@ def fit_grid(df: DataFrame, features, label: str, fold_col: str | None, specs,
     """
     rows = prepare_rows(df, features, label, fold_col)
     n = rows.count()
-    parts = max(1, -(-n // ROWS_PER_TASK))
-    data = (rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows).persist()
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
+    data = rows.repartition(parts).persist()
     try:
         return _fit_grid(data, len(features), specs, penalty, max_iter, gtol, history)
     finally:
@@ -199,24 +204,94 @@ def _fit_grid(data, d, specs, penalty, max_iter, gtol, history):
         bound_eig[h] = (np.maximum(vals, 0.0), vecs)
     if penalty == "l1":
         return _fista(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol)
-    return _lbfgs(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol, history)
+    return _lbfgs(data, d1, held, lam, n_train, pen, max_iter, history)
 
 
-def _precondition(v, held, lam, bound_eig):
-    """Apply ``(0.25 X'X + lam I)^-1`` per model (the penalty is spread over every coordinate)."""
-    out = np.empty_like(v)
-    for h, (vals, vecs) in bound_eig.items():
-        idx = np.nonzero(held == h)[0]
+def _curvature(data: DataFrame, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Summed loss, gradient and Hessian of each weight vector over all rows."""
+    q, d1 = points.shape
+
+    def fn(it):
+        out = np.zeros((q, 1 + d1 + d1 * d1))
+        for pdf in it:
+            if not len(pdf):
+                continue
+            X = np.vstack(pdf["x"].to_numpy())
+            X1 = np.hstack([X, np.ones((len(X), 1))])
+            y = pdf["y"].to_numpy(dtype=float)
+            for k in range(q):
+                z = X1 @ points[k]
+                p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                out[k, 0] += (np.logaddexp(0.0, z) - y * z).sum()
+                out[k, 1:d1 + 1] += X1.T @ (p - y)
+                out[k, d1 + 1:] += (X1.T @ (X1 * (p * (1 - p))[:, None])).ravel()
+        yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(out)})
+
+    rows = (data.mapInPandas(fn, "point long, v array<double>")
+                .groupBy("point").agg(Summarizer.sum(array_to_vector("v")).alias("s")).collect())
+    out = np.zeros((q, 1 + d1 + d1 * d1))
+    for r in rows:
+        out[r["point"]] = r["s"].toArray()
+    return out[:, 0], out[:, 1:d1 + 1], out[:, d1 + 1:].reshape(q, d1, d1)
+
+
+def _full_fits(data, lams, pen, max_iter: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Newton's method on all rows: the weights and the inverse Hessian for each penalty."""
+    q, d1 = len(lams), len(pen)
+    w = np.zeros((q, d1))
+    inverse = np.zeros((q, d1, d1))
+    kept, best = w.copy(), np.full(q, np.inf)
+    move, step = np.zeros((q, d1)), np.ones(q)
+    active = np.ones(q, dtype=bool)
+    for _ in range(max_iter):
+        idx = np.nonzero(active)[0]
         if not len(idx):
-            continue
-        proj = v[idx] @ vecs
-        out[idx] = (proj / (vals[None, :] + lam[idx, None] + 1e-12)) @ vecs.T
-    return out
+            return w, inverse
+        loss, grad, hess = _curvature(data, w[idx])
+        for k, i in enumerate(idx):
+            f = loss[k] + 0.5 * lams[i] * float(((w[i] * pen) ** 2).sum())
+            if f > best[i] + 1e-10 * max(1.0, abs(best[i])):
+                step[i] *= 0.5
+                w[i] = kept[i] - step[i] * move[i]
+                continue
+            best[i], kept[i], step[i] = f, w[i].copy(), 1.0
+            inverse[i] = np.linalg.pinv(hess[k] + lams[i] * np.diag(pen), hermitian=True)
+            move[i] = inverse[i] @ (grad[k] + lams[i] * w[i] * pen)
+            if _settled(move[i], w[i]):
+                active[i] = False
+            else:
+                w[i] = kept[i] - move[i]
+    raise RuntimeError(f"{int(active.sum())} of {q} penalties did not converge in {max_iter} steps")
+
+
+def _settled(error: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Whether an estimated error is well within 1e-4 of each weight, or 1e-6."""
+    return (np.abs(error) <= 0.1 * np.maximum(1e-4 * np.abs(w), 1e-6)).all(-1)
+
 
+def _lbfgs(data, d1, held, lam, n_train, pen, max_iter, history):
+    """Fit all models from the solution over all rows, which a held-out fold moves only a little.
 
-def _lbfgs(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol, history):
+    The Hessian there serves every fold of the same penalty as the first guess of the curvature.
+    A model is done when its next Newton-like step is within the stated accuracy, or its gradient is
+    down to rounding. Raises ``RuntimeError`` if one is not done after ``max_iter`` steps.
+    """
+    lams, which = np.unique(lam, return_inverse=True)
+    start, inverse = _full_fits(data, lams, pen)
     m = len(held)
-    w = np.zeros((m, d1))
+    w = start[which]
+
+    def precondition(v, idx):
+        out = np.empty_like(v)
+        for c in np.unique(which[idx]):
+            own = which[idx] == c
+            out[own] = v[own] @ inverse[c]
+        return out
+
+    def done(idx):
+        tiny = np.abs(g[idx]).max(1) <= 1e-12 * n_train[idx]
+        return tiny | _settled(precondition(g[idx], idx), w[idx])
+
     loss, grad = _pass(data, w, held)
     f = loss + 0.5 * lam * ((w * pen) ** 2).sum(1)
     g = grad + lam[:, None] * w * pen
@@ -224,8 +299,7 @@ def _lbfgs(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol, history
     Y = np.zeros((m, history, d1))
     rho = np.zeros((m, history))
     count = np.zeros(m, dtype=int)
-    iters = np.zeros(m, dtype=int)
-    active = np.abs(g / n_train[:, None]).max(1) > gtol
+    active = ~done(np.arange(m))
     step = np.ones(m)
     direction = np.zeros((m, d1))
 
@@ -242,7 +316,7 @@ def _lbfgs(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol, history
             a = np.where(ok, r_j * (s_j * q).sum(1), 0.0)
             alpha[:, j] = a
             q -= a[:, None] * y_j
-        r = _precondition(q, held[idx], lam[idx], bound_eig)
+        r = precondition(q, idx)
         for j in range(history):
             ok = j >= history - np.minimum(k, history)
             slot = (k - 1 - (history - 1 - j)) % history
@@ -257,7 +331,9 @@ def _lbfgs(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol, history
     if len(idx):
         direction[idx] = two_loop(idx)
     guard = 0
-    while active.any() and guard < max_iter * 6:
+    while active.any():
+        if guard == max_iter:
+            raise RuntimeError(f"{int(active.sum())} of {m} models did not converge in {max_iter} steps")
         guard += 1
         idx = np.nonzero(active)[0]
         trial = w[idx] + step[idx, None] * direction[idx]
@@ -265,7 +341,8 @@ def _lbfgs(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol, history
         t_f = t_loss + 0.5 * lam[idx] * ((trial * pen) ** 2).sum(1)
         t_g = t_grad + lam[idx, None] * trial * pen
         slope = (g[idx] * direction[idx]).sum(1)
-        accept = (t_f <= f[idx] + 1e-4 * step[idx] * slope) | (step[idx] < 1e-12) | (slope >= 0)
+        rounding = 1e-12 * np.maximum(1.0, np.abs(f[idx]))
+        accept = (t_f <= f[idx] + 1e-4 * step[idx] * slope + rounding) | (step[idx] < 1e-12) | (slope >= 0)
         for pos, i in enumerate(idx):
             if not accept[pos]:
                 step[i] *= 0.5
@@ -273,18 +350,13 @@ def _lbfgs(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol, history
             s = trial[pos] - w[i]
             yv = t_g[pos] - g[i]
             sy = float(s @ yv)
-            f_old = f[i]
             w[i], f[i], g[i] = trial[pos], t_f[pos], t_g[pos]
             if sy > 1e-12 * max(1.0, float(yv @ yv)):
                 slot = count[i] % history
                 S[i, slot], Y[i, slot], rho[i, slot] = s, yv, 1.0 / sy
                 count[i] += 1
-            iters[i] += 1
             step[i] = 1.0
-            small_grad = np.abs(g[i] / n_train[i]).max() <= gtol
-            small_change = abs(f_old - f[i]) <= 64 * np.finfo(float).eps * max(abs(f_old), abs(f[i]), 1.0)
-            if small_grad or small_change or iters[i] >= max_iter:
-                active[i] = False
+        active[idx[accept]] = ~done(idx[accept])
         moved = np.array([i for pos, i in enumerate(idx) if accept[pos] and active[i]], dtype=int)
         if len(moved):
             direction[moved] = two_loop(moved)
@@ -324,5 +396,3 @@ def grid_specs(cs, folds: int):
     """(C, held fold) for every C and fold, C-major; plus nothing else."""
     return [(c, f) for c in cs for f in range(folds)]
 
-
-WEIGHTS_SCHEMA = T.ArrayType(T.DoubleType())

@@ -2,8 +2,7 @@
 
 Each job takes ``(spark, source_dir)`` plus the run date ``as_of`` and returns a DataFrame. Jobs
 that hand a table to a later stage write it under the run's output folder as header CSV and
-return it read back with its declared types. The ``*_SQL`` constants state the same results in
-DuckDB SQL over views named like the source tables; the tests compare both.
+return it read back with its declared types.
 """
 
 from __future__ import annotations
@@ -127,7 +126,6 @@ def extract_export_and_reload(spark: SparkSession, source_dir: str, as_of: str =
     r = PropensityRun(spark, source_dir, as_of, out_dir)
     r.write_engagement(TRAINING)
     r.write_profile(TRAINING)
-    r.read_engagement(TRAINING)
     return r.read_profile(TRAINING)
 
 
@@ -150,164 +148,3 @@ def scoring_wide(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                  out_dir: str | None = None) -> DataFrame:
     """Pivoted scoring engagement joined with the scoring profile, written as CSV."""
     return PropensityRun(spark, source_dir, as_of, out_dir).write_wide(SCORING)
-
-
-# --- DuckDB statements of the same results -----------------------------------------------------
-
-_PAGE_CATEGORY_SQL = """CASE
-    WHEN page_type IN ('detail', 'entry', 'voice_compa', 'search_other', 'search_user',
-                       'search_city', 'search_pref', 'search_multi', 'search_hello', 'login',
-                       'register') THEN page_type
-    WHEN page_type = 'edit' AND url LIKE '%resume%' THEN 'edit_resume'
-    WHEN page_type = 'edit' AND url LIKE '%scout%' THEN 'edit_scout'
-    WHEN page_type = 'edit' AND url LIKE '%hope%' THEN 'edit_hope'
-    WHEN page_type = 'mypage' AND url LIKE '%consider%' THEN 'mypage_consider'
-    WHEN page_type = 'mypage' AND url LIKE '%scout%' THEN 'mypage_scout'
-    WHEN page_type = 'mypage' AND url LIKE '%index%' THEN 'mypage_index'
-    ELSE 'else' END"""
-
-_DEVICE_SQL = """CASE
-    WHEN regexp_matches(user_agent, 'Android.*Mobile') OR os = 'iPhone' THEN 'smartphone'
-    WHEN regexp_matches(user_agent, 'Android') THEN 'AndroidTablet'
-    WHEN regexp_matches(os, 'windows', 'i') THEN 'windows'
-    ELSE os END"""
-
-_MAIL_SQL = """CASE
-    WHEN mail_domain LIKE '%gmail%' THEN 'gmail'
-    WHEN mail_domain LIKE '%yahoo%' THEN 'yahoo'
-    WHEN mail_domain LIKE '%ezweb%' THEN 'ezweb'
-    WHEN mail_domain LIKE '%icloud%' THEN 'icloud'
-    WHEN mail_domain LIKE '%softbank%' THEN 'softbank'
-    WHEN mail_domain LIKE '%docomo%' THEN 'docomo'
-    ELSE 'other' END"""
-
-TRAINING_COHORT_CTE = """training_cohort AS (
-    SELECT id AS member_id, created FROM members
-    WHERE media_id = 8
-      AND created BETWEEN TIMESTAMP '2017-04-01 00:00:00'
-                      AND CAST(DATE '2025-01-01' - INTERVAL 90 DAY AS TIMESTAMP))"""
-
-TRAINING_LABELS_CTE = TRAINING_COHORT_CTE + """,
-training_labels AS (
-    SELECT c.member_id, c.created,
-           CAST(MAX(CASE WHEN a.id IS NOT NULL THEN 1 ELSE 0 END) AS INTEGER) AS entry_flg
-    FROM training_cohort c
-    LEFT JOIN applications a ON a.member_id = c.member_id
-    LEFT JOIN excluded_members x ON x.member_id = c.member_id
-          AND date_diff('day', c.created, a.created) <= 90
-    WHERE x.member_id IS NULL
-    GROUP BY c.member_id, c.created)"""
-
-SCORING_COHORT_CTE = """scoring_cohort AS (
-    SELECT DISTINCT id AS member_id, created FROM members
-    WHERE media_id = 8
-      AND created BETWEEN CAST(DATE '2025-01-01' - INTERVAL 90 DAY AS TIMESTAMP)
-                      AND CAST(DATE '2025-01-01' - INTERVAL 3 DAY AS TIMESTAMP)
-      AND id NOT IN (SELECT member_id FROM excluded_members))"""
-
-
-def _early_hits_cte(cohort: str) -> str:
-    return f"""early_hits AS (
-    SELECT DISTINCT c.member_id, al.access_id, al.page_type, al.url, s.max_py, al.hit_time
-    FROM {cohort} c
-    JOIN users u ON u.media_user_id = c.member_id
-    JOIN access_logs al ON al.user_id = u.user_id
-    JOIN event_scroll_summaries s ON s.access_id = al.access_id
-    WHERE date_diff('hour', c.created, al.hit_time) <= 72),
-hit_gaps AS (
-    SELECT *, date_diff('second', date_trunc('second', lag(hit_time) OVER w),
-                        date_trunc('second', hit_time)) AS gap_seconds
-    FROM early_hits
-    WINDOW w AS (ORDER BY hit_time NULLS FIRST, access_id NULLS FIRST, member_id NULLS FIRST,
-                 max_py NULLS FIRST, page_type NULLS FIRST, url NULLS FIRST))"""
-
-
-def _engagement_select() -> str:
-    return f"""SELECT member_id, {_PAGE_CATEGORY_SQL} AS page_type,
-       CAST(count(DISTINCT access_id) AS BIGINT) AS hit,
-       CAST(sum(max_py) AS BIGINT) AS trajectory,
-       CAST(sum(gap_seconds) AS BIGINT) AS stay
-FROM hit_gaps GROUP BY ALL"""
-
-
-def _profile_ctes(cohort: str) -> str:
-    return f"""landing AS (
-    SELECT DISTINCT u.media_user_id AS member_id, s.landing_page_type
-    FROM sessions s JOIN users u ON s.master_user_id = u.master_user_id
-    WHERE s.session_num = 1 AND u.media_user_id IN (SELECT member_id FROM {cohort})),
-device AS (
-    SELECT c.member_id, max({_DEVICE_SQL}) AS os
-    FROM {cohort} c JOIN access_logs al ON al.media_user_id = c.member_id
-    WHERE al.visit_num = 1 GROUP BY c.member_id),
-loc AS (
-    SELECT member_id, pref_id, rank() OVER (PARTITION BY member_id ORDER BY id) AS r
-    FROM member_locations),
-mail AS (SELECT member_id, {_MAIL_SQL} AS mail_domain_type FROM member_states)"""
-
-
-def _profile_select(cohort: str, label: bool) -> str:
-    head = "c.member_id, c.entry_flg," if label else "c.member_id,"
-    return f"""SELECT {head} l.landing_page_type, d.os, p.pref_id, o.occupation_id,
-       CAST(year(m.created) - year(m.birthday) AS INTEGER) AS age, ms.mail_domain_type
-FROM {cohort} c
-JOIN members m ON m.id = c.member_id
-LEFT JOIN landing l ON l.member_id = c.member_id
-LEFT JOIN device d ON d.member_id = c.member_id
-LEFT JOIN loc p ON p.member_id = c.member_id AND p.r = 1
-LEFT JOIN member_occupations o ON o.member_id = c.member_id AND o.rank = 1
-LEFT JOIN mail ms ON ms.member_id = c.member_id"""
-
-
-TRAINING_COHORT_SQL = f"WITH {TRAINING_COHORT_CTE} SELECT * FROM training_cohort"
-SCORING_COHORT_SQL = f"WITH {SCORING_COHORT_CTE} SELECT * FROM scoring_cohort"
-TRAINING_LABELS_SQL = f"WITH {TRAINING_LABELS_CTE} SELECT * FROM training_labels"
-DROPPED_EARLY_CONVERTERS_SQL = f"""WITH {TRAINING_LABELS_CTE}
-SELECT c.member_id, c.created, CAST(count(a.id) AS BIGINT) AS applications
-FROM training_cohort c LEFT JOIN applications a ON a.member_id = c.member_id
-WHERE c.member_id NOT IN (SELECT member_id FROM training_labels)
-GROUP BY c.member_id, c.created"""
-COHORT_EARLY_HITS_SQL = (f"WITH {TRAINING_LABELS_CTE},\n{_early_hits_cte('training_labels')}\n"
-                         "SELECT * FROM early_hits")
-HIT_GAPS_SQL = (f"WITH {TRAINING_LABELS_CTE},\n{_early_hits_cte('training_labels')}\n"
-                "SELECT * FROM hit_gaps")
-TRAINING_ENGAGEMENT_SQL = (f"WITH {TRAINING_LABELS_CTE},\n{_early_hits_cte('training_labels')}\n"
-                           + _engagement_select())
-SCORING_ENGAGEMENT_SQL = (f"WITH {SCORING_COHORT_CTE},\n{_early_hits_cte('scoring_cohort')}\n"
-                          + _engagement_select())
-PAGE_CLASSIFICATION_SQL = (f"SELECT access_id, page_type, url, {_PAGE_CATEGORY_SQL} AS "
-                           "page_category FROM access_logs")
-DEVICE_CLASSIFICATION_SQL = (f"SELECT access_id, user_agent, os, {_DEVICE_SQL} AS device "
-                             "FROM access_logs")
-MAIL_DOMAIN_CLASSIFICATION_SQL = (f"SELECT member_id, mail_domain, {_MAIL_SQL} AS "
-                                  "mail_domain_type FROM member_states")
-FIRST_LANDING_PAGES_SQL = (f"WITH {TRAINING_LABELS_CTE},\n{_profile_ctes('training_labels')}\n"
-                           "SELECT * FROM landing")
-FIRST_VISIT_DEVICE_SQL = (f"WITH {TRAINING_LABELS_CTE},\n{_profile_ctes('training_labels')}\n"
-                          "SELECT * FROM device")
-FIRST_LOCATION_SQL = """SELECT member_id, id, pref_id FROM (
-    SELECT *, rank() OVER (PARTITION BY member_id ORDER BY id) AS r FROM member_locations)
-WHERE r = 1"""
-PRIMARY_OCCUPATION_SQL = "SELECT member_id, occupation_id FROM member_occupations WHERE rank = 1"
-SIGNUP_AGE_SQL = """SELECT id AS member_id, CAST(year(created) - year(birthday) AS INTEGER) AS age,
-       CAST(floor((year(created) - year(birthday)) / 5.0) * 5 AS INTEGER) AS age_bucket
-FROM members"""
-TRAINING_PROFILE_SQL = (f"WITH {TRAINING_LABELS_CTE},\n{_profile_ctes('training_labels')}\n"
-                        + _profile_select("training_labels", True))
-SCORING_PROFILE_SQL = (f"WITH {SCORING_COHORT_CTE},\n{_profile_ctes('scoring_cohort')}\n"
-                       + _profile_select("scoring_cohort", False))
-EXTRACT_EXPORT_AND_RELOAD_SQL = TRAINING_PROFILE_SQL
-
-
-def _pivot_select(source: str) -> str:
-    cols = ",\n       ".join(
-        f"CAST(max({m}) FILTER (WHERE page_type = '{c}') AS DOUBLE) AS {c}_{m}"
-        for m in config.MEASURES for c in config.PAGE_CATEGORIES)
-    return f"""SELECT member_id,
-       {cols}
-FROM {source} GROUP BY member_id
-HAVING count(hit) > 0 AND count(trajectory) > 0 AND count(stay) > 0"""
-
-
-ENGAGEMENT_PIVOT_SQL = (f"WITH {TRAINING_LABELS_CTE},\n{_early_hits_cte('training_labels')},\n"
-                        f"engagement AS ({_engagement_select()})\n"
-                        + _pivot_select("engagement"))

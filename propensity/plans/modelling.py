@@ -458,72 +458,3 @@ def propensity_end_to_end(spark: SparkSession, source_dir: str, as_of: str = AS_
     for stage in (TRAINING, SCORING):
         run.write_wide(stage)
     return _rank(spark, source_dir, as_of, out_dir, mode, folds, cs, seed)
-
-
-# --- DuckDB statements of the metric jobs ------------------------------------------------------
-
-def _scored_set_ctes() -> str:
-    from propensity.plans import extracts as X
-
-    return f"""{X.TRAINING_LABELS_CTE},
-{X._early_hits_cte('training_labels')},
-engagement AS ({X._engagement_select()}),
-scored AS (
-    SELECT l.member_id, l.entry_flg AS label, coalesce(CAST(e.hit AS DOUBLE), 0.0) AS score
-    FROM training_labels l
-    LEFT JOIN engagement e ON e.member_id = l.member_id AND e.page_type = 'detail'),
-counts AS (SELECT score, sum(label) AS pos, sum(1 - label) AS neg FROM scored GROUP BY score),
-totals AS (SELECT sum(pos) AS p, sum(neg) AS n FROM counts),
-cum AS (
-    SELECT score, pos, neg,
-           sum(pos) OVER (ORDER BY score DESC) AS tp,
-           sum(neg) OVER (ORDER BY score DESC) AS fp,
-           row_number() OVER (ORDER BY score DESC) AS j,
-           lead(pos) OVER (ORDER BY score DESC) AS next_pos,
-           lead(neg) OVER (ORDER BY score DESC) AS next_neg
-    FROM counts)"""
-
-
-ROC_CURVE_SQL = f"""WITH {_scored_set_ctes()},
-kept AS (SELECT * FROM cum
-         WHERE j = 1 OR next_pos IS NULL OR next_pos <> pos OR next_neg <> neg)
-SELECT 0 AS point, 0.0 AS fpr, 0.0 AS tpr, CAST(NULL AS DOUBLE) AS threshold
-UNION ALL
-SELECT CAST(row_number() OVER (ORDER BY score DESC) AS INTEGER), fp / n, tp / p, score
-FROM kept, totals"""
-ROC_AUC_SQL = (f"WITH {_scored_set_ctes()}\nSELECT sum(neg * (2.0 * tp - pos)) / (2.0 * max(p) * "
-               "max(n)) AS roc_auc FROM cum, totals")
-PR_CURVE_SQL = f"""WITH {_scored_set_ctes()}
-SELECT 0 AS point, 0.0 AS recall, 1.0 AS precision, CAST(NULL AS DOUBLE) AS threshold
-UNION ALL
-SELECT CAST(j AS INTEGER), tp / p, tp / (tp + fp), score FROM cum, totals"""
-PR_AUC_SQL = f"""WITH {_scored_set_ctes()}
-SELECT sum(pos / p * (tp / (tp + fp)
-       + CASE WHEN tp - pos + fp - neg = 0 THEN 1.0
-              ELSE (tp - pos) / (tp - pos + fp - neg) END) / 2.0) AS pr_auc
-FROM cum, totals"""
-AVERAGE_PRECISION_SQL = (f"WITH {_scored_set_ctes()}\nSELECT sum(pos / p * tp / (tp + fp)) AS "
-                         "average_precision FROM cum, totals")
-_CONFUSION_CTE = """cells AS (
-    SELECT a.actual, b.predicted FROM (VALUES (0), (1)) a(actual), (VALUES (0), (1)) b(predicted)),
-pred AS (SELECT label AS actual, CASE WHEN score > 0.5 THEN 1 ELSE 0 END AS predicted FROM scored),
-conf AS (
-    SELECT c.actual, c.predicted, CAST(count(p.actual) AS BIGINT) AS n
-    FROM cells c LEFT JOIN pred p ON p.actual = c.actual AND p.predicted = c.predicted
-    GROUP BY c.actual, c.predicted)"""
-CONFUSION_MATRIX_SQL = (f"WITH {_scored_set_ctes()},\n{_CONFUSION_CTE}\n"
-                        "SELECT CAST(actual AS INTEGER) AS actual, CAST(predicted AS INTEGER) AS "
-                        "predicted, n AS rows FROM conf")
-CLASSIFICATION_METRICS_SQL = f"""WITH {_scored_set_ctes()},
-{_CONFUSION_CTE},
-k AS (SELECT sum(n) FILTER (WHERE actual = 1 AND predicted = 1) AS tp,
-             sum(n) FILTER (WHERE actual = 0 AND predicted = 0) AS tn,
-             sum(n) FILTER (WHERE actual = 0 AND predicted = 1) AS fp,
-             sum(n) FILTER (WHERE actual = 1 AND predicted = 0) AS fn FROM conf)
-SELECT CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
-       (tp + tn) / (tp + tn + fp + fn) AS accuracy,
-       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision
-FROM k"""
-HARD_LABEL_LOG_LOSS_SQL = f"""WITH {_scored_set_ctes()}
-SELECT avg(-(label * ln(p) + (1 - label) * ln(1 - p))) AS log_loss
-FROM (SELECT label, CASE WHEN score > 0.5 THEN 1 - 1e-15 ELSE 1e-15 END AS p FROM scored)"""

@@ -239,127 +239,3 @@ def pca_rescaled_components(spark: SparkSession, source_dir: str, as_of: str = A
     scaled = F.transform(F.arrays_zip(F.col("pc").alias("v"), lo_arr.alias("lo"), span_arr.alias("s")),
                          lambda e: F.when(e["s"] > 0, (e["v"] - e["lo"]) / e["s"]).otherwise(F.lit(0.0)))
     return comps.select("member_id", scaled.alias("pc"), LABEL)
-
-
-# --- DuckDB statements of the same results -----------------------------------------------------
-
-def _wide_ctes(stage: str) -> str:
-    from propensity.plans import extracts as X
-
-    if stage == TRAINING:
-        head, cohort, label = X.TRAINING_LABELS_CTE, "training_labels", True
-    else:
-        head, cohort, label = X.SCORING_COHORT_CTE, "scoring_cohort", False
-    lab = "pr.entry_flg, " if label else ""
-    return f"""{head},
-{X._early_hits_cte(cohort)},
-{stage}_engagement AS ({X._engagement_select()}),
-{stage}_pivot AS ({X._pivot_select(stage + '_engagement')}),
-{X._profile_ctes(cohort)},
-{stage}_profile AS ({X._profile_select(cohort, label)}),
-{stage}_wide AS (
-    SELECT pv.*, {lab}pr.landing_page_type, pr.os, pr.pref_id, pr.occupation_id, pr.age,
-           pr.mail_domain_type
-    FROM {stage}_pivot pv JOIN {stage}_profile pr ON pr.member_id = pv.member_id)"""
-
-
-_PROFILE_STRUCT = ("struct_pack(landing_page_type := landing_page_type, os := os, "
-                   "pref_id := pref_id, occupation_id := occupation_id, age := age, "
-                   "mail_domain_type := mail_domain_type) AS profile")
-
-
-def _prep_cte(stage: str, variant: str) -> str:
-    logged = set(_logged_columns(variant))
-    cols = ",\n       ".join(
-        (f"ln(1 + coalesce({c}, 0)) AS {c}" if c in logged else f"coalesce({c}, 0) AS {c}")
-        for c in config.measure_columns())
-    lab = "entry_flg, " if stage == TRAINING else ""
-    return f"""{stage}_prep AS (
-    SELECT member_id, {lab}{cols},
-       coalesce(landing_page_type, '0') AS landing_page_type_c,
-       coalesce(CAST(pref_id AS VARCHAR), '0') AS pref_id_c,
-       coalesce(CAST(occupation_id AS VARCHAR), '0') AS occupation_id_c,
-       coalesce(os, '0') AS os_c,
-       coalesce(mail_domain_type, '0') AS mail_domain_type_c,
-       coalesce(CAST(CAST(floor(age / 5.0) * 5 AS INTEGER) AS VARCHAR), '0') AS age_c
-    FROM {stage}_wide)"""
-
-
-def _training_matrix_ctes(variant: str) -> str:
-    enc = ",\n       ".join(
-        f"avg(entry_flg) OVER (PARTITION BY {a}_c) AS {a}_encode" for a in config.CATEGORY_ATTRIBUTES)
-    return f"""{_wide_ctes(TRAINING)},
-{_prep_cte(TRAINING, variant)},
-training_encoded AS (SELECT *, {enc} FROM training_prep)"""
-
-
-def _scaled(features, source_bounds: str | None) -> str:
-    out = []
-    for c in features:
-        if source_bounds is None:
-            lo, hi = f"min({c}) OVER ()", f"max({c}) OVER ()"
-        else:
-            lo = f"(SELECT lo FROM {source_bounds} WHERE feature = '{c}')"
-            hi = f"(SELECT hi FROM {source_bounds} WHERE feature = '{c}')"
-        out.append(f"CASE WHEN {hi} = {lo} THEN 0.0 ELSE ({c} - {lo}) / ({hi} - {lo}) END AS {c}")
-    return ",\n       ".join(out)
-
-
-def _bounds_cte(features) -> str:
-    parts = " UNION ALL\n    ".join(
-        f"SELECT '{c}' AS feature, min({c}) AS lo, max({c}) AS hi FROM training_encoded"
-        for c in features)
-    return f"training_bounds AS (\n    {parts})"
-
-
-def _encodings_cte() -> str:
-    parts = " UNION ALL\n    ".join(
-        f"SELECT '{a}' AS feature, {a}_c AS category, avg(entry_flg) AS encoded "
-        f"FROM training_prep GROUP BY {a}_c" for a in config.CATEGORY_ATTRIBUTES)
-    return f"training_encodings AS (\n    {parts})"
-
-
-def _scoring_encoded_cte() -> str:
-    joins = "\n    ".join(
-        f"JOIN training_encodings e_{a} ON e_{a}.feature = '{a}' AND e_{a}.category = s.{a}_c"
-        for a in config.CATEGORY_ATTRIBUTES)
-    cols = ", ".join(f"e_{a}.encoded AS {a}_encode" for a in config.CATEGORY_ATTRIBUTES)
-    return f"""scoring_encoded AS (
-    SELECT s.*, {cols}
-    FROM scoring_prep s
-    {joins})"""
-
-
-_F54 = config.feature_columns()
-_F60 = config.feature_columns(all_categories=True)
-_M = ", ".join(config.measure_columns())
-
-TRAINING_WIDE_SQL = (f"WITH {_wide_ctes(TRAINING)}\nSELECT member_id, {_M}, entry_flg, "
-                     f"{_PROFILE_STRUCT} FROM training_wide")
-SCORING_WIDE_SQL = (f"WITH {_wide_ctes(SCORING)}\nSELECT member_id, {_M}, {_PROFILE_STRUCT} "
-                    "FROM scoring_wide")
-TRAINING_FEATURE_MATRIX_SQL = (f"WITH {_training_matrix_ctes('54')}\nSELECT member_id, "
-                               f"{_scaled(_F54, None)}, entry_flg FROM training_encoded")
-TRAINING_FEATURE_MATRIX_60_SQL = (
-    f"WITH {_training_matrix_ctes('60')},\nscaled AS (SELECT member_id, {_scaled(_F60, None)}, "
-    f"entry_flg FROM training_encoded)\nSELECT member_id, {_M}, struct_pack("
-    + ", ".join(f"{c} := {c}" for c in config.encoded_columns())
-    + ") AS encodings, entry_flg FROM scaled")
-TARGET_ENCODING_FIT_SQL = (f"WITH {_training_matrix_ctes('54')},\n{_encodings_cte()}\n"
-                           "SELECT feature, category, encoded FROM training_encodings")
-FEATURE_BOUNDS_SQL = (f"WITH {_training_matrix_ctes('54')},\n{_bounds_cte(_F54)}\n"
-                      "SELECT feature, lo AS min, hi AS max FROM training_bounds")
-_SCORING_CTES = (f"{_training_matrix_ctes('54')},\n{_encodings_cte()},\n{_bounds_cte(_F54)},\n"
-                 + _wide_ctes(SCORING).split("scoring_cohort AS", 1)[0]
-                 + "scoring_cohort AS" + _wide_ctes(SCORING).split("scoring_cohort AS", 1)[1]
-                 .replace("landing AS (", "s_landing AS (").replace("device AS (", "s_device AS (")
-                 .replace("loc AS (", "s_loc AS (").replace("mail AS (", "s_mail AS (")
-                 .replace("JOIN landing l", "JOIN s_landing l").replace("JOIN device d", "JOIN s_device d")
-                 .replace("JOIN loc p", "JOIN s_loc p").replace("JOIN mail ms", "JOIN s_mail ms")
-                 .replace("early_hits", "s_early_hits").replace("hit_gaps", "s_hit_gaps")
-                 + f",\n{_prep_cte(SCORING, '54')},\n{_scoring_encoded_cte()}")
-SCORING_FEATURE_MATRIX_SQL = (f"WITH {_SCORING_CTES}\nSELECT member_id, "
-                              f"{_scaled(_F54, 'training_bounds')} FROM scoring_encoded")
-TARGET_ENCODING_APPLY_SQL = (f"WITH {_SCORING_CTES}\nSELECT member_id, "
-                             + ", ".join(config.encoded_columns()) + " FROM scoring_encoded")
-SCORING_FROM_SAVED_STATE_SQL = SCORING_FEATURE_MATRIX_SQL

@@ -1,16 +1,19 @@
 """Where jobs write their outputs, and typed CSV and Parquet round trips.
 
 Outputs live under a work folder that the cluster shares: the session's ``spark.checkpoint.dir``
-unless a job is given an explicit ``out_dir``. Every write replaces earlier output, so rerunning a
-job, or resuming it after a failure, never appends duplicate rows.
+unless a job is given an explicit ``out_dir``. A rerun writes a new version beside the earlier ones and
+readers take the latest complete one, so no job appends rows or breaks the result of another.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,28 +44,43 @@ def run_dir(spark: SparkSession, source_dir: str, as_of: str, out_dir: str | Non
     return os.path.join(shared_work_dir(spark), "propensity", f"{name}-{tag}", str(as_of))
 
 
+# Written for NULL. Text that equals it, or starts with a backslash, gets one more backslash in front.
+_CSV_NULL = "\\N"
+
+
+def _csv_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType)
+                       else F.col(f.name) for f in df.schema.fields])
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as header CSV; NULL stays an empty, unquoted field."""
-    (df.write.mode("overwrite")
+    """Overwrite ``path`` with ``df`` as header CSV, every text unchanged and NULL as ``\\N``."""
+    marked = _csv_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    (marked.write.mode("overwrite")
        .option("header", True)
-       .option("emptyValue", '""')
+       .option("nullValue", _CSV_NULL)
+       .option("emptyValue", "")
+       .option("quoteAll", True)
        .option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV written by :func:`csv_sink` with declared types (no inference).
-
-    An empty unquoted field is NULL, a quoted empty string stays an empty string, and integer
-    columns come back as integers.
-    """
-    return (spark.read
-            .schema(schema)
-            .option("header", True)
-            .option("mode", "FAILFAST")
-            .option("escape", '"')
-            .option("multiLine", True)
-            .csv(path))
+    """Read header CSV written by :func:`csv_sink` with declared types (no inference)."""
+    marked = (spark.read
+              .schema(schema)
+              .option("header", True)
+              .option("mode", "FAILFAST")
+              .option("nullValue", _CSV_NULL)
+              .option("emptyValue", "")
+              .option("escape", '"')
+              .option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False)
+              .csv(path))
+    return _csv_text(marked, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2 ** 31 - 1)).otherwise(c))
 
 
 def parquet_sink(df: DataFrame, path: str, partition_by=None) -> None:
@@ -72,29 +90,45 @@ def parquet_sink(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The latest complete version of ``path``, or ``path`` itself if it has none."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{path}.*-*/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = [f.getPath().getParent().toString() for f in fs.globStatus(done) or []]
+    return max(versions, default=path)
+
+
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.parquet(latest_version(spark, path))
 
 
 def write_and_reload_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as header CSV and return it read back with the same schema.
+    """Export ``df`` as header CSV, and return it from a Parquet copy in a folder of this call's own.
 
-    Reading the written table back cuts the lineage: later stages and retries start from the
-    files, not from the source joins.
+    The copy cuts the lineage, can be split and pruned by later steps, and stays readable when a
+    later job replaces the export.
     """
-    csv_sink(df, path)
-    return csv_scan(df.sparkSession, path, df.schema)
+    kept = write_and_reload_parquet(df, path)
+    csv_sink(kept, path)
+    return kept
 
 
 def write_and_reload_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    parquet_sink(df, path, partition_by)
-    return parquet_scan(df.sparkSession, path)
+    """Write ``df`` as a new version of ``path`` and return that version read back.
+
+    A version is a folder ``<path>.<time>-<id>`` that no other job replaces, so a DataFrame that one
+    job returned stays readable. :func:`parquet_scan` and :func:`exists` look at the latest complete one.
+    """
+    own = f"{path}.{time.time_ns():020d}-{uuid.uuid4().hex}"
+    parquet_sink(df, own, partition_by)
+    return df.sparkSession.read.parquet(own)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a completed write (Spark leaves ``_SUCCESS`` when a job commits)."""
     jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
+    jpath = jvm.org.apache.hadoop.fs.Path(os.path.join(latest_version(spark, path), "_SUCCESS"))
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 

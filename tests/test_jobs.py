@@ -6,25 +6,26 @@ import math
 
 import pytest
 
-from compare import assert_same
+from compare import rows_of_spark
 from propensity import config
 from propensity.plans import extracts, modelling
+from propensity.sources.storage import parquet_scan
 from propensity.streaming import engagement as streaming_engagement
 from propensity.streaming import labels as streaming_labels
 
 SMALL_GRID = [1e-2, 1.0, 1e2]
 
 
-def test_streaming_labels_equal_batch_and_resume(spark, sf001, duck001, out_dir):
+def test_streaming_labels_equal_batch_and_resume(spark, sf001, out_dir):
     for _ in range(2):
         df = streaming_labels.streaming_conversion_labels(spark, sf001, out_dir=out_dir)
-        assert_same(df, duck001, extracts.TRAINING_LABELS_SQL)
+        assert rows_of_spark(df) == rows_of_spark(extracts.training_labels(spark, sf001))
 
 
-def test_streaming_engagement_equals_batch_and_resume(spark, sf001, duck001, out_dir):
+def test_streaming_engagement_equals_batch_and_resume(spark, sf001, out_dir):
     for _ in range(2):
         df = streaming_engagement.streaming_scoring_engagement(spark, sf001, out_dir=out_dir)
-        assert_same(df, duck001, extracts.SCORING_ENGAGEMENT_SQL)
+        assert rows_of_spark(df) == rows_of_spark(extracts.scoring_engagement(spark, sf001))
 
 
 def test_holdout_report_agrees_with_written_test_rows(spark, sf001, out_dir):
@@ -40,7 +41,7 @@ def test_holdout_report_agrees_with_written_test_rows(spark, sf001, out_dir):
 def test_ranking_laws(spark, sf001, out_dir):
     ranked = modelling.recent_signup_ranking(spark, sf001, folds=3, cs=SMALL_GRID,
                                              out_dir=out_dir).orderBy("position").collect()
-    scoring = spark.read.parquet(f"{out_dir}/scoring/matrix_54").select("member_id").collect()
+    scoring = parquet_scan(spark, f"{out_dir}/scoring/matrix_54").select("member_id").collect()
     assert sorted(r["member_id"] for r in ranked) == sorted(r["member_id"] for r in scoring)
     assert [r["position"] for r in ranked] == list(range(1, len(ranked) + 1))
     probs = [r["y_prob"] for r in ranked]

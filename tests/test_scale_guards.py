@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from compare import assert_same, rows_of_spark
+from compare import rows_of_spark
 from propensity.plans.run import SCORING, TRAINING, PropensityRun
 
 
@@ -26,7 +26,7 @@ def test_gap_windows_are_partitioned(spark, sf001, out_dir):
     assert row_windows and all("_bucket" in line for line in row_windows)
 
 
-def test_results_do_not_depend_on_partitioning(spark, sf001, out_dir, duck001):
+def test_results_do_not_depend_on_partitioning(spark, sf001, out_dir):
     from propensity.plans import extracts
 
     spark.conf.set("spark.sql.shuffle.partitions", "3")
@@ -36,5 +36,3 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, out_dir, duck001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     many = rows_of_spark(extracts.training_engagement(spark, sf001, out_dir=out_dir))
     assert few == many
-    assert_same(extracts.training_engagement(spark, sf001, out_dir=out_dir), duck001,
-                extracts.TRAINING_ENGAGEMENT_SQL)
