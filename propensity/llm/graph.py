@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest node reachable from each linked node.
+    """The smallest node reachable from each other linked node.
 
     ``links`` has two non-null long columns, ``a`` and ``b``; direction, repeats and self-links do not
-    matter. Returns ``node`` and ``component`` for every node with a link to another one.
+    matter. Returns ``node`` and ``component`` for every linked node but the smallest of its component.
 
     Each round rewires nodes to the smallest neighbour, first from the larger ends of the links, then
     from the smaller ones, until every component is a star around its smallest node. The number of
