@@ -94,7 +94,7 @@ def prepare_rows(wide: DataFrame, measure_cols, logged_cols, label: str | None =
 
 def target_encoding_fit(prepared: DataFrame, attributes=config.CATEGORY_ATTRIBUTES,
                         label: str = config.LABEL) -> DataFrame:
-    """(feature, category, encoded): the mean label of every category string, unsmoothed.
+    """(feature, category, encoded, rows): the mean label of every category string, unsmoothed.
 
     One pass: the attributes are unpivoted and averaged together, each row counted, so fan-out
     rows weigh as in the training table.
@@ -104,7 +104,8 @@ def target_encoding_fit(prepared: DataFrame, attributes=config.CATEGORY_ATTRIBUT
         for a in attributes])).alias("_s"))
     return (stacked.groupBy(F.col("_s.feature").alias("feature"),
                             F.col("_s.category").alias("category"))
-                   .agg(F.avg(F.col(label).cast("double")).alias("encoded")))
+                   .agg(F.avg(F.col(label).cast("double")).alias("encoded"),
+                        F.count(label).alias("rows")))
 
 
 def _checked_broadcast(table: DataFrame, limit: int = MAX_BROADCAST_CATEGORIES) -> DataFrame:
@@ -117,10 +118,9 @@ def target_encoding_apply(prepared: DataFrame, encodings: DataFrame,
     """Adds ``{attribute}_encode`` from the saved encodings.
 
     ``unseen="drop"`` removes a row with any category the encodings lack (inner joins);
-    ``unseen="prior"`` keeps it and uses that attribute's mean encoding weighted by nothing but
-    the category table itself.
+    ``unseen="prior"`` keeps it and uses the mean label of all training rows.
     """
-    enc = _checked_broadcast(encodings.select("feature", "category", "encoded"))
+    enc = _checked_broadcast(encodings.select("feature", "category", "encoded", "rows"))
     out = prepared
     for a in attributes:
         table = enc.where(F.col("feature") == F.lit(a)).select(
@@ -128,7 +128,8 @@ def target_encoding_apply(prepared: DataFrame, encodings: DataFrame,
         if unseen == "drop":
             out = out.join(table, f"{a}_category", "inner")
         else:
-            prior = enc.where(F.col("feature") == F.lit(a)).agg(F.avg("encoded")).first()[0]
+            prior = enc.where(F.col("feature") == F.lit(a)).agg(
+                F.sum(F.col("encoded") * F.col("rows")) / F.sum("rows")).first()[0]
             out = out.join(table, f"{a}_category", "left").withColumn(
                 f"{a}_encode", F.coalesce(F.col(f"{a}_encode"), F.lit(prior)))
     return out

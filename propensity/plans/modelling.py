@@ -330,14 +330,12 @@ REPORT_SCHEMA = T.StructType([
 
 
 def _mode_inputs(run: PropensityRun, mode: str):
+    """Training rows and columns of the mode; either mode saves the projection and the components."""
     matrix = prep.fit_training_matrix(run, "54")
-    if mode == "pca":
-        fit = prep.fit_projection(run, matrix)
-        comps = write_and_reload_parquet(
-            matrix.select("member_id", *fit.component_exprs(), LABEL),
-            run.path(TRAINING, "components"))
-        return comps, config.component_columns()
-    return matrix, config.feature_columns()
+    fit = prep.fit_projection(run, matrix)
+    comps = write_and_reload_parquet(
+        matrix.select("member_id", *fit.component_exprs(), LABEL), run.path(TRAINING, "components"))
+    return (comps, config.component_columns()) if mode == "pca" else (matrix, config.feature_columns())
 
 
 def _evaluate(spark, source_dir, as_of, out_dir, mode="normal", sampler="undersample",
@@ -452,9 +450,6 @@ def propensity_end_to_end(spark: SparkSession, source_dir: str, as_of: str = AS_
                           seed: int = config.SEED, out_dir=None) -> DataFrame:
     """The whole run: extracts, wide tables, matrices and state, components, evaluation, ranking.
 
-    Every output is written under the run folder and replaced on rerun.
+    Every output is written under the run folder; a rerun writes new versions.
     """
-    run = PropensityRun(spark, source_dir, as_of, out_dir)
-    for stage in (TRAINING, SCORING):
-        run.write_wide(stage)
     return _rank(spark, source_dir, as_of, out_dir, mode, folds, cs, seed)

@@ -73,6 +73,16 @@ def load_state(run: PropensityRun, variant: str = "54", with_projection: bool =
     return enc, bounds, proj
 
 
+def ensure_state(run: PropensityRun, with_projection: bool = False) -> None:
+    """Run the training preprocessing if its saved state is absent or incomplete."""
+    try:
+        load_state(run, "54", with_projection)
+    except MissingStateError:
+        matrix = fit_training_matrix(run, "54")
+        if with_projection:
+            fit_projection(run, matrix)
+
+
 def scoring_rows(run: PropensityRun, encodings: DataFrame, wide: DataFrame | None = None,
                  variant: str = "54") -> DataFrame:
     """Scoring wide rows with category strings looked up in the saved encodings (unscaled)."""
@@ -146,11 +156,10 @@ def scoring_feature_matrix(spark: SparkSession, source_dir: str, as_of: str = AS
                            out_dir: str | None = None) -> DataFrame:
     """Scoring matrix built with the state of a training run over the same snapshot and date.
 
-    The training preprocessing runs first (it fits and saves the state); scoring then reads only
-    the saved files.
+    Scoring reads only the saved files; the training preprocessing runs first if there are none.
     """
     run = PropensityRun(spark, source_dir, as_of, out_dir)
-    fit_training_matrix(run, "54")
+    ensure_state(run)
     return apply_scoring_matrix(run, "54")
 
 
@@ -158,7 +167,7 @@ def target_encoding_apply(spark: SparkSession, source_dir: str, as_of: str = AS_
                           out_dir: str | None = None) -> DataFrame:
     """Saved training encodings looked up for each scoring row; unseen categories drop the row."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
-    fit_training_matrix(run, "54")
+    ensure_state(run)
     enc, _, _ = load_state(run, "54")
     return scoring_rows(run, enc).select("member_id", *config.encoded_columns())
 
@@ -193,7 +202,7 @@ def scoring_components(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        out_dir: str | None = None) -> DataFrame:
     """Scoring matrix projected with the saved training projection, written as Parquet."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
-    fit_projection(run, fit_training_matrix(run, "54"))
+    ensure_state(run, with_projection=True)
     matrix = apply_scoring_matrix(run, "54")
     return write_and_reload_parquet(pca_project(matrix, load_projection(run)),
                                     run.path(SCORING, "components"))
