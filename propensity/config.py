@@ -17,6 +17,8 @@ OBSERVATION_HOURS = 72
 EXCLUSION_DAYS = 90
 # Run date of the snapshot the jobs were written against; pass ``as_of`` for other snapshots.
 DEFAULT_AS_OF = "2025-01-01"
+# Past day on which a backtest replays the ranking.
+BACKTEST_CUTOFF = "2024-10-01"
 
 # The 18 page categories, in the column order of the wide table.
 PAGE_CATEGORIES = (

@@ -155,23 +155,27 @@ def global_next(df: DataFrame, order, value_cols, prefix: str = "next_") -> Data
 
 def previous_time(df: DataFrame, time_col: str, order, out_col: str,
                   bucket_seconds: int = 3600, partition_cols=()) -> DataFrame:
-    """``time_col`` of the preceding row in ``order`` (which must lead with ``time_col``).
-
-    Rows are bucketed by fixed time slices; the lag runs inside each slice, and the first row of a
-    slice takes the latest time of the nearest earlier non-empty slice. The carry table has one
-    row per slice, so its size is bounded by the time span, not by the number of rows.
+    """``time_col`` of the preceding row in ``order``: ``time_col`` first, then columns that break ties.
+
+    All columns ascend, NULLs first, and together they tell rows apart. Among rows of one instant only
+    the first has an earlier predecessor, so the lag runs over distinct instants. An hour that holds
+    most rows, or a default timestamp on millions of them, thus costs one row per instant. Instants are
+    lagged within fixed time slices; the first of a slice takes the latest one of the nearest earlier
+    slice. That carry table has one row per slice: the time span bounds it, not the number of rows.
+    Rows without a time are left out.
     """
     parts = list(partition_cols)
+    rest = F.struct(*[F.col(name) for name, _ in order if name != time_col])
     epoch = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                              F.col(time_col))
-    b = df.withColumn(_B, F.floor(epoch / F.lit(bucket_seconds)).cast("long"))
+    instants = (df.groupBy(*parts, time_col).agg(F.min(rest).alias("_first"))
+                  .withColumn(_B, F.floor(epoch / F.lit(bucket_seconds)).cast("long")))
     keys = parts + [_B]
-    last = b.groupBy(*keys).agg(F.max(time_col).alias("_last"))
+    last = instants.groupBy(*keys).agg(F.max(time_col).alias("_last"))
     w_prev = (Window.partitionBy(*parts) if parts else Window.partitionBy()).orderBy(_B)
     carry = last.select(*keys, F.lag("_last").over(w_prev).alias("_carry"))
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
-    out = b.withColumn("_lag", F.lag(time_col).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1)
-    out = out.join(_checked_broadcast(carry, MAX_BROADCAST_SLICES), keys, "inner")
-    return (out.withColumn(out_col, F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag")))
-               .drop(_B, "_lag", "_first", "_carry"))
+    lagged = instants.withColumn("_lag", F.lag(time_col).over(Window.partitionBy(*keys).orderBy(time_col)))
+    before = (lagged.join(_checked_broadcast(carry, MAX_BROADCAST_SLICES), keys)
+                    .select(*parts, time_col, "_first", F.coalesce("_lag", "_carry").alias("_before")))
+    previous = F.when(rest.eqNullSafe(F.col("_first")), F.col("_before")).otherwise(F.col(time_col))
+    return df.join(before, [*parts, time_col]).select(*df.columns, previous.alias(out_col))

@@ -81,6 +81,20 @@ def conversion_labels(cohort: DataFrame, applications: DataFrame, excluded: Data
                  .drop("_survives"))
 
 
+def labels_within(cohort: DataFrame, applications: DataFrame, excluded: DataFrame,
+                  horizon_days: int) -> DataFrame:
+    """``entry_flg`` = 1 if an unlisted member applied within ``horizon_days`` calendar days of signup.
+
+    Every member gets the same time to apply, so early and late signups compare fairly. Applications
+    dated before signup count; those without a time do not.
+    """
+    in_time = boundary_diff("DAY", "created", "applied") <= F.lit(horizon_days)
+    applied = applications.select("member_id", F.col("created").alias("applied"))
+    return (exclude_members(cohort, excluded).join(applied, "member_id", "left")
+            .groupBy("member_id", "created")
+            .agg(F.max(F.coalesce(in_time, F.lit(False)).cast("int")).alias(config.LABEL)))
+
+
 def dropped_early_converters(cohort: DataFrame, applications: DataFrame, excluded: DataFrame,
                              exclusion_days: int = config.EXCLUSION_DAYS) -> DataFrame:
     """Cohort members the exclusion rule removes, with their number of application rows."""

@@ -29,12 +29,14 @@ def cohort_identities(cohort: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def early_hits(cohort: DataFrame, users: DataFrame, access_logs: DataFrame, scrolls: DataFrame,
-               latest_signup=None, hours: int = config.OBSERVATION_HOURS) -> DataFrame:
+               latest_signup=None, hours: int = config.OBSERVATION_HOURS,
+               min_hours: int | None = None) -> DataFrame:
     """Distinct (member_id, access_id, page_type, url, max_py, hit_time) of early page views.
 
     ``latest_signup`` (a timestamp Column literal, the cohort's upper signup bound) adds the
     implied predicate ``hit_time < latest_signup + hours + 1h`` on the page-view scan, so a
-    time-ordered log skips the row groups no cohort member can reach.
+    time-ordered log skips the row groups no cohort member can reach. ``min_hours`` sets the first
+    hour boundary that counts: 0 leaves out browsing before the hour of signup.
     """
     hits = access_logs.select("access_id", "user_id", "page_type", "url", "hit_time")
     if latest_signup is not None:
@@ -42,8 +44,10 @@ def early_hits(cohort: DataFrame, users: DataFrame, access_logs: DataFrame, scro
     window_end = shift_hours(truncate("hour", "created"), hours + 1)
     joined = (cohort_identities(cohort, users)
               .join(hits, "user_id", "inner")
-              .where(F.col("hit_time") < window_end)
-              .join(scrolls.select("access_id", "max_py"), "access_id", "inner"))
+              .where(F.col("hit_time") < window_end))
+    if min_hours is not None:
+        joined = joined.where(F.col("hit_time") >= shift_hours(truncate("hour", "created"), min_hours))
+    joined = joined.join(scrolls.select("access_id", "max_py"), "access_id", "inner")
     return joined.select(*HIT_KEYS).distinct()
 
 
@@ -71,6 +75,15 @@ def page_engagement(gaps: DataFrame) -> DataFrame:
                      F.sum("gap_seconds").alias("stay")))
 
 
+def scroll_profile(hits: DataFrame) -> DataFrame:
+    """Per member and page category: exact median and maximum of the recorded scroll depths.
+
+    The median keeps a count per distinct depth, and those are bounded by the length of a page.
+    """
+    return (hits.groupBy("member_id", page_category("page_type", "url").alias("page_type"))
+                .agg(F.median("max_py").alias("median_depth"), F.max("max_py").alias("max_depth")))
+
+
 def classify_page_views(access_logs: DataFrame) -> DataFrame:
     """Every page view with its model page category."""
     return access_logs.select("access_id", "page_type", "url",

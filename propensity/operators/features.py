@@ -118,7 +118,8 @@ def target_encoding_apply(prepared: DataFrame, encodings: DataFrame,
     """Adds ``{attribute}_encode`` from the saved encodings.
 
     ``unseen="drop"`` removes a row with any category the encodings lack (inner joins);
-    ``unseen="prior"`` keeps it and uses the mean label of all training rows.
+    ``unseen="prior"`` keeps it and uses the mean label of all training rows; ``unseen="null"`` keeps it
+    with a NULL encoding.
     """
     enc = _checked_broadcast(encodings.select("feature", "category", "encoded", "rows"))
     out = prepared
@@ -127,6 +128,8 @@ def target_encoding_apply(prepared: DataFrame, encodings: DataFrame,
             F.col("category").alias(f"{a}_category"), F.col("encoded").alias(f"{a}_encode"))
         if unseen == "drop":
             out = out.join(table, f"{a}_category", "inner")
+        elif unseen == "null":
+            out = out.join(table, f"{a}_category", "left")
         else:
             prior = enc.where(F.col("feature") == F.lit(a)).agg(
                 F.sum(F.col("encoded") * F.col("rows")) / F.sum("rows")).first()[0]
@@ -156,8 +159,3 @@ def minmax_expr(col: str, lo: float, hi: float):
     if hi is None or lo is None or not math.isfinite(hi - lo) or hi == lo:
         return F.lit(0.0)
     return (F.col(col) - F.lit(lo)) / F.lit(hi - lo)
-
-
-def minmax_apply(df: DataFrame, bounds: dict, features, keep=()) -> DataFrame:
-    return df.select(*keep[:1], *[minmax_expr(c, *bounds[c]).alias(c) for c in features],
-                     *keep[1:])

@@ -8,8 +8,6 @@ so no step needs a single-partition window over the scored rows.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,9 +179,13 @@ def hard_label_log_loss(scored: DataFrame, label: str = "label", score: str = "s
     return float(scored.agg(F.avg(loss)).first()[0])
 
 
-def one_value(spark, name: str, value: float) -> DataFrame:
-    return spark.createDataFrame([(float(value),)], T.StructType([T.StructField(name, T.DoubleType())]))
+def log_loss(scored: DataFrame, label: str = "label", score: str = "score",
+             eps: float = config.LOG_LOSS_EPS) -> float:
+    """Mean cross-entropy of the predicted probabilities, clipped to [eps, 1 - eps]."""
+    y = F.col(label).cast("double")
+    p = F.greatest(F.least(F.col(score), F.lit(1.0 - eps)), F.lit(eps))
+    return float(scored.agg(F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p)))).first()[0])
 
 
-def finite(x: float) -> bool:
-    return x is not None and math.isfinite(x)
+def one_value(spark, name: str, value: float) -> DataFrame:
+    return spark.createDataFrame([(float(value),)], T.StructType([T.StructField(name, T.DoubleType())]))

@@ -40,6 +40,13 @@ def dropped_early_converters(spark: SparkSession, source_dir: str, as_of: str =
                                             r.src.excluded_members)
 
 
+def labels_within_90_days(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                          horizon_days: int = 90) -> DataFrame:
+    """Unlisted training members labelled by whether they applied within ``horizon_days`` of signup."""
+    r = PropensityRun(spark, source_dir, as_of)
+    return cohorts.labels_within(r.training_cohort(), r.src.applications, r.src.excluded_members, horizon_days)
+
+
 def cohort_early_hits(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Distinct early page views with scroll depth of the labelled training members."""
     return PropensityRun(spark, source_dir, as_of).early_hits(TRAINING)
@@ -50,6 +57,16 @@ def hit_gaps(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFr
     return PropensityRun(spark, source_dir, as_of).hit_gaps(TRAINING)
 
 
+def post_signup_engagement(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Training engagement without the page views from before the hour of signup."""
+    return PropensityRun(spark, source_dir, as_of).engagement(TRAINING, min_hours=0)
+
+
+def member_scroll_profile(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Median and maximum scroll depth of each training member's early page views by category."""
+    return engagement.scroll_profile(PropensityRun(spark, source_dir, as_of).early_hits(TRAINING))
+
+
 def page_classification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every page view with its model page category."""
     return engagement.classify_page_views(

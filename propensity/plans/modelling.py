@@ -15,13 +15,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from propensity import config
 from propensity.functions.ordering import global_row_number
+from propensity.functions.time import timestamp_literal
 from propensity.operators import logistic, metrics, sampling
 from propensity.plans import preprocess as prep
 from propensity.plans.run import SCORING, TRAINING, PropensityRun
+from propensity.sources import Sources, run_dir
 from propensity.sources.storage import write_and_reload_parquet
 
 AS_OF = config.DEFAULT_AS_OF
@@ -289,7 +290,6 @@ def holdout_report(run: PropensityRun, matrix: DataFrame, features, sampler: str
     Writes the scored test rows, the search table and the chosen model's coefficients under
     ``<run>/evaluation/<tag>``.
     """
-    spark = run.spark
     split = write_and_reload_parquet(sampling.holdout_split(matrix, config.TEST_SHARE, seed),
                                      run.path("evaluation", tag, "split"))
     train = split.where(~F.col("is_test")).drop("is_test")
@@ -300,33 +300,40 @@ def holdout_report(run: PropensityRun, matrix: DataFrame, features, sampler: str
         from propensity.operators.smote import smote_oversample
 
         train = smote_oversample(train, features, LABEL, seed=seed).drop("synthetic")
+    scored, model, search, row = _fit_and_score(run, train, test, features, penalty, cs, folds, seed, metric, tag)
+    row["log_loss"] = metrics.hard_label_log_loss(scored)
+    return HoldoutResult(_write_report(run, row, REPORT_COLUMNS, tag), model, search)
+
+
+def _fit_and_score(run: PropensityRun, train: DataFrame, test: DataFrame, features, penalty: str, cs, folds: int,
+                   seed: int, metric: str, tag: str):
+    """Search C, refit, score the test rows and measure them; writes every step but the report."""
+    spark = run.spark
     train = write_and_reload_parquet(train, run.path("evaluation", tag, "train"))
     search, best_c = penalty_search(train, features, cs, folds, seed, metric, penalty)
     search = write_and_reload_parquet(search, run.path("evaluation", tag, "search"))
     model = logistic.fit_logistic(train, features, LABEL, best_c, penalty)
     write_and_reload_parquet(model.coefficients(spark), run.path("evaluation", tag, "coefficients"))
-    scored = write_and_reload_parquet(test.withColumn("Y_prob", model.probability()),
-                                      run.path("evaluation", tag, "test_rows"))
-    ev = scored.select(F.col(LABEL).alias("label"), F.col("Y_prob").alias("score"))
-    counts = metrics.confusion_counts(ev)
-    cls = metrics.classification_metrics(counts)
-    row = (float(best_c), int(train.count()), int(scored.count()), metrics.roc_auc(ev),
-           metrics.pr_auc(ev), cls["recall"], cls["accuracy"], cls["precision"],
-           metrics.hard_label_log_loss(ev), counts["tn"], counts["fp"], counts["fn"], counts["tp"])
-    report = spark.createDataFrame([row], REPORT_SCHEMA)
-    report = write_and_reload_parquet(report, run.path("evaluation", tag, "report"))
-    return HoldoutResult(report, model, search)
-
-
-REPORT_SCHEMA = T.StructType([
-    T.StructField("c", T.DoubleType()), T.StructField("train_rows", T.LongType()),
-    T.StructField("test_rows", T.LongType()), T.StructField("roc_auc", T.DoubleType()),
-    T.StructField("pr_auc", T.DoubleType()), T.StructField("recall", T.DoubleType()),
-    T.StructField("accuracy", T.DoubleType()), T.StructField("precision", T.DoubleType()),
-    T.StructField("log_loss", T.DoubleType()), T.StructField("tn", T.LongType()),
-    T.StructField("fp", T.LongType()), T.StructField("fn", T.LongType()),
-    T.StructField("tp", T.LongType()),
-])
+    rows = write_and_reload_parquet(test.withColumn("Y_prob", model.probability()),
+                                    run.path("evaluation", tag, "test_rows"))
+    scored = rows.select(F.col(LABEL).alias("label"), F.col("Y_prob").alias("score"))
+    counts = metrics.confusion_counts(scored)
+    row = {"c": float(best_c), "train_rows": train.count(), "test_rows": scored.count(),
+           "roc_auc": metrics.roc_auc(scored), "pr_auc": metrics.pr_auc(scored),
+           **metrics.classification_metrics(counts), **counts}
+    return scored, model, search, row
+
+
+def _write_report(run: PropensityRun, row: dict, columns: str, tag: str) -> DataFrame:
+    names = [c.split()[0] for c in columns.split(", ")]
+    report = run.spark.createDataFrame([tuple(row[n] for n in names)], columns)
+    return write_and_reload_parquet(report, run.path("evaluation", tag, "report"))
+
+
+_QUALITY = ("roc_auc double, pr_auc double, recall double, accuracy double, precision double, "
+            "log_loss double, tn long, fp long, fn long, tp long")
+REPORT_COLUMNS = f"c double, train_rows long, test_rows long, {_QUALITY}"
+LEAK_FREE_COLUMNS = f"c double, train_rows long, test_members long, test_rows long, {_QUALITY}"
 
 
 def _mode_inputs(run: PropensityRun, mode: str):
@@ -338,51 +345,73 @@ def _mode_inputs(run: PropensityRun, mode: str):
     return (comps, config.component_columns()) if mode == "pca" else (matrix, config.feature_columns())
 
 
-def _evaluate(spark, source_dir, as_of, out_dir, mode="normal", sampler="undersample",
-              penalty="l2", folds=config.CV_FOLDS, cs=None, seed=config.SEED, metric="roc_auc"):
-    run = PropensityRun(spark, source_dir, as_of, out_dir)
+def _evaluate(run: PropensityRun, mode="normal", sampler="undersample", penalty="l2",
+              folds=config.CV_FOLDS, cs=None, seed=config.SEED, metric="roc_auc") -> HoldoutResult:
     data, features = _mode_inputs(run, mode)
     tag = "_".join([mode, sampler, penalty, metric])
-    return run, holdout_report(run, data, features, sampler, penalty, cs, folds, seed, metric, tag)
+    return holdout_report(run, data, features, sampler, penalty, cs, folds, seed, metric, tag)
 
 
 def holdout_evaluation(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                        out_dir=None) -> DataFrame:
     """Balanced, cross-validated L2 model on 80% of the matrix; test-set quality in one row."""
-    return _evaluate(spark, source_dir, as_of, out_dir, folds=folds, cs=cs, seed=seed)[1].report
+    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), folds=folds, cs=cs, seed=seed).report
 
 
 def holdout_evaluation_pca(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                            folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                            out_dir=None) -> DataFrame:
     """The holdout evaluation trained on the 20 principal components."""
-    return _evaluate(spark, source_dir, as_of, out_dir, mode="pca", folds=folds, cs=cs,
-                     seed=seed)[1].report
+    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), mode="pca", folds=folds, cs=cs,
+                     seed=seed).report
 
 
 def holdout_evaluation_unbalanced(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                                   folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                                   out_dir=None) -> DataFrame:
     """The holdout evaluation without resampling the training rows."""
-    return _evaluate(spark, source_dir, as_of, out_dir, sampler="none", folds=folds, cs=cs,
-                     seed=seed)[1].report
+    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), sampler="none", folds=folds, cs=cs,
+                     seed=seed).report
 
 
 def holdout_evaluation_l1(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                           folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                           out_dir=None) -> DataFrame:
     """The holdout evaluation with the L1-penalised model."""
-    return _evaluate(spark, source_dir, as_of, out_dir, penalty="l1", folds=folds, cs=cs,
-                     seed=seed)[1].report
+    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), penalty="l1", folds=folds, cs=cs,
+                     seed=seed).report
 
 
 def holdout_evaluation_smote(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                              folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                              out_dir=None) -> DataFrame:
     """The holdout evaluation with synthetic minority oversampling instead of undersampling."""
-    return _evaluate(spark, source_dir, as_of, out_dir, sampler="smote", folds=folds, cs=cs,
-                     seed=seed)[1].report
+    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), sampler="smote", folds=folds, cs=cs,
+                     seed=seed).report
+
+
+def leak_free_evaluation(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                         folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
+                         out_dir=None) -> DataFrame:
+    """Test quality on members that no encoding, bound or model has seen; log loss of probabilities.
+
+    Members are held out with all their rows before anything is fitted. The state fitted without them
+    is kept apart from the state that scoring uses.
+    """
+    run = PropensityRun(spark, source_dir, as_of, out_dir)
+    wide = run.write_wide(TRAINING)
+    members = write_and_reload_parquet(
+        sampling.holdout_split(wide.select("member_id").distinct(), config.TEST_SHARE, seed),
+        run.path("evaluation", "leak_free", "members"))
+    held_out = members.where("is_test")
+    apart = PropensityRun(spark, source_dir, as_of, run.path("evaluation", "leak_free"))
+    train = prep.fit_training_matrix(apart, wide=wide.join(held_out, "member_id", "left_anti"))
+    test = prep.apply_scoring_matrix(apart, wide=wide.join(held_out, "member_id", "left_semi"), label=LABEL)
+    scored, _, _, row = _fit_and_score(run, sampling.random_undersample(train, LABEL, seed), test,
+                                       config.feature_columns(), "l2", cs, folds, seed, "roc_auc", "leak_free")
+    row |= {"test_members": held_out.count(), "log_loss": metrics.log_loss(scored)}
+    return _write_report(run, row, LEAK_FREE_COLUMNS, "leak_free")
 
 
 def _search_only(spark, source_dir, as_of, out_dir, metric, folds, cs, seed):
@@ -418,16 +447,12 @@ def rank_by_score(scored: DataFrame, score: str = "y_prob") -> DataFrame:
         "member_id", score, "position")
 
 
-def _rank(spark, source_dir, as_of, out_dir, mode, folds, cs, seed):
-    run, result = _evaluate(spark, source_dir, as_of, out_dir, mode=mode, folds=folds, cs=cs,
-                            seed=seed)
+def _rank(run: PropensityRun, mode, folds, cs, seed) -> DataFrame:
+    result = _evaluate(run, mode=mode, folds=folds, cs=cs, seed=seed)
+    target = prep.apply_scoring_matrix(run, "54")
     if mode == "pca":
-        target = prep.apply_scoring_matrix(run, "54")
         target = prep.pca_project(target, prep.load_projection(run))
-    else:
-        target = prep.apply_scoring_matrix(run, "54")
-    scored = target.select("member_id", result.model.probability().alias("y_prob"))
-    ranked = rank_by_score(scored)
+    ranked = rank_by_score(target.select("member_id", result.model.probability().alias("y_prob")))
     return write_and_reload_parquet(ranked, run.path(SCORING, f"ranked_{mode}"))
 
 
@@ -435,14 +460,14 @@ def recent_signup_ranking(spark: SparkSession, source_dir: str, as_of: str = AS_
                           folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                           out_dir=None) -> DataFrame:
     """Recent signups ranked by the probability of applying (54-feature model)."""
-    return _rank(spark, source_dir, as_of, out_dir, "normal", folds, cs, seed)
+    return _rank(PropensityRun(spark, source_dir, as_of, out_dir), "normal", folds, cs, seed)
 
 
 def recent_signup_ranking_pca(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                               folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                               out_dir=None) -> DataFrame:
     """Recent signups ranked by the model trained on principal components."""
-    return _rank(spark, source_dir, as_of, out_dir, "pca", folds, cs, seed)
+    return _rank(PropensityRun(spark, source_dir, as_of, out_dir), "pca", folds, cs, seed)
 
 
 def propensity_end_to_end(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
@@ -452,4 +477,30 @@ def propensity_end_to_end(spark: SparkSession, source_dir: str, as_of: str = AS_
 
     Every output is written under the run folder; a rerun writes new versions.
     """
-    return _rank(spark, source_dir, as_of, out_dir, mode, folds, cs, seed)
+    return _rank(PropensityRun(spark, source_dir, as_of, out_dir), mode, folds, cs, seed)
+
+
+def outcome_by_decile(ranked: DataFrame, applications: DataFrame, cutoff: str) -> DataFrame:
+    """Per tenth of the ranking, the most probable first: rows, mean probability and applicants
+    before and from the midnight of ``cutoff``. Applications without a time count in neither."""
+    n, midnight = ranked.count(), timestamp_literal(cutoff)
+    applied = applications.groupBy("member_id").agg(
+        F.max((F.col("created") < midnight).cast("int")).alias("before"),
+        F.max((F.col("created") >= midnight).cast("int")).alias("later"))
+    decile = F.ceil(F.col("position") * 10 / F.lit(max(n, 1))).cast("int")
+    return (ranked.join(applied, "member_id", "left").groupBy(decile.alias("decile"))
+            .agg(F.count("*").alias("rows"), F.avg("y_prob").alias("mean_y_prob"),
+                 F.coalesce(F.sum("before"), F.lit(0)).alias("applied_before"),
+                 F.coalesce(F.sum("later"), F.lit(0)).alias("applied_later")))
+
+
+def ranking_backtest(spark: SparkSession, source_dir: str, cutoff: str = config.BACKTEST_CUTOFF,
+                     folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED, out_dir=None) -> DataFrame:
+    """Replay the ranking as of a past day and count by decile who applied afterwards.
+
+    The replay sees no application or page view from the cutoff on, and keeps its outputs and state
+    apart from those of ordinary runs.
+    """
+    apart = f"{run_dir(spark, source_dir, cutoff, out_dir)}/backtest-{cutoff}"
+    ranked = _rank(PropensityRun(spark, source_dir, cutoff, apart, before=cutoff), "normal", folds, cs, seed)
+    return outcome_by_decile(ranked, Sources(spark, source_dir).applications, cutoff)

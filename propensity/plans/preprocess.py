@@ -14,7 +14,7 @@ from propensity import config
 from propensity.operators import features as feat
 from propensity.operators.pca import PcaFit, explained_variance_table, pca_fit, pca_project
 from propensity.plans.run import SCORING, TRAINING, PropensityRun
-from propensity.sources.storage import parquet_scan, write_and_reload_parquet
+from propensity.sources.storage import write_and_reload_parquet, write_once
 
 AS_OF = config.DEFAULT_AS_OF
 LABEL = config.LABEL
@@ -33,25 +33,35 @@ def _logged_columns(variant: str) -> list[str]:
     return config.measure_columns(cats)
 
 
-def fit_training_matrix(run: PropensityRun, variant: str = "54", wide: DataFrame | None = None
-                        ) -> DataFrame:
-    """Training matrix of ``variant`` ("54" or "60" features); saves encodings and bounds.
+def encode_training_rows(run: PropensityRun, variant: str = "54", wide: DataFrame | None = None
+                         ) -> tuple[DataFrame, DataFrame]:
+    """Training rows before scaling, and the encodings, which are saved as new state of the run.
 
     Steps: zero-fill, category strings, target encodings fitted on every wide row, ``ln(1 + x)``
-    on the behaviour measures, min-max bounds over every row, scaling. The matrix is written as
-    Parquet and returned read back.
+    on the behaviour measures.
     """
     wide = run.write_wide(TRAINING) if wide is None else wide
     measures = config.measure_columns()
     prepared = feat.prepare_rows(wide, measures, _logged_columns(variant), LABEL)
-    state = _state_dir(variant)
-    encodings = write_and_reload_parquet(feat.target_encoding_fit(prepared),
-                                         run.path(state, "encodings"), ["feature"])
+    state = run.new_state(_state_dir(variant))
+    encodings = write_once(feat.target_encoding_fit(prepared), f"{state}/encodings", ["feature"])
     encoded = feat.target_encoding_apply(prepared, encodings)
     features = config.feature_columns(all_categories=variant == "60")
     encoded = write_and_reload_parquet(
         encoded.select("member_id", *features, LABEL), run.path(TRAINING, f"encoded_{variant}"))
-    bounds = write_and_reload_parquet(feat.minmax_fit(encoded, features), run.path(state, "bounds"))
+    return encoded, encodings
+
+
+def fit_training_matrix(run: PropensityRun, variant: str = "54", wide: DataFrame | None = None
+                        ) -> DataFrame:
+    """Training matrix of ``variant`` ("54" or "60" features); saves encodings and bounds.
+
+    The rows of :func:`encode_training_rows`, scaled by their own minima and maxima, written as Parquet
+    and returned read back.
+    """
+    encoded, _ = encode_training_rows(run, variant, wide)
+    state, features = run.state(_state_dir(variant), "encodings"), config.feature_columns(variant == "60")
+    bounds = write_once(feat.minmax_fit(encoded, features), f"{state}/bounds")
     b = feat.bounds_dict(bounds)
     scaled = encoded.select("member_id", *[feat.minmax_expr(c, *b[c]).alias(c) for c in features],
                             LABEL)
@@ -59,18 +69,18 @@ def fit_training_matrix(run: PropensityRun, variant: str = "54", wide: DataFrame
 
 
 def load_state(run: PropensityRun, variant: str = "54", with_projection: bool = False):
-    """Saved encodings and bounds (and projection) of the run; fails when any is missing."""
-    state = _state_dir(variant)
+    """Saved encodings and bounds (and projection) of one training run; fails when any is missing.
+
+    All parts come from the same run, the latest that saved them all.
+    """
     parts = ["encodings", "bounds"] + (["projection"] if with_projection else [])
+    state = run.state(_state_dir(variant), parts[-1])
     for part in parts:
-        if not run.has(run.path(state, part)):
-            raise MissingStateError(
-                f"no saved {part} under {run.path(state)}; run the training preprocessing first")
-    spark = run.spark
-    enc = parquet_scan(spark, run.path(state, "encodings"))
-    bounds = feat.bounds_dict(parquet_scan(spark, run.path(state, "bounds")))
-    proj = parquet_scan(spark, run.path(state, "projection")) if with_projection else None
-    return enc, bounds, proj
+        if not run.has(f"{state}/{part}"):
+            raise MissingStateError(f"no saved {part} under {state}; run the training preprocessing first")
+    read = run.spark.read.parquet
+    return (read(f"{state}/encodings"), feat.bounds_dict(read(f"{state}/bounds")),
+            read(f"{state}/projection") if with_projection else None)
 
 
 def ensure_state(run: PropensityRun, with_projection: bool = False) -> None:
@@ -84,24 +94,24 @@ def ensure_state(run: PropensityRun, with_projection: bool = False) -> None:
 
 
 def scoring_rows(run: PropensityRun, encodings: DataFrame, wide: DataFrame | None = None,
-                 variant: str = "54") -> DataFrame:
+                 variant: str = "54", label: str | None = None, unseen: str = "drop") -> DataFrame:
     """Scoring wide rows with category strings looked up in the saved encodings (unscaled)."""
     wide = run.write_wide(SCORING) if wide is None else wide
-    prepared = feat.prepare_rows(wide, config.measure_columns(), _logged_columns(variant), None)
-    return feat.target_encoding_apply(prepared, encodings)
+    prepared = feat.prepare_rows(wide, config.measure_columns(), _logged_columns(variant), label)
+    return feat.target_encoding_apply(prepared, encodings, unseen=unseen)
 
 
 def apply_scoring_matrix(run: PropensityRun, variant: str = "54", wide: DataFrame | None = None,
-                         out_name: str = "matrix_54") -> DataFrame:
+                         out_name: str = "matrix_54", label: str | None = None) -> DataFrame:
     """Scoring matrix from saved state only: encodings looked up, bounds applied, never refitted.
 
-    Values are not clipped, so they may leave [0, 1]. Written as Parquet, overwriting.
+    Values are not clipped, so they may leave [0, 1]. ``label`` names a column of ``wide`` to keep.
     """
     enc, bounds, _ = load_state(run, variant)
-    rows = scoring_rows(run, enc, wide, variant)
+    rows = scoring_rows(run, enc, wide, variant, label)
     features = config.feature_columns(all_categories=variant == "60")
     scaled = rows.select("member_id", *[feat.minmax_expr(c, *bounds[c]).alias(c)
-                                        for c in features])
+                                        for c in features], *([label] if label else []))
     return write_and_reload_parquet(scaled, run.path(SCORING, out_name))
 
 
@@ -110,7 +120,7 @@ def fit_projection(run: PropensityRun, matrix: DataFrame, k: int = config.PCA_CO
     """Fit the principal axes on the training matrix and save means and loadings."""
     features = config.feature_columns(all_categories=variant == "60")
     fit = pca_fit(matrix, features, k)
-    write_and_reload_parquet(fit.table(run.spark), run.path(_state_dir(variant), "projection"))
+    write_once(fit.table(run.spark), f"{run.state(_state_dir(variant), 'bounds')}/projection")
     return fit
 
 
@@ -140,8 +150,7 @@ def target_encoding_fit(spark: SparkSession, source_dir: str, as_of: str = AS_OF
     """The fitted (feature, category, encoded) table the training run saves."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     fit_training_matrix(run, "54")
-    return parquet_scan(spark, run.path("state", "encodings")).select(
-        "feature", "category", "encoded")
+    return load_state(run)[0].select("feature", "category", "encoded")
 
 
 def feature_bounds(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
@@ -149,7 +158,7 @@ def feature_bounds(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     """The fitted (feature, min, max) of the 54 training features."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     fit_training_matrix(run, "54")
-    return parquet_scan(spark, run.path("state", "bounds"))
+    return spark.read.parquet(f"{run.state('state', 'bounds')}/bounds")
 
 
 def scoring_feature_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
@@ -177,7 +186,7 @@ def pca_axes(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
     """Means and 20 loadings per feature of the training projection, saved as state."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     fit_projection(run, fit_training_matrix(run, "54"))
-    return parquet_scan(spark, run.path("state", "projection"))
+    return load_state(run, with_projection=True)[2]
 
 
 def pca_explained_variance(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
@@ -222,6 +231,27 @@ def scoring_from_saved_state(spark: SparkSession, source_dir: str, as_of: str =
     return matrix
 
 
+def _full_rank_components(run: PropensityRun) -> tuple[PcaFit, DataFrame]:
+    """All 60 components of the 60-feature training matrix as the array ``pc``."""
+    matrix = fit_training_matrix(run, "60")
+    features = config.feature_columns(all_categories=True)
+    fit = pca_fit(matrix, features, len(features))
+    return fit, write_and_reload_parquet(pca_project(matrix, fit, keep_tail=(LABEL,), as_array="pc"),
+                                         run.path(TRAINING, "components_60"))
+
+
+def training_components_60(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
+                           out_dir: str | None = None, min_variance_share: float = 1e-12) -> DataFrame:
+    """All 60 principal components of the 60-feature training matrix, on their own scale.
+
+    A component whose variance share is below ``min_variance_share`` is 0.0.
+    """
+    fit, comps = _full_rank_components(PropensityRun(spark, source_dir, as_of, out_dir))
+    kept = F.array(*[F.lit(bool(r >= min_variance_share)) for r in fit.ratios])
+    pc = F.zip_with("pc", kept, lambda v, keep: F.when(keep, v).otherwise(F.lit(0.0)))
+    return comps.select("member_id", pc.alias("pc"), LABEL)
+
+
 def pca_rescaled_components(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                             out_dir: str | None = None, min_variance_share: float = 1e-12
                             ) -> DataFrame:
@@ -229,13 +259,7 @@ def pca_rescaled_components(spark: SparkSession, source_dir: str, as_of: str = A
 
     A component whose variance share is below ``min_variance_share`` is 0.0.
     """
-    run = PropensityRun(spark, source_dir, as_of, out_dir)
-    matrix = fit_training_matrix(run, "60")
-    features = config.feature_columns(all_categories=True)
-    fit = pca_fit(matrix, features, len(features))
-    comps = write_and_reload_parquet(
-        pca_project(matrix, fit, keep_tail=(LABEL,), as_array="pc"),
-        run.path(TRAINING, "components_60"))
+    fit, comps = _full_rank_components(PropensityRun(spark, source_dir, as_of, out_dir))
     row = comps.select(F.posexplode("pc").alias("j", "v")).groupBy("j").agg(
         F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
     lo = [0.0] * fit.k

@@ -16,7 +16,7 @@ from propensity import config
 from propensity.functions.time import midnight_days_before
 from propensity.operators import cohorts, engagement, features, profile
 from propensity.sources import Sources, run_dir, write_and_reload_csv, write_and_reload_parquet
-from propensity.sources.storage import csv_scan, exists, exists_any
+from propensity.sources.storage import csv_scan, exists, exists_any, latest_version, new_version
 
 TRAINING, SCORING = "training", "scoring"
 
@@ -43,10 +43,10 @@ class PropensityRun:
     """Derived tables of one (snapshot, run date) pair."""
 
     def __init__(self, spark: SparkSession, source_dir: str, as_of: str = config.DEFAULT_AS_OF,
-                 out_dir: str | None = None):
+                 out_dir: str | None = None, before: str | None = None):
         self.spark = spark
         self.as_of = str(as_of)
-        self.src = Sources(spark, source_dir)
+        self.src = Sources(spark, source_dir, before)
         self.source_dir = source_dir
         self._out_dir = out_dir
         self._written: dict = {}
@@ -59,8 +59,15 @@ class PropensityRun:
     def path(self, *parts: str) -> str:
         return os.path.join(self.out_dir, *parts)
 
-    def state_path(self, name: str) -> str:
-        return self.path("state", name)
+    def new_state(self, name: str) -> str:
+        """Folder for all state that this run fits under ``name``; later steps of the run use it too."""
+        self._written[("state", name)] = new_version(self.path(name))
+        return self._written[("state", name)]
+
+    def state(self, name: str, last_part: str) -> str:
+        """The run's own state folder, or the latest one in which ``last_part`` is complete."""
+        own = self._written.get(("state", name))
+        return own or latest_version(self.spark, self.path(name), last_part)
 
     def has(self, path: str) -> bool:
         return exists(self.spark, path)
@@ -95,14 +102,14 @@ class PropensityRun:
 
     # -- engagement ----------------------------------------------------------------------------
     def early_hits(self, stage: str, cohort: DataFrame | None = None,
-                   access_logs: DataFrame | None = None, scrolls: DataFrame | None = None
-                   ) -> DataFrame:
+                   access_logs: DataFrame | None = None, scrolls: DataFrame | None = None,
+                   min_hours: int | None = None) -> DataFrame:
         return engagement.early_hits(
             self.cohort(stage) if cohort is None else cohort,
             self.src.table("users", ["user_id", "media_user_id"]),
             self.src.access_logs if access_logs is None else access_logs,
             self.src.event_scroll_summaries if scrolls is None else scrolls,
-            latest_signup=self.latest_signup(stage))
+            latest_signup=self.latest_signup(stage), min_hours=min_hours)
 
     def hit_gaps(self, stage: str, **kw) -> DataFrame:
         """Gaps over the early page views, which are written first: the gap order reads them

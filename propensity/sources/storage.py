@@ -90,12 +90,21 @@ def parquet_sink(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
-def latest_version(spark: SparkSession, path: str) -> str:
-    """The latest complete version of ``path``, or ``path`` itself if it has none."""
+def new_version(path: str) -> str:
+    """Path of a new version of ``path``, which sorts after all earlier ones."""
+    return f"{path}.{time.time_ns():020d}-{uuid.uuid4().hex}"
+
+
+def latest_version(spark: SparkSession, path: str, last_part: str = "") -> str:
+    """The latest complete version of ``path``, or ``path`` itself if it has none.
+
+    A version of several tables is complete when ``last_part``, the table written last, is.
+    """
     jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(f"{path}.*-*/_SUCCESS")
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(f"{path}.*-*", last_part, "_SUCCESS"))
     fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [f.getPath().getParent().toString() for f in fs.globStatus(done) or []]
+    versions = [f.getPath().getParent().toString().removesuffix(f"/{last_part}")
+                for f in fs.globStatus(done) or []]
     return max(versions, default=path)
 
 
@@ -114,15 +123,19 @@ def write_and_reload_csv(df: DataFrame, path: str) -> DataFrame:
     return kept
 
 
+def write_once(df: DataFrame, path: str, partition_by=None) -> DataFrame:
+    """Write ``df`` to ``path``, which must be new, and return it read back."""
+    parquet_sink(df, path, partition_by)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_and_reload_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     """Write ``df`` as a new version of ``path`` and return that version read back.
 
     A version is a folder ``<path>.<time>-<id>`` that no other job replaces, so a DataFrame that one
     job returned stays readable. :func:`parquet_scan` and :func:`exists` look at the latest complete one.
     """
-    own = f"{path}.{time.time_ns():020d}-{uuid.uuid4().hex}"
-    parquet_sink(df, own, partition_by)
-    return df.sparkSession.read.parquet(own)
+    return write_once(df, new_version(path), partition_by)
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from propensity.functions.time import timestamp_literal
+
 _L, _I, _S = T.LongType(), T.IntegerType(), T.StringType()
 _TS, _D = T.TimestampNTZType(), T.DateType()
 
@@ -31,6 +34,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "member_occupations": _schema(("member_id", _L), ("occupation_id", _I), ("rank", _I)),
 }
 
+# When the rows of the event tables happened.
+EVENT_TIMES = {"applications": "created", "access_logs": "hit_time"}
+
 
 def table_path(source_dir: str, name: str) -> str:
     """Location of one source table: ``<source_dir>/<name>.parquet`` (a file or a folder)."""
@@ -48,14 +54,22 @@ def table_scan(spark: SparkSession, source_dir: str, name: str, columns=None) ->
 
 
 class Sources:
-    """Lazy access to the ten source tables of one snapshot folder."""
+    """Lazy access to the ten source tables of one snapshot folder.
+
+    ``before``, a date, hides applications and page views from its midnight on, and those without a
+    time: the tables as they stood on that day.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, before: str | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.before = before
 
     def table(self, name: str, columns=None) -> DataFrame:
-        return table_scan(self.spark, self.source_dir, name, columns)
+        df = table_scan(self.spark, self.source_dir, name)
+        if self.before and name in EVENT_TIMES:
+            df = df.where(F.col(EVENT_TIMES[name]) < timestamp_literal(self.before))
+        return df.select(*columns) if columns else df
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SOURCE_SCHEMAS:

@@ -5,11 +5,10 @@ lands its rows under ``<run>/streaming/engagement/landing/<source>/batch_id=<n>`
 batch's folder, so a replayed batch never duplicates rows. Page views are cut down as they land:
 only identities of the recent cohort and times the cohort can still reach are kept.
 
-After each landing, the engagement table is recomputed from everything landed so far with the
-same operators as the batch extract. The time-on-page gap depends on the whole cohort's page views
-in time order, so a late page view changes the gap of the next view, possibly another member's;
-recomputing over the landed (already filtered) rows keeps that order exact, while the stream keeps
-the cost of ingestion incremental.
+Once a run has caught up, it computes the engagement table from everything landed so far with the
+same operators as the batch extract: once per run, however many files arrived. The time-on-page gap
+depends on the whole cohort's page views in time order, so a late page view changes the gap of the next
+view, possibly another member's; going over all landed (already filtered) rows keeps that order exact.
 """
 
 from __future__ import annotations
@@ -76,7 +75,6 @@ def streaming_scoring_engagement(spark: SparkSession, source_dir: str,
 
     def land_views(batch: DataFrame, batch_id: int) -> None:
         _land(batch, hits_path, batch_id)
-        refresh_engagement(run, hits_path, scrolls_path, out_path)
 
     for stream, sink, name in ((scrolls, land_scrolls, "scrolls"), (views, land_views, "hits")):
         q = (stream.writeStream.foreachBatch(sink)
