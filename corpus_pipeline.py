@@ -3,6 +3,10 @@
 ``STAGES`` lists the stages in order. Each is a function of the session, the documents that the stage
 before it kept, and the snapshot folder with the labels and the benchmark. ``run`` writes the result of
 every stage as Parquet before the next one reads it, so that a failed run loses one stage at most.
+
+Nulls may stand in any column, and an empty table passes through. Rows are told apart by all their
+columns, not by ``doc_id``: a null or repeated id neither saves a bad document nor drops a good one.
+Without trusted labels or without a benchmark, their stages keep everything.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ QUALITY_THRESHOLD = 0.3
 SHARDS = 24
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_row", F.xxhash64(*docs.columns))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     trusted = quality.trusted_documents(read_table(spark, sf_dir, "labels"))
@@ -28,17 +36,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, max_bits=3, shingle=3)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, and one row of those that repeat."""
+    rows = _with_row_key(docs)
+    groups = simhash.near_duplicates(rows, max_bits=3, shingle=3, id_col="_row")
+    first = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    hit = found.where(F.col("n_hit") > 0).select("doc_id").distinct()
-    return docs.join(hit, "doc_id", "left_anti")
+    rows = _with_row_key(docs)
+    found = decontamination.find_contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col="_row")
+    hit = found.where(F.col("n_hit") > 0).select("_row").distinct()
+    return rows.join(hit, "_row", "left_anti").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

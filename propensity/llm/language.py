@@ -134,12 +134,12 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     """Train on a repeatable sample of about ``documents`` labelled texts per language.
 
     Rows with a null language or a text without letters teach nothing. Rows that repeat an id are
-    sampled together. Raises ``ValueError`` when no labelled text is left.
+    sampled together. When no labelled text is left, the model knows no language and calls all ``und``.
     """
     usable = docs.where(F.col(lang_col).isNotNull() & _has_letter(F.col(text_col)))
     counts = dict(usable.groupBy(lang_col).count().collect())
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel({}, [], np.zeros(((1 << BUCKET_BITS) + 1, 0), np.float32))
     share = F.lit(0.0)
     for language, n in counts.items():
         share = F.when(F.col(lang_col) == language, min(1.0, documents / n)).otherwise(share)
@@ -182,10 +182,14 @@ def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                   language_col: str = "lang_pred", score_col: str = "score") -> DataFrame:
     """Add the predicted language of every whole text and a score from 0 to 1.
 
-    Texts that are null or hold no letter get ``und`` and score 0. Existing columns of the two
+    Texts that are null or hold no letter get ``und`` and score 0, as do all texts if the model knows no
+    language. Existing columns of the two
     output names are replaced; all other columns and rows stay.
     """
 
+    if not model.families:
+        return docs.withColumns({language_col: F.lit("und"), score_col: F.lit(0.0)})
+
     @F.arrow_udf("struct<language: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
         language, score = model.predict(texts)

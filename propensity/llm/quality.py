@@ -21,6 +21,7 @@ from propensity.llm.text import hash_share, read_table, sums_by_row, text_blocks
 TRAINING_DOCUMENTS = 8000
 
 _SYMBOLS = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
+FEATURES = len(_SYMBOLS) + 6
 _BYTE = np.arange(256)
 _SPACE = np.isin(_BYTE, [9, 10, 11, 12, 13, 32])
 _UPPER, _LOWER = (_BYTE >= 65) & (_BYTE <= 90), (_BYTE >= 97) & (_BYTE <= 122)
@@ -47,7 +48,7 @@ def features(texts) -> np.ndarray:
     Densities of each ASCII symbol, of digits, capitals and line feeds, the mean word length, and how
     often a word equals the one before it.
     """
-    out = np.zeros((len(texts), len(_SYMBOLS) + 6), np.float32)
+    out = np.zeros((len(texts), FEATURES), np.float32)
     for first, offsets, data in text_blocks(texts):
         n = len(offsets) - 1
         row = np.repeat(np.arange(n, dtype=np.int64) << 8, np.diff(offsets))
@@ -141,7 +142,7 @@ def _matrix(docs: DataFrame, text_col: str) -> np.ndarray:
 
     table = docs.select(text_col).mapInArrow(rows, "x binary").toArrow()
     x = sorted(table.column("x").to_pylist())
-    return np.frombuffer(b"".join(x), np.float32).reshape(len(x), -1).astype(np.float64)
+    return np.frombuffer(b"".join(x), np.float32).reshape(len(x), FEATURES).astype(np.float64)
 
 
 def fit_quality_model(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
@@ -149,7 +150,8 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     """Learn from the ``docs`` whose ids ``trusted`` lists, and from a sample of all ``docs``.
 
     Both samples are repeatable and hold about ``documents`` texts; the trusted ids are sampled
-    before the join, so the broadcast side has that size. Raises ``ValueError`` if either is empty.
+    before the join, so the broadcast side has that size. If either is empty, nothing can be learned:
+    the model then scores every text 0.5.
     """
     ids = trusted.select(id_col).where(F.col(id_col).isNotNull()).distinct()
     key = hash_share(F.col(id_col), F.lit("quality sample"))
@@ -158,7 +160,7 @@ def fit_quality_model(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     other = hash_share(F.col(id_col), F.lit("unlabelled sample"))
     unlabelled = _matrix(docs.where(other < min(1.0, documents / max(docs.count(), 1))), text_col)
     if not len(positive) or not len(unlabelled):
-        raise ValueError("no text to learn quality from")
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES + 1), 0.5)
     return fit(positive, unlabelled)
 
 

@@ -86,8 +86,8 @@ def test_language_learns_families_and_handles_odd_texts(spark, odd):
     got = {r["doc_id"]: r for r in language.with_language(odd, model).collect()}
     assert [got[i]["lang_pred"] for i in (0, 1, 2)] == ["und"] * 3
     assert all(0 <= r["score"] <= 1 for r in got.values())
-    with pytest.raises(ValueError):
-        language.fit_language_model(docs.limit(0))
+    unlearned = language.with_language(docs, language.fit_language_model(docs.limit(0))).collect()
+    assert len(unlearned) == 400 and {(r["lang_pred"], r["score"]) for r in unlearned} == {("und", 0.0)}
 
 
 def test_quality_separates_noise_without_negative_labels(spark, odd):
@@ -101,6 +101,8 @@ def test_quality_separates_noise_without_negative_labels(spark, odd):
     scored = {r["doc_id"]: r["score"] for r in quality.with_quality(docs, model).collect()}
     assert min(scored[i] for i in range(300)) > 0.3 > max(scored[i] for i in range(300, 360))
     assert all(0 <= r["score"] <= 1 for r in quality.with_quality(odd, model).collect())
+    unlearned = quality.fit_quality_model(docs, docs.limit(0).select("doc_id"))
+    assert {r["score"] for r in quality.with_quality(odd, unlearned).collect()} == {0.5}
 
 
 def _windows(text):
