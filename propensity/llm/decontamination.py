@@ -3,7 +3,8 @@
 Both sides hash every run of ``GRAM`` words and keep the smallest hash of each ``WINDOW`` consecutive
 runs. Two texts that share ``GRAM + WINDOW - 1`` words therefore share a kept hash, although only about
 two in seven are kept. Each kept hash carries the hashes around it, so a hit is extended to whole
-shared windows by comparing the two neighbourhoods, without reading either text again.
+shared windows by comparing the two neighbourhoods. The texts are read once: each yields its kept
+hashes and one row with its word count, which also stands for a text without any hit.
 """
 
 from __future__ import annotations
@@ -15,12 +16,11 @@ from propensity.llm.text import let, read_table
 
 GRAM, WINDOW = 5, 6
 SPAN = GRAM + WINDOW - 1
-# Benchmark fingerprints (about 150 bytes each) up to which they are broadcast rather than shuffled.
+# Benchmark fingerprints and item ids in them, up to about 150 bytes each, that may be broadcast. More are shuffled.
 MAX_BROADCAST_PRINTS = 200_000
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# Letters, digits and everything outside ASCII, before and after lower-casing A-Z.
-_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Letters, digits and everything outside ASCII, once A-Z are lower-cased.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -39,6 +39,13 @@ def _run_hashes(words: Column, length: int) -> Column:
     )).otherwise(F.array().cast("array<bigint>"))
 
 
+def _mark(length: int, key: Column, at: Column, near: Column | None = None) -> Column:
+    """One thing to look up: words it stands for, hash, position and, for fingerprints, the grams around."""
+    near = F.lit(None) if near is None else near
+    return F.struct(F.lit(length).alias("length"), key.alias("key"), at.alias("at"),
+                    near.cast("array<bigint>").alias("near"))
+
+
 def _kept(grams: Column) -> Column:
     """Fingerprints of a text: hash, position and the grams from ``WINDOW - 1`` before to as many after."""
     coded = F.transform(grams, lambda g, i: F.shiftleft(g, 32).bitwiseOR(i.cast("long")))
@@ -52,7 +59,7 @@ def _kept(grams: Column) -> Column:
     def row(code: Column) -> Column:
         at = code.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
         near = F.array(*[F.get(grams, at + k) for k in range(1 - WINDOW, WINDOW)])
-        return F.struct(F.shiftright(code, 32).alias("gram"), at.alias("at"), near.alias("near"))
+        return _mark(SPAN, F.shiftright(code, 32), at, near)
 
     return F.transform(F.array_distinct(lowest), row)
 
@@ -68,43 +75,48 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), start, step, lambda done: done["n"])
 
 
-def _matches(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``row``, ``start``, ``end`` and ``item`` of every window of an item inside a document.
+def _item_marks(items: DataFrame) -> tuple[DataFrame, list[int]]:
+    """What to look up in documents, with the items it belongs to, and the lengths of short items.
 
-    ``docs`` has ``row`` and ``text``, ``items`` has ``item`` and ``text``.
+    Items shorter than a window have no guaranteed fingerprint; each is one run of all its words.
     """
-    item_words = items.select("item", words_of(F.col("text")).alias("words")).checkpoint()
-    prints = (item_words.select("item", F.inline(let(_run_hashes(F.col("words"), GRAM), _kept)))
-              .groupBy("gram", "near").agg(F.collect_set("item").alias("items"))
-              .withColumnRenamed("near", "item_near").checkpoint())
-    if prints.count() <= MAX_BROADCAST_PRINTS:
-        prints = F.broadcast(prints)
-    hits = (docs.select("row", F.inline(let(words_of(F.col("text")), lambda w: let(_run_hashes(w, GRAM), _kept))))
-                .join(prints, "gram"))
+    words = items.select("item", words_of(F.col("text")).alias("words")).checkpoint()
+    prints = words.select("item", F.inline(let(_run_hashes(F.col("words"), GRAM), _kept)))
+    size = F.size("words")
+    short = words.where((size > 0) & (size < SPAN)).withColumn("length", size)
+    lengths = sorted(n for (n,) in short.select("length").distinct().collect())
+    runs = short.select("item", "length", F.xxhash64("words").alias("key"),
+                        F.lit(None).cast("array<bigint>").alias("near"))
+    marks = (prints.select("item", "length", "key", "near").unionByName(runs)
+                   .groupBy("length", "key", "near").agg(F.collect_set("item").alias("items"))
+                   .withColumnRenamed("near", "item_near").checkpoint())
+    entries = marks.agg(F.sum(F.size("items") + 1)).first()[0] or 0
+    return (F.broadcast(marks) if entries <= MAX_BROADCAST_PRINTS else marks), lengths
+
+
+def _text_marks(words: Column, lengths: list[int], key: Column) -> Column:
+    """Fingerprints of a text, its runs of the given lengths, and a mark of length 0 at its word count."""
+
+    def runs(n: int) -> Column:
+        return F.transform(_run_hashes(words, n), lambda h, i: _mark(n, h, i))
+
+    return F.concat(F.array(_mark(0, key, F.size(words))), let(_run_hashes(words, GRAM), _kept),
+                    *[runs(n) for n in lengths])
+
+
+def _shared_spans() -> Column:
+    """Half-open word spans of a document that a looked-up mark has in common with its items."""
 
     def same(k):
         return F.coalesce(F.get("near", k) == F.get("item_near", k), F.lit(False))
 
+    def span(start: Column, length: Column) -> Column:
+        return F.struct(start.alias("start"), (start + length).alias("end"))
+
     windows = F.filter(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: same(k) & same(k + GRAM))
-    found = (hits.select("row", "at", "items", F.explode(windows).alias("k"))
-                 .select("row", (F.col("at") + F.col("k") - (WINDOW - 1)).alias("start"), "items")
-                 .select("row", "start", (F.col("start") + SPAN).alias("end"), F.explode("items").alias("item")))
-
-    # Items shorter than a window have no guaranteed fingerprint; each is one run of all its words.
-    length = F.size("words")
-    short = item_words.where((length > 0) & (length < SPAN)).select(
-        "item", length.alias("length"), F.xxhash64("words").alias("run"))
-    lengths = [n for (n,) in short.select("length").distinct().collect()]
-    if lengths:
-        def runs_of(words: Column, n: int) -> Column:
-            return F.transform(_run_hashes(words, n), lambda h, i: F.struct(
-                i.alias("start"), F.lit(n).alias("length"), h.alias("run")))
-
-        runs = let(words_of(F.col("text")), lambda w: F.flatten(F.array(*[runs_of(w, n) for n in lengths])))
-        found = found.unionByName(
-            docs.select("row", F.inline(runs)).join(short, ["length", "run"])
-                .select("row", "start", (F.col("start") + F.col("length")).alias("end"), "item"))
-    return found
+    return F.when(F.col("length") == SPAN, F.transform(
+        windows, lambda k: span(F.col("at") + k - (WINDOW - 1), F.col("length")),
+    )).otherwise(F.array(span(F.col("at"), F.col("length"))))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
@@ -117,18 +129,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     and empty texts have no words and no hits, on either side; repeated rows each get their result;
     rows that share an id but not the text are judged apart. An empty benchmark finds nothing.
     """
+    marks, lengths = _item_marks(benchmark.select(
+        F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).alias("text")))
     row = F.xxhash64(F.col(id_col), F.col(text_col))
-    found = _matches(
-        docs.select(row.alias("row"), F.col(text_col).alias("text")),
-        benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).alias("text")))
-    hits = (found.groupBy("row").agg(
-                F.collect_set(F.struct("start", "end")).alias("spans"), F.collect_set("item").alias("items"))
-            .select("row", _covered(F.col("spans")).alias("n_hit"), F.array_sort("items").alias("items")))
-    counted = docs.select(id_col, row.alias("row"), F.coalesce(
-        F.regexp_count(text_col, F.lit(_ANY_CASE)), F.lit(0)).cast("long").alias("n_words"))
-    return counted.join(hits, "row", "left").select(
-        id_col, "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    looked_up = docs.select(F.col(id_col).alias("id"), row.alias("row"), F.inline(let(
+        words_of(F.col(text_col)), lambda words: _text_marks(words, lengths, row))))
+    is_text = F.col("length") == 0
+    found = (looked_up.join(marks, ["length", "key"], "left").where(is_text | F.col("items").isNotNull())
+                      .withColumn("spans", F.when(~is_text, _shared_spans()))
+                      .where(is_text | (F.size("spans") > 0)))
+    per_text = found.groupBy("id", "row").agg(
+        F.max(F.when(is_text, F.col("at"))).cast("long").alias("n_words"), F.count_if(is_text).alias("copies"),
+        F.collect_set("spans").alias("spans"), F.collect_set("items").alias("items"))
+    return per_text.select(
+        F.col("id").alias(id_col), "n_words", _covered(F.flatten("spans")).cast("long").alias("n_hit"),
+        F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
+        F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).drop("copy")
 
 
 def document_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
