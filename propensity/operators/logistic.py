@@ -69,7 +69,8 @@ def fit_logistic(df: DataFrame, features, label: str, c: float, penalty: str = "
     """One penalised fit with MLlib over all rows of ``df``.
 
     The default tolerance is 1e-12 for L2 and 1e-9 for L1 (OWL-QN), which keeps the L1 objective
-    within about 1e-9 of its minimum at half the iterations.
+    within about 1e-9 of its minimum at half the iterations. Raises ``RuntimeError`` if ``max_iter``
+    iterations do not reach it.
     """
     if tol is None:
         tol = 1e-9 if penalty == "l1" else 1e-12
@@ -81,14 +82,11 @@ def fit_logistic(df: DataFrame, features, label: str, c: float, penalty: str = "
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
                             family="binomial")
     model = lr.fit(assembled)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the {penalty} fit at C = {c:g} did not converge in {max_iter} iterations")
     return LogisticModel(list(features), model.coefficients.toArray(), float(model.intercept), c)
 
 
-def l2_objective(X: np.ndarray, y01: np.ndarray, w: np.ndarray, b: float, c: float) -> float:
-    z = X @ w + b
-    return 0.5 * float(w @ w) + c * float(np.sum(np.logaddexp(0.0, z) - y01 * z))
-
-
 def l1_objective(X: np.ndarray, y01: np.ndarray, w: np.ndarray, b: float, c: float) -> float:
     z = X @ w + b
     return float(np.abs(w).sum()) + c * float(np.sum(np.logaddexp(0.0, z) - y01 * z))
