@@ -220,9 +220,9 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col:
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = _entries(texts, shingle, bands, rows).checkpoint()
     entries = described.where("n_shingles > 0").groupBy("content").agg(
-        F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-    buckets = entries.select("id", "n", F.explode("keys").alias("key"))
-    centres = buckets.groupBy("key").agg(F.min(F.struct("id", "n")).alias("centre"), F.count("*").alias("count"))
+        F.min("id").alias("id"), F.first("keys").alias("keys"))
+    buckets = entries.select("id", F.explode("keys").alias("key"))
+    centres = buckets.groupBy("key").agg(F.min("id").alias("centre"), F.count("*").alias("count"))
     members = buckets.join(centres.where("count > 1").select("key", "centre"), "key").checkpoint()
 
     @F.arrow_udf("array<long>")
@@ -231,8 +231,7 @@ def similar_groups(docs: DataFrame, percent: int = 80, shingle: int = 5, id_col:
 
     sets = (texts.join(members.select("id").distinct(), "id", "left_semi").distinct()
                  .select("id", hashes("text").alias("hashes")).where(F.size("hashes") > 0).checkpoint())
-    stars = members.select(F.col("centre.id").alias("a"), F.col("id").alias("b"), F.col("centre.n").alias("n_a"), "n").where(
-        (F.col("a") != F.col("b")) & (100 * F.least("n_a", "n") >= percent * F.greatest("n_a", "n"))).select("a", "b").distinct()
+    stars = members.where("id != centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     links = (stars.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("of_b")), "b")
                   .join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("of_a")), "a")
                   .where(_is_similar(F.col("of_a"), F.col("of_b"), percent)).select("a", "b"))

@@ -81,8 +81,9 @@ class WordIds(dict):
     """Ids of words as little-endian unsigned 32-bit integers, worked out on first use.
 
     Encoding a text word by word is exact for tokenizers that drop white space and never merge across
-    it. Punctuation around a word of letters is encoded apart from it, and the case of A-Z is folded if
-    the tokenizer folds it, so that few distinct words are left to encode.
+    it. Punctuation around a word of letters is encoded apart from it, unless lower-casing leaves a mark
+    that would join it, and the case of A-Z is folded if the tokenizer folds it, so that few distinct words
+    are left to encode.
     """
 
     EDGES = ".,;:!?|#$%&*()\""
@@ -98,9 +99,14 @@ class WordIds(dict):
         # Whether a lower-case ASCII word reaches the model as it is.
         self.plain = self.folds and split is not None and [w for w, _ in split.pre_tokenize_str("ab")] == ["ab"]
 
+    def _only_letters(self, word: str) -> bool:
+        """Whether a word is still nothing but letters when the tokenizer has normalised it."""
+        normalize = self.tokenizer.normalizer
+        return word.isascii() or normalize is None or normalize.normalize_str(word).isalpha()
+
     def __missing__(self, word: str) -> bytes:
         core = word.strip(self.EDGES)
-        if core.isalpha() and core != word:
+        if core != word and core.isalpha() and self._only_letters(core):
             start = word.index(core)
             ids = self[word[:start]] + self[core] + self[word[start + len(core):]]
         elif self.plain and core.isalpha() and core.isascii():

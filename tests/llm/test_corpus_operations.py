@@ -73,6 +73,22 @@ def test_word_ids_with_contractions_and_special_tokens():
         assert np.frombuffer(ids.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_word_ids_of_random_strings_equal_the_tokenizers_own():
+    """Made-up strings of letters that change when lower-cased, combining marks and punctuation."""
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    ids, whole = tokens.WordIds(definition), Tokenizer.from_str(definition)
+    rng = np.random.default_rng(8)
+    pieces = ["\u0130", "I", "\u0131", "T\u00dcRK\u0130YE", "\u0307", "\u0301", "\u00df", "\u1e9e", "\u01c5", "\ufb01",
+              "a", "Z", "the", "1", " ", ",", ".", "!", "\"", ")", "-", "'", "\u3002", "\u5b57", "\u03a3"]
+    for _ in range(4000):
+        text = "".join(rng.choice(pieces, rng.integers(1, 9)))
+        own = whole.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids.encode(text), "<u4").tolist() == own, ascii(text)
+
+
 def test_language_learns_families_and_handles_odd_texts(spark, odd):
     words = {"en": "the and of that with this", "de": "und der die nicht mit eine", "fr": "les des une est dans pour", "es": "los las una por con para"}
     rng = np.random.default_rng(1)
