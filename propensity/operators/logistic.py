@@ -12,12 +12,9 @@ A cross-validated search fits every (C, fold) pair: thousands of small models ov
 :func:`fit_grid` fits them together. Each iteration is one distributed pass in which every task
 evaluates all active models on its rows and emits, per model, the loss and gradient summed over
 its rows (57 numbers for 56 weights); a grouped vector sum combines the tasks. The driver keeps
-only weights and optimiser state, whose size depends on the grid, not on the data. L2 models use
-L-BFGS preconditioned with the per-fold curvature bound ``0.25 X'X``; L1 models use accelerated
-proximal gradient steps (FISTA with adaptive restart) with the same bound as step size. Like the library solvers the
-search was designed around, iterations stop at ``max_iter`` (100), so the weakest penalties may
-stop before full convergence; validation scores only need a usable model, and the final refit
-uses MLlib with a tight tolerance.
+only weights and optimiser state, whose size depends on the grid, not on the data. Every model starts
+from the fit of its penalty on all rows and uses the Hessian there: L2 models in L-BFGS steps, L1 models
+in proximal Newton steps by coordinate descent. Models that need it go on with Hessians of their own.
 """
 
 from __future__ import annotations
@@ -38,6 +35,8 @@ ALL_ROWS = -1
 ROWS_PER_TASK = 50_000
 # Rows times models that a task scores at once.
 MAX_CELLS = 2_000_000
+# Models whose Hessians a task sums up at once.
+HESSIANS_AT_ONCE = 512
 
 
 @dataclass
@@ -94,35 +93,15 @@ def l1_objective(X: np.ndarray, y01: np.ndarray, w: np.ndarray, b: float, c: flo
 
 # --- many models at once --------------------------------------------------------------------
 
-def _gram_by_fold(data: DataFrame, d1: int) -> dict:
-    """Per fold: the number of rows and the Gram matrix ``X1'X1`` (X1 = features plus 1)."""
+def _share_wrong(margin: np.ndarray) -> np.ndarray:
+    """The probability a model gives to the wrong label, exact however small it is."""
+    return np.exp(-np.logaddexp(0.0, margin))
 
-    def fn(it):
-        acc: dict = {}
-        for pdf in it:
-            X = np.vstack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, d1 - 1))
-            X1 = np.hstack([X, np.ones((len(X), 1))])
-            for f in np.unique(pdf["fold"].to_numpy()):
-                sel = X1[pdf["fold"].to_numpy() == f]
-                g = acc.setdefault(int(f), np.zeros((d1, d1)))
-                g += sel.T @ sel
-        rows = [(f, np.concatenate([[0.0], g.ravel()])) for f, g in acc.items()]
-        yield pd.DataFrame({"fold": [r[0] for r in rows], "v": [r[1] for r in rows]})
-
-    out = (data.mapInPandas(fn, "fold int, v array<double>")
-               .groupBy("fold").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
-               .collect())
-    counts = {r["fold"]: r["n"] for r in data.groupBy("fold").count().withColumnRenamed(
-        "count", "n").collect()}
-    return {r["fold"]: (counts[r["fold"]], r["s"].toArray()[1:].reshape(d1, d1)) for r in out}
-
-
-def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray, with_loss: bool = True
-          ) -> tuple[np.ndarray, np.ndarray]:
+
+def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Summed loss and gradient of each point (a weight vector with its held-out fold).
 
-    Rows whose fold equals the point's held fold are left out of that point's sums. Without
-    ``with_loss`` only the gradient is computed (the loss comes back as zeros).
+    Rows whose fold equals the point's held fold are left out of that point's sums.
     """
     P = np.asarray(points, dtype=float)
     H = np.asarray(held, dtype=int)
@@ -136,17 +115,15 @@ def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray, with_loss: bool
                 continue
             X = np.vstack(pdf["x"].to_numpy())
             X1 = np.hstack([X, np.ones((len(X), 1))])
-            y = pdf["y"].to_numpy(dtype=float)
+            side = 2.0 * pdf["y"].to_numpy(dtype=float) - 1.0
             fold = pdf["fold"].to_numpy()
             block = max(1, MAX_CELLS // len(X))
             for start in range(0, q, block):
                 own = slice(start, start + block)
                 mask = (fold[:, None] != H[None, own]).astype(float)
-                Z = X1 @ P[own].T
-                if with_loss:
-                    loss[own] += (mask * (np.logaddexp(0.0, Z) - y[:, None] * Z)).sum(axis=0)
-                R = mask * (0.5 * (1.0 + np.tanh(0.5 * Z)) - y[:, None])
-                grad[own] += R.T @ X1
+                M = (X1 @ P[own].T) * side[:, None]
+                loss[own] += (mask * np.logaddexp(0.0, -M)).sum(axis=0)
+                grad[own] -= (mask * side[:, None] * _share_wrong(M)).T @ X1
         stats = np.hstack([loss[:, None], grad])
         yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(stats)})
 
@@ -166,89 +143,82 @@ def prepare_rows(df: DataFrame, features, label: str, fold_col: str | None) -> D
 
 
 def fit_grid(df: DataFrame, features, label: str, fold_col: str | None, specs,
-             penalty: str = "l2", max_iter: int = 300, gtol: float = 1e-4,
-             history: int = 10) -> np.ndarray:
+             penalty: str = "l2") -> np.ndarray:
     """Fit every (C, held_fold) in ``specs`` on the rows outside its held fold.
 
-    Returns an array of shape (len(specs), d + 1): the weights, then the intercept.
+    Returns an array of shape (len(specs), d + 1): the weights, then the intercept. L2 weights are within
+    1e-4 of the minimiser (or 1e-6 absolute), L1 objectives within 1e-6 of their minimum. Raises
+    ``RuntimeError`` if a model does not get there.
     """
     rows = prepare_rows(df, features, label, fold_col)
     n = rows.count()
     parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
     data = rows.repartition(parts).persist()
+    lam = 1.0 / np.array([c for c, _ in specs], dtype=float)
+    held = np.array([fold for _, fold in specs], dtype=int)
+    pen = np.append(np.ones(len(features)), 0.0)
     try:
-        return _fit_grid(data, len(features), specs, penalty, max_iter, gtol, history)
+        return (_l1_grid if penalty == "l1" else _lbfgs)(data, held, lam, pen)
     finally:
         data.unpersist()
 
 
-def _fit_grid(data, d, specs, penalty, max_iter, gtol, history):
-    d1 = d + 1
-    m = len(specs)
-    cs = np.array([s[0] for s in specs], dtype=float)
-    held = np.array([s[1] for s in specs], dtype=int)
-    lam = 1.0 / cs
-    grams = _gram_by_fold(data, d1)
-    total_n = sum(n for n, _ in grams.values())
-    total_g = sum(g for _, g in grams.values())
-    n_train = np.array([total_n - (grams[h][0] if h in grams else 0) for h in held], dtype=float)
-    pen = np.ones(d1)
-    pen[-1] = 0.0
-    # curvature bound per model: 0.25 * X'X over its training rows, plus the penalty
-    bound_eig = {}
-    for h in set(held.tolist()):
-        g = total_g - (grams[h][1] if h in grams else 0.0)
-        vals, vecs = np.linalg.eigh(0.25 * g)
-        bound_eig[h] = (np.maximum(vals, 0.0), vecs)
-    if penalty == "l1":
-        return _fista(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol)
-    return _lbfgs(data, d1, held, lam, n_train, pen, max_iter, history)
-
-
-def _curvature(data: DataFrame, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Summed loss, gradient and Hessian of each weight vector over all rows."""
+def _curvature(data: DataFrame, points: np.ndarray, held: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Summed loss, gradient and Hessian of each weight vector over the rows outside its held fold."""
     q, d1 = points.shape
+    upper = np.triu_indices(d1)
 
     def fn(it):
-        out = np.zeros((q, 1 + d1 + d1 * d1))
+        out = np.zeros((q, 1 + d1 + len(upper[0])))
         for pdf in it:
             if not len(pdf):
                 continue
             X = np.vstack(pdf["x"].to_numpy())
             X1 = np.hstack([X, np.ones((len(X), 1))])
-            y = pdf["y"].to_numpy(dtype=float)
+            side = 2.0 * pdf["y"].to_numpy(dtype=float) - 1.0
+            fold = pdf["fold"].to_numpy()
             for k in range(q):
-                z = X1 @ points[k]
-                p = 0.5 * (1.0 + np.tanh(0.5 * z))
-                out[k, 0] += (np.logaddexp(0.0, z) - y * z).sum()
-                out[k, 1:d1 + 1] += X1.T @ (p - y)
-                out[k, d1 + 1:] += (X1.T @ (X1 * (p * (1 - p))[:, None])).ravel()
+                own = fold != held[k]
+                A, t = X1[own], side[own]
+                margin = t * (A @ points[k])
+                wrong = _share_wrong(margin)
+                out[k, 0] += np.logaddexp(0.0, -margin).sum()
+                out[k, 1:d1 + 1] -= A.T @ (t * wrong)
+                out[k, d1 + 1:] += (A.T @ (A * (wrong * _share_wrong(-margin))[:, None]))[upper]
         yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(out)})
 
     rows = (data.mapInPandas(fn, "point long, v array<double>")
                 .groupBy("point").agg(Summarizer.sum(array_to_vector("v")).alias("s")).collect())
-    out = np.zeros((q, 1 + d1 + d1 * d1))
+    out, hessians = np.zeros((q, 1 + d1)), np.zeros((q, d1, d1))
     for r in rows:
-        out[r["point"]] = r["s"].toArray()
-    return out[:, 0], out[:, 1:d1 + 1], out[:, d1 + 1:].reshape(q, d1, d1)
+        sums = r["s"].toArray()
+        out[r["point"]] = sums[:1 + d1]
+        hessians[r["point"]][upper] = sums[1 + d1:]
+        hessians[r["point"]].T[upper] = sums[1 + d1:]
+    return out[:, 0], out[:, 1:], hessians
+
 
+def _newton(data: DataFrame, start: np.ndarray, lams: np.ndarray, held: np.ndarray, pen: np.ndarray,
+            max_iter: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Newton's method for each model with its own Hessian: the weights and the inverse Hessians there.
 
-def _full_fits(data, lams, pen, max_iter: int = 200) -> tuple[np.ndarray, np.ndarray]:
-    """Newton's method on all rows: the weights and the inverse Hessian for each penalty."""
-    q, d1 = len(lams), len(pen)
-    w = np.zeros((q, d1))
+    A step that does not lower the objective is halved. Raises ``RuntimeError`` if a model is not done
+    after ``max_iter`` steps.
+    """
+    q, d1 = start.shape
+    w, kept = start.copy(), start.copy()
     inverse = np.zeros((q, d1, d1))
-    kept, best = w.copy(), np.full(q, np.inf)
-    move, step = np.zeros((q, d1)), np.ones(q)
+    best, move, step = np.full(q, np.inf), np.zeros((q, d1)), np.ones(q)
     active = np.ones(q, dtype=bool)
     for _ in range(max_iter):
         idx = np.nonzero(active)[0]
         if not len(idx):
             return w, inverse
-        loss, grad, hess = _curvature(data, w[idx])
+        loss, grad, hess = _curvature(data, w[idx], held[idx])
         for k, i in enumerate(idx):
             f = loss[k] + 0.5 * lams[i] * float(((w[i] * pen) ** 2).sum())
-            if f > best[i] + 1e-10 * max(1.0, abs(best[i])):
+            if f > best[i] + 1e-10 * max(1e-6, abs(best[i])):
                 step[i] *= 0.5
                 w[i] = kept[i] - step[i] * move[i]
                 continue
@@ -259,7 +229,9 @@ def _full_fits(data, lams, pen, max_iter: int = 200) -> tuple[np.ndarray, np.nda
                 active[i] = False
             else:
                 w[i] = kept[i] - move[i]
-    raise RuntimeError(f"{int(active.sum())} of {q} penalties did not converge in {max_iter} steps")
+    if active.any():
+        raise RuntimeError(f"{int(active.sum())} of {q} models did not converge in {max_iter} Newton steps")
+    return w, inverse
 
 
 def _settled(error: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -267,15 +239,17 @@ def _settled(error: np.ndarray, w: np.ndarray) -> np.ndarray:
     return (np.abs(error) <= 0.1 * np.maximum(1e-4 * np.abs(w), 1e-6)).all(-1)
 
 
-def _lbfgs(data, d1, held, lam, n_train, pen, max_iter, history):
+def _lbfgs(data, held, lam, pen, max_iter: int = 40, history: int = 10):
     """Fit all models from the solution over all rows, which a held-out fold moves only a little.
 
     The Hessian there serves every fold of the same penalty as the first guess of the curvature.
-    A model is done when its next Newton-like step is within the stated accuracy, or its gradient is
-    down to rounding. Raises ``RuntimeError`` if one is not done after ``max_iter`` steps.
+    A model stops when its next step with that guess is within the stated accuracy, or after ``max_iter``
+    steps. Where a fold decides whether the classes can be separated, the guess is far off. So every model
+    is then checked with its own Hessian, and goes on with Newton's method if it is not there yet.
     """
+    d1 = len(pen)
     lams, which = np.unique(lam, return_inverse=True)
-    start, inverse = _full_fits(data, lams, pen)
+    start, inverse = _newton(data, np.zeros((len(lams), d1)), lams, np.full(len(lams), ALL_ROWS), pen)
     m = len(held)
     w = start[which]
 
@@ -287,8 +261,7 @@ def _lbfgs(data, d1, held, lam, n_train, pen, max_iter, history):
         return out
 
     def done(idx):
-        tiny = np.abs(g[idx]).max(1) <= 1e-12 * n_train[idx]
-        return tiny | _settled(precondition(g[idx], idx), w[idx])
+        return _settled(precondition(g[idx], idx), w[idx])
 
     loss, grad = _pass(data, w, held)
     f = loss + 0.5 * lam * ((w * pen) ** 2).sum(1)
@@ -328,12 +301,10 @@ def _lbfgs(data, d1, held, lam, n_train, pen, max_iter, history):
     idx = np.nonzero(active)[0]
     if len(idx):
         direction[idx] = two_loop(idx)
-    guard = 0
-    while active.any():
-        if guard == max_iter:
-            raise RuntimeError(f"{int(active.sum())} of {m} models did not converge in {max_iter} steps")
-        guard += 1
+    for _ in range(max_iter):
         idx = np.nonzero(active)[0]
+        if not len(idx):
+            break
         trial = w[idx] + step[idx, None] * direction[idx]
         t_loss, t_grad = _pass(data, trial, held[idx])
         t_f = t_loss + 0.5 * lam[idx] * ((trial * pen) ** 2).sum(1)
@@ -358,35 +329,167 @@ def _lbfgs(data, d1, held, lam, n_train, pen, max_iter, history):
         moved = np.array([i for pos, i in enumerate(idx) if accept[pos] and active[i]], dtype=int)
         if len(moved):
             direction[moved] = two_loop(moved)
+    for k in range(0, m, HESSIANS_AT_ONCE):
+        b = slice(k, k + HESSIANS_AT_ONCE)
+        w[b], _ = _newton(data, w[b], lam[b], held[b], pen)
     return w
 
 
-def _fista(data, d1, held, lam, n_train, bound_eig, pen, max_iter, gtol):
-    m = len(held)
-    lip = np.array([bound_eig[h][0].max() if len(bound_eig[h][0]) else 1.0 for h in held])
-    lip = np.maximum(lip, 1e-12)
-    w = np.zeros((m, d1))
-    v = w.copy()
-    t = np.ones(m)
+def _l1_step(w: np.ndarray, grad: np.ndarray, hess: np.ndarray, which: np.ndarray, lam: np.ndarray,
+             pen: np.ndarray, sweeps: int = 500) -> np.ndarray:
+    """Minimise each model's quadratic approximation plus its L1 penalty by coordinate descent.
+
+    ``hess[which[i]]`` is the Hessian of model ``i``. A sweep updates one coordinate of all models at a
+    time, and models whose weights have settled drop out.
+    """
+    columns = np.ascontiguousarray(hess.transpose(2, 0, 1))
+    new, slope = w.copy(), grad.copy()
+    idx = np.arange(len(w))
+    for _ in range(sweeps):
+        largest = np.zeros(len(idx))
+        for j in range(len(pen)):
+            column = columns[j][which[idx]]
+            curve = np.maximum(column[:, j], 1e-300)
+            target = new[idx, j] - slope[idx, j] / curve
+            moved = np.sign(target) * np.maximum(np.abs(target) - pen[j] * lam[idx] / curve, 0.0) - new[idx, j]
+            moved = np.where(column[:, j] > 0, moved, 0.0)
+            new[idx, j] += moved
+            slope[idx] += moved[:, None] * column
+            largest = np.maximum(largest, curve * moved ** 2)
+        scale = np.abs((grad[idx] * (new[idx] - w[idx])).sum(1))
+        idx = idx[largest > 1e-10 * scale]
+        if not len(idx):
+            break
+    return new
+
+
+def _l1_steps(data: DataFrame, w, grad, hess, which, lam, pen) -> np.ndarray:
+    """:func:`_l1_step` for all models, dealt out to tasks if they are many."""
+    if len(w) <= HESSIANS_AT_ONCE:
+        return _l1_step(w, grad, hess, which, lam, pen)
+
+    def fn(it):
+        for pdf in it:
+            own = pdf["id"].to_numpy()
+            new = _l1_step(w[own], grad[own], hess, which[own], lam[own], pen)
+            yield pd.DataFrame({"id": own, "v": list(new)})
+
+    spark = data.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, -(-len(w) // HESSIANS_AT_ONCE))
+    out = np.empty_like(w)
+    for r in spark.range(0, len(w), 1, parts).mapInPandas(fn, "id long, v array<double>").collect():
+        out[r["id"]] = r["v"]
+    return out
+
+
+def _dual_values(data: DataFrame, w: np.ndarray, held: np.ndarray, lam: np.ndarray, pen: np.ndarray) -> np.ndarray:
+    """A lower bound of each L1 model's minimum, from the dual point that its residuals suggest.
+
+    Residuals of the two labels are scaled to the same sum, which the free intercept asks for, and then
+    together until no feature's sum exceeds the penalty.
+    """
+    q, d1 = w.shape
+
+    def by_label(scales):
+        def fn(it):
+            out = np.zeros((q, 2 * d1 if scales is None else 1))
+            for pdf in it:
+                if not len(pdf):
+                    continue
+                X = np.vstack(pdf["x"].to_numpy())
+                X1 = np.hstack([X, np.ones((len(X), 1))])
+                label, fold = pdf["y"].to_numpy(dtype=int), pdf["fold"].to_numpy()
+                block = max(1, MAX_CELLS // len(X))
+                for start in range(0, q, block):
+                    own = slice(start, start + block)
+                    wrong = _share_wrong((X1 @ w[own].T) * (2 * label - 1)[:, None]) * (fold[:, None] != held[None, own])
+                    if scales is None:
+                        for k in (0, 1):
+                            out[own, k * d1:(k + 1) * d1] += wrong[label == k].T @ X1[label == k]
+                    else:
+                        a = wrong * scales[own].T[label]
+                        with np.errstate(divide="ignore", invalid="ignore"):
+                            entropy = np.where(a > 0, a * np.log(a), 0.0) + np.where(a < 1, (1 - a) * np.log1p(-a), 0.0)
+                        out[own, 0] -= entropy.sum(0)
+            yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(out)})
+
+        out = np.zeros((q, 2 * d1 if scales is None else 1))
+        for r in (data.mapInPandas(fn, "point long, v array<double>")
+                      .groupBy("point").agg(Summarizer.sum(array_to_vector("v")).alias("s")).collect()):
+            out[r["point"]] = r["s"].toArray()
+        return out
+
+    sums = by_label(None)
+    negative, positive = sums[:, :d1], sums[:, d1:]
+    least = np.minimum(negative[:, -1], positive[:, -1])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        scales = np.nan_to_num(np.stack([least / negative[:, -1], least / positive[:, -1]], 1))
+        total = np.abs(positive * scales[:, 1:] - negative * scales[:, :1])[:, pen > 0].max(1)
+        shrink = np.where(total > lam, lam / total, 1.0)
+    return by_label(scales * shrink[:, None])[:, 0]
+
+
+def _l1_descent(data, w, held, lam, pen, curvature, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
+    """Proximal Newton steps until the duality gap is within 1e-6 of the objective.
+
+    ``curvature(idx, w)`` returns losses, gradients, Hessians and each model's place among these.
+    Returns the weights and which models are done.
+    """
+    m = len(w)
+    w, kept = w.copy(), w.copy()
+    best, move, step = np.full(m, np.inf), np.zeros_like(w), np.ones(m)
     active = np.ones(m, dtype=bool)
     for _ in range(max_iter):
         idx = np.nonzero(active)[0]
         if not len(idx):
             break
-        _, grad = _pass(data, v[idx], held[idx], with_loss=False)
-        z = v[idx] - grad / lip[idx, None]
-        thr = (lam[idx] / lip[idx])[:, None] * pen
-        w_new = np.sign(z) * np.maximum(np.abs(z) - thr, 0.0)
-        # adaptive restart: drop the momentum when it points against the proximal step
-        restart = ((v[idx] - w_new) * (w_new - w[idx])).sum(1) > 0
-        t_cur = np.where(restart, 1.0, t[idx])
-        t_new = 0.5 * (1.0 + np.sqrt(1.0 + 4.0 * t_cur ** 2))
-        v[idx] = w_new + ((t_cur - 1.0) / t_new)[:, None] * (w_new - w[idx])
-        change = np.abs(w_new - w[idx]).max(1)
-        w[idx], t[idx] = w_new, t_new
-        # stop when the largest weight change is small relative to the largest weight
-        done = change <= gtol * np.maximum(1.0, np.abs(w_new).max(1))
-        active[idx[done]] = False
+        loss, grad, hess, which = curvature(idx, w[idx])
+        value = loss + lam[idx] * np.abs(w[idx] * pen).sum(1)
+        worse = value > best[idx] * (1 + 1e-12)
+        back, on = idx[worse], idx[~worse]
+        step[back] *= 0.5
+        w[back] = kept[back] + step[back, None] * move[back]
+        if not len(on):
+            continue
+        gain = best[on] - value[~worse]
+        best[on], kept[on], step[on] = value[~worse], w[on], 1.0
+        close = on[gain <= 1e-5 * best[on]]
+        if len(close):
+            gap = best[close] - _dual_values(data, w[close], held[close], lam[close], pen)
+            active[close[gap <= 1e-6 * best[close]]] = False
+        move[on] = _l1_steps(data, w[on], grad[~worse], hess, which[~worse], lam[on], pen) - w[on]
+        going = on[active[on]]
+        w[going] = kept[going] + move[going]
+    w[active] = kept[active]
+    return w, ~active
+
+
+def _l1_grid(data, held, lam, pen, max_iter: int = 25):
+    """Fit all L1 models, starting each from the fit of its penalty on all rows.
+
+    The Hessian there serves all folds of that penalty. Models that it does not bring within the stated
+    gap go on with Hessians of their own.
+    """
+    def with_own_hessians(start, penalties, folds, limit=200):
+        out = start.copy()
+        for k in range(0, len(start), HESSIANS_AT_ONCE):
+            b = slice(k, k + HESSIANS_AT_ONCE)
+            out[b], done = _l1_descent(
+                data, start[b], folds[b], penalties[b], pen,
+                lambda idx, w, b=b: (*_curvature(data, w, folds[b][idx]), np.arange(len(idx))), limit)
+            if not done.all():
+                raise RuntimeError(f"{int((~done).sum())} L1 models did not converge in {limit} Newton steps")
+        return out
+
+    lams, which = np.unique(lam, return_inverse=True)
+    everything = np.full(len(lams), ALL_ROWS)
+    start = with_own_hessians(np.zeros((len(lams), len(pen))), lams, everything)
+    _, _, hess = _curvature(data, start, everything)
+    w, done = _l1_descent(data, start[which], held, lam, pen,
+                          lambda idx, w: (*_pass(data, w, held[idx]), hess, which[idx]), max_iter)
+    rest = np.nonzero(~done)[0]
+    if len(rest):
+        w[rest] = with_own_hessians(w[rest], lam[rest], held[rest])
     return w
 
 

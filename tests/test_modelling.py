@@ -56,7 +56,7 @@ def test_grid_fits_every_fold_model(planted):
     X, y, pdf, df = planted
     feats = [f"f{i}" for i in range(X.shape[1])]
     specs = [(c, f) for c in (0.01, 1.0) for f in range(3)] + [(1.0, logistic.ALL_ROWS)]
-    W = logistic.fit_grid(df, feats, "entry_flg", "fold", specs, gtol=1e-9, max_iter=500)
+    W = logistic.fit_grid(df, feats, "entry_flg", "fold", specs)
     for i, (c, f) in enumerate(specs):
         keep = pdf["fold"].to_numpy() != f
         assert np.allclose(W[i], _newton(X[keep], y[keep], c), atol=1e-4)
@@ -76,10 +76,55 @@ def test_l1_fit_meets_optimality_conditions(planted):
             assert abs(gi + np.sign(wi)) < 1e-4
         else:
             assert abs(gi) <= 1 + 1e-4
-    W = logistic.fit_grid(df, feats, "entry_flg", None, [(c, logistic.ALL_ROWS)], penalty="l1",
-                          max_iter=100, gtol=1e-12)
+    W = logistic.fit_grid(df, feats, "entry_flg", None, [(c, logistic.ALL_ROWS)], penalty="l1")
     best = logistic.l1_objective(X, y, w, b, c)
-    assert logistic.l1_objective(X, y, W[0][:-1], W[0][-1], c) == pytest.approx(best, rel=1e-2)
+    assert logistic.l1_objective(X, y, W[0][:-1], W[0][-1], c) == pytest.approx(best, rel=1e-6)
+
+
+@pytest.fixture(scope="module")
+def one_fold_mixes(spark):
+    """Made-up rows that one feature separates, but for three rows of fold 0."""
+    rng = np.random.default_rng(12)
+    X = rng.random((150, 4))
+    y = (X[:, 0] > 0.5).astype(int)
+    fold = np.arange(150) % 5
+    wrong = np.nonzero(fold == 0)[0][:3]
+    y[wrong] = 1 - y[wrong]
+    pdf = pd.DataFrame(X, columns=list("abcd")).assign(label=y, fold=fold)
+    return X, y, fold, spark.createDataFrame(pdf)
+
+
+def test_l2_search_finishes_where_a_fold_separates_the_classes(one_fold_mixes):
+    X, y, fold, df = one_fold_mixes
+    specs = [(c, f) for c in (1e-3, 1.0, 1e4, 1e8) for f in range(5)]
+    W = logistic.fit_grid(df, list("abcd"), "label", "fold", specs)
+    for (c, f), w in zip(specs, W, strict=True):
+        X1 = np.hstack([X, np.ones((len(X), 1))])[fold != f]
+        side = (2 * y - 1)[fold != f]
+        wrong = np.exp(-np.logaddexp(0, side * (X1 @ w)))
+        gradient = -X1.T @ (side * wrong) + w * [1, 1, 1, 1, 0] / c
+        hessian = X1.T @ (X1 * (wrong * (1 - wrong))[:, None]) + np.diag([1, 1, 1, 1, 0]) / c
+        error = np.linalg.solve(hessian, gradient)
+        assert (np.abs(error) <= np.maximum(1e-4 * np.abs(w), 1e-6)).all(), (c, f)
+
+
+def test_l1_search_meets_its_bound_for_every_fold(one_fold_mixes):
+    """No point nearby, and no fit by MLlib, is better than the bound allows."""
+    X, y, fold, df = one_fold_mixes
+    specs = [(c, f) for c in (1e-3, 0.3, 30.0, 1e6) for f in range(5)]
+    W = logistic.fit_grid(df, list("abcd"), "label", "fold", specs, penalty="l1")
+    rng = np.random.default_rng(13)
+    for (c, f), w in zip(specs, W, strict=True):
+        own = fold != f
+        best = logistic.l1_objective(X[own], y[own], w[:-1], w[-1], c)
+        for scale in (1e-4, 1e-2, 0.3):
+            for _ in range(60):
+                other = w * (1 + scale * rng.normal(size=5)) + (scale * rng.normal(size=5) if c < 1e3 else 0)
+                assert logistic.l1_objective(X[own], y[own], other[:-1], other[-1], c) >= best * (1 - 2e-6)
+    fit = logistic.fit_logistic(df.where("fold != 1"), list("abcd"), "label", 30.0, "l1")
+    own = fold != 1
+    assert (logistic.l1_objective(X[own], y[own], *np.split(W[11], [4]), 30.0)
+            <= logistic.l1_objective(X[own], y[own], fit.weights, fit.intercept, 30.0) * (1 + 1e-6))
 
 
 def test_sampling_counts(spark, planted, monkeypatch):
