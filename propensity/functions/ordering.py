@@ -1,14 +1,9 @@
 """Whole-table order without a single-partition window.
 
 A lag, row number or running sum over a whole table is the textbook single-partition window: every
-row goes through one task. The helpers here split the order into buckets that are monotone in the
-sort key, run the window inside each bucket in parallel, summarise each bucket into a small table
-(one row per bucket, bounded by the bucket count rather than by the data) and add the carry from
-the preceding buckets back with a broadcast join.
-
-Buckets come from cut points of the leading sort key (``approxQuantile``) or from a fixed width
-(time). A value that fills a bucket on its own is split further on the next sort key, so a single
-hot value cannot put a third of the table into one task.
+row goes through one task. The helpers here partition the rows by ranges of the sort key, run the window
+inside each range in parallel, summarise each range into one row and add what the preceding ranges
+carry over. Ranges follow all sort columns, so a value that fills most of the table is split as well.
 """
 
 from __future__ import annotations
@@ -17,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_bucket"
-_SUB = "_sub_bucket"
-# Target rows per order bucket; the bucket count is the row count divided by this (at least 1).
+# Target rows per range of the order; the number of ranges is the row count divided by this (at least 1).
 ROWS_PER_BUCKET = 50_000
 # Largest carry table (one row per time slice) that is broadcast; larger ones are shuffle-joined.
 MAX_BROADCAST_SLICES = 2_000_000
@@ -38,61 +32,18 @@ def _order_cols(order):
     return out
 
 
-def _key(name: str, asc: bool) -> Column:
-    c = F.col(name).cast("double")
-    return c if asc else -c
+def add_order_buckets(df: DataFrame, order) -> DataFrame:
+    """Add ``_bucket``, the number of the range of ``order`` that a row lies in.
 
-
-def _count_below(cuts, key: Column) -> Column:
-    if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda x: x < key))
-
-
-def _is_cut(cuts, key: Column) -> Column:
-    if not cuts:
-        return F.lit(0)
-    return F.when(key.isin(*[F.lit(float(c)) for c in cuts]), 1).otherwise(0)
-
-
-def add_order_buckets(df: DataFrame, order, rel_err: float = 1e-3,
-                      sub_buckets: int = 64, rows_per_bucket: int | None = None) -> DataFrame:
-    """Add ``_bucket`` and ``_sub_bucket``: a bucket key whose order agrees with ``order``.
-
-    The bucket count grows with the data (about ``rows_per_bucket`` rows each). Bucket ``2i`` holds keys strictly between cut ``i-1`` and cut ``i``; bucket
-    ``2i+1`` holds keys equal to cut ``i``, so a heavily repeated value sits alone in its bucket and
-    is split on the second sort key (one grouped pass finds the split points of every such value).
-    The leading key must be numeric; NULL keys form bucket -1.
+    The number of ranges grows with the data (about ``ROWS_PER_BUCKET`` rows each). Rows that tie in all
+    columns of ``order`` may be split between neighbouring ranges. The ranges are checkpointed: computed
+    anew, after the loss of an executor for instance, their limits could differ.
     """
-    first, asc = order[0]
-    key = _key(first, asc)
-    per = ROWS_PER_BUCKET if rows_per_bucket is None else rows_per_bucket
-    n = df.count()
-    buckets = int(max(1, n // max(per, 1)))
-    if buckets <= 1:
-        return df.withColumn(_B, F.lit(0)).withColumn(_SUB, F.lit(0))
-    probs = [i / buckets for i in range(1, buckets)]
-    raw = [c for c in df.select(key.alias("_k")).approxQuantile("_k", probs, min(rel_err, 0.1 / buckets)) if c is not None]
-    cuts = sorted(set(raw))
-    hot = sorted({c for c in raw if raw.count(c) > 1})
-    bucket = F.when(key.isNull(), F.lit(-1)).otherwise(
-        _count_below(cuts, key) * 2 + _is_cut(cuts, key))
-    out = df.withColumn(_B, bucket.cast("int"))
-    sub = F.lit(0)
-    if hot and len(order) > 1:
-        second, asc2 = order[1]
-        key2 = _key(second, asc2)
-        p2 = [i / sub_buckets for i in range(1, sub_buckets)]
-        split = (df.where(key.isin(*[F.lit(float(v)) for v in hot]))
-                   .groupBy(key.alias("_k"))
-                   .agg(F.percentile_approx(key2, p2, int(1 / rel_err)).alias("_cuts"))
-                   .collect())
-        for r in split:
-            cuts2 = sorted({c for c in (r["_cuts"] or []) if c is not None})
-            sub_value = F.when(key2.isNull(), F.lit(-1)).otherwise(
-                _count_below(cuts2, key2) * 2 + _is_cut(cuts2, key2))
-            sub = F.when(key == F.lit(float(r["_k"])), sub_value).otherwise(sub)
-    return out.withColumn(_SUB, sub.cast("int"))
+    ranges = -(-df.count() // ROWS_PER_BUCKET)
+    if ranges <= 1:
+        return df.withColumn(_B, F.lit(0))
+    placed = df.repartitionByRange(ranges, *_order_cols(order), F.xxhash64(*df.columns))
+    return placed.withColumn(_B, F.spark_partition_id()).checkpoint()
 
 
 def global_row_number(df: DataFrame, order, out_col: str = "row_number",
@@ -103,23 +54,23 @@ def global_row_number(df: DataFrame, order, out_col: str = "row_number",
     """
     parts = list(partition_cols)
     b = add_order_buckets(df, order)
-    keys = parts + [_B, _SUB]
+    keys = [*parts, _B]
     counts = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w_off = (Window.partitionBy(*parts) if parts else Window.partitionBy()).orderBy(_B, _SUB)
+    w_off = (Window.partitionBy(*parts) if parts else Window.partitionBy()).orderBy(_B)
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(w_off.rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0))).drop("_n")
     local = F.row_number().over(Window.partitionBy(*keys).orderBy(*_order_cols(order)))
     return (b.withColumn("_local", local)
-             .join(F.broadcast(offsets), keys, "inner")
+             .join(offsets, keys, "inner")
              .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
-             .drop("_local", "_offset", _B, _SUB))
+             .drop("_local", "_offset", _B))
 
 
 def global_prefix_sums(df: DataFrame, order, value_cols, suffix: str = "_cum",) -> DataFrame:
     """Inclusive running sums of ``value_cols`` over ``order``, one new column per value column."""
     b = add_order_buckets(df, order)
-    keys = [_B, _SUB]
+    keys = [_B]
     totals = b.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
     w_tot = Window.partitionBy().orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, *[
@@ -127,7 +78,7 @@ def global_prefix_sums(df: DataFrame, order, value_cols, suffix: str = "_cum",)
     w_loc = (Window.partitionBy(*keys).orderBy(*_order_cols(order))
              .rowsBetween(Window.unboundedPreceding, 0))
     out = b.select("*", *[F.sum(c).over(w_loc).alias(f"_l_{c}") for c in value_cols])
-    out = out.join(F.broadcast(offsets), keys, "inner")
+    out = out.join(offsets, keys, "inner")
     for c in value_cols:
         out = out.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.col(f"_l_{c}"))
     return out.drop(*keys, *[f"_o_{c}" for c in value_cols], *[f"_l_{c}" for c in value_cols])
@@ -136,7 +87,7 @@ def global_prefix_sums(df: DataFrame, order, value_cols, suffix: str = "_cum",)
 def global_next(df: DataFrame, order, value_cols, prefix: str = "next_") -> DataFrame:
     """Values of ``value_cols`` in the following row of ``order`` (NULL for the last row)."""
     b = add_order_buckets(df, order)
-    keys = [_B, _SUB]
+    keys = [_B]
     w = Window.partitionBy(*keys).orderBy(*_order_cols(order))
     firsts = (b.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
                .select(*keys, *[F.col(c).alias(f"_f_{c}") for c in value_cols]))
@@ -145,7 +96,7 @@ def global_next(df: DataFrame, order, value_cols, prefix: str = "next_") -> Data
                                    for c in value_cols])
     out = b.select("*", *[F.lead(c).over(w).alias(f"_l_{c}") for c in value_cols],
                    F.lead(F.lit(1)).over(w).alias("_has_next"))
-    out = out.join(F.broadcast(carry), keys, "inner")
+    out = out.join(carry, keys, "inner")
     for c in value_cols:
         out = out.withColumn(f"{prefix}{c}", F.when(F.col("_has_next").isNotNull(),
                                                     F.col(f"_l_{c}")).otherwise(F.col(f"_c_{c}")))

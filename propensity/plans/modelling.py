@@ -200,20 +200,19 @@ def _validation_scores(folded: DataFrame, features, weights: np.ndarray, cs, fol
 def fold_metrics(scored: DataFrame, metric: str = "roc_auc") -> DataFrame:
     """Per (c_index, fold): ROC area or average precision of the held-out scores.
 
-    Scores are bucketed by global quantile cut points; running counts run inside each
-    (model, bucket) and a per-model carry over buckets (one row per bucket) adds the counts of the
-    earlier buckets, so no window spans a whole fold.
+    Scores are partitioned by range; running counts run inside each (model, range) and a carry with one
+    row per model and range adds the counts of the earlier ones, so no window spans a whole fold.
     """
-    from propensity.functions.ordering import _B, _SUB, add_order_buckets
+    from propensity.functions.ordering import _B, add_order_buckets
 
     model = ["c_index", "fold"]
     counts = (scored.groupBy(*model, "score")
                     .agg(F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")))
     asc = metric == "roc_auc"
     b = add_order_buckets(counts, [("score", asc)])
-    keys = model + [_B, _SUB]
+    keys = [*model, _B]
     order = F.col("score").asc() if asc else F.col("score").desc()
-    w_carry = Window.partitionBy(*model).orderBy(_B, _SUB).rowsBetween(Window.unboundedPreceding, -1)
+    w_carry = Window.partitionBy(*model).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     if asc:
         w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         totals = b.groupBy(*keys).agg(F.sum("neg").alias("_t"))

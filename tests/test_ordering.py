@@ -32,6 +32,20 @@ def test_row_number_matches_sort(spark, small_buckets):
     assert all(got[i] == pos + 1 for pos, i in enumerate(want["id"]))
 
 
+def test_one_value_on_most_rows_is_split(spark, small_buckets):
+    """Also where no further column tells the rows apart, and with nulls at the end."""
+    df = spark.createDataFrame([(i, None if i > 380 else 5.0 if i > 20 else float(i), 1) for i in range(400)],
+                               "id long, score double, one long").repartition(4)
+    placed = ordering.add_order_buckets(df, [("score", False)])
+    assert placed.groupBy("_bucket").count().agg({"count": "max"}).first()[0] <= 40
+    assert "array(" not in placed._jdf.queryExecution().toString()
+    got = ordering.global_row_number(df, [("score", False)], "rn").orderBy("rn").collect()
+    assert [r["rn"] for r in got] == list(range(1, 401))
+    assert [r["score"] for r in got] == [20.0 - i for i in range(15)] + [5.0] * 361 + [4.0, 3.0, 2.0, 1.0, 0.0] + [None] * 19
+    sums = ordering.global_prefix_sums(df, [("score", False), ("id", True)], ["one"]).collect()
+    assert sorted(r["one_cum"] for r in sums) == list(range(1, 401))
+
+
 def test_row_number_within_partitions(spark, small_buckets):
     pdf, df = _frame(spark)
     got = ordering.global_row_number(df, [("score", True), ("id", True)], "rn",
