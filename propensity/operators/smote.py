@@ -4,108 +4,28 @@ Each synthetic row is ``a + u * (b - a)``: ``a`` a minority row, ``b`` one of it
 minority rows by Euclidean distance, ``u`` uniform in [0, 1). Choices are seeded hashes, so a rerun
 produces the same rows.
 
-The neighbour search never compares all pairs:
-
-1. Identical minority vectors are collapsed into one row with a multiplicity, so a heavily
-   repeated vector costs one row, and its own copies are its nearest neighbours at distance 0.
-2. Distinct vectors are ordered by a seeded random projection ``p = v.x`` (|v| = 1). The ``k``
-   vectors on either side in that order give every vector an upper bound ``r`` on the distance
-   within which its ``k`` nearest rows lie.
-3. Since ``|p_a - p_b| <= |a - b|``, every true neighbour has a projection within ``r`` of the
-   vector's own. A band join on projection cells gathers exactly those vectors, and a window over
-   each vector's band keeps the nearest ones. The band of a vector is bounded by the point density
-   around it, not by the table size.
+Identical minority vectors are collapsed into one with a count, so a heavily repeated vector costs one
+row, and its own copies are its nearest neighbours at distance 0.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity import config
 from propensity.functions.ordering import global_row_number
+from propensity.operators.neighbours import nearest_neighbours
 from propensity.operators.sampling import class_counts
 
 _U_SCALE = float(2 ** 53)
 
 
-def _dist(a: str, b: str):
-    """Euclidean distance between two equal-length double arrays."""
-    sq = F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)),
-                     F.lit(0.0), lambda acc, v: acc + v)
-    return F.sqrt(sq)
-
-
 def _uniform(seed: int, step: str, *cols):
     h = F.xxhash64(F.lit(int(seed)), F.lit(step), *cols)
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(_U_SCALE)
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, seed: int = config.SEED) -> DataFrame:
-    """Neighbour slots of each distinct vector among the other minority rows.
-
-    ``vectors``: (vid, x array<double>, c = multiplicity). Returns (vid, nid, first, last): slots
-    ``first..last`` of the vid's ``k`` neighbour rows (counted from 1, after its own ``c - 1``
-    copies) belong to rows equal to vector ``nid``.
-    """
-    d = len(vectors.select("x").first()["x"])
-    rng = np.random.default_rng(seed)
-    v = rng.normal(size=d)
-    v = v / np.linalg.norm(v)
-    proj = F.aggregate(F.zip_with(F.col("x"), F.array(*[F.lit(float(t)) for t in v]),
-                                  lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t)
-    total = vectors.agg(F.sum("c")).first()[0]
-    k_eff = int(min(k, total - 1))
-    base = vectors.withColumn("p", proj).withColumn(
-        "need", F.lit(k_eff) - (F.col("c") - 1))
-    base = global_row_number(base, [("p", True), ("vid", True)], "pos")
-    base = base.persist()
-    try:
-        return _neighbours(base, k_eff)
-    finally:
-        base.unpersist()
-
-
-def _neighbours(base: DataFrame, k_eff: int) -> DataFrame:
-    a = base.where(F.col("need") > 0).select(
-        F.col("vid").alias("a"), F.col("x").alias("xa"), F.col("p").alias("pa"),
-        F.col("pos").alias("pos_a"), "need")
-    b = base.select(F.col("vid").alias("b"), F.col("x").alias("xb"), F.col("p").alias("pb"),
-                    F.col("pos").alias("pos_b"), F.col("c").alias("cb"))
-    # 2. upper bound on the neighbour radius from the projection-order neighbours
-    offsets = F.array(*[F.lit(o) for o in range(-k_eff, k_eff + 1) if o != 0])
-    cand = (a.withColumn("offset", F.explode(offsets))
-             .withColumn("pos_b", F.col("pos_a") + F.col("offset"))
-             .join(b, "pos_b", "inner")
-             .withColumn("dist", _dist("xa", "xb")))
-    w = Window.partitionBy("a").orderBy("dist", "b").rowsBetween(Window.unboundedPreceding, 0)
-    radius = (cand.withColumn("cum", F.sum("cb").over(w))
-                  .groupBy("a").agg(F.min(F.when(F.col("cum") >= F.col("need"), F.col("dist")))
-                                    .alias("r"), F.max("dist").alias("r_all")))
-    radius = radius.select("a", F.coalesce("r", "r_all").alias("r"))
-    width = radius.where(F.col("r") > 0).agg(F.percentile_approx("r", 0.5)).first()[0] or 1.0
-    # 3. exact band join on projection cells of that width
-    cells_a = (a.join(radius, "a", "inner")
-                .withColumn("cell", F.explode(F.sequence(
-                    F.floor((F.col("pa") - F.col("r")) / F.lit(width)).cast("long"),
-                    F.floor((F.col("pa") + F.col("r")) / F.lit(width)).cast("long")))))
-    cells_b = b.withColumn("cell", F.floor(F.col("pb") / F.lit(width)).cast("long"))
-    near = (cells_a.join(cells_b, "cell", "inner")
-                   .where((F.col("a") != F.col("b"))
-                          & (F.abs(F.col("pa") - F.col("pb")) <= F.col("r")))
-                   .withColumn("dist", _dist("xa", "xb"))
-                   .where(F.col("dist") <= F.col("r") + F.lit(1e-12)))
-    wn = Window.partitionBy("a").orderBy("dist", "b")
-    ranked = (near.withColumn("upto", F.sum("cb").over(wn.rowsBetween(Window.unboundedPreceding, 0)))
-                  .withColumn("before", F.col("upto") - F.col("cb"))
-                  .where(F.col("before") < F.col("need")))
-    copies = F.lit(k_eff) - F.col("need")
-    return ranked.select(F.col("a").alias("vid"), F.col("b").alias("nid"),
-                         (copies + F.col("before") + 1).alias("first"),
-                         F.least(copies + F.col("upto"), F.lit(k_eff)).alias("last"))
-
-
 def smote_oversample(df: DataFrame, features, label: str = config.LABEL, k: int = 5,
                      seed: int = config.SEED, id_col: str = "member_id") -> DataFrame:
     """All input rows (``synthetic`` false) plus synthetic minority rows up to equal class sizes.
