@@ -11,6 +11,9 @@ overstate the conversion rate.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +26,8 @@ from propensity.operators import logistic, metrics, sampling
 from propensity.plans import preprocess as prep
 from propensity.plans.run import SCORING, TRAINING, PropensityRun
 from propensity.sources import Sources, run_dir
-from propensity.sources.storage import write_and_reload_parquet
+from propensity.sources.storage import (remove_version, shared_work_dir, write_and_reload_csv,
+                                        write_and_reload_parquet, write_once)
 
 AS_OF = config.DEFAULT_AS_OF
 LABEL = config.LABEL
@@ -247,12 +251,16 @@ def penalty_search(train: DataFrame, features, cs=None, folds: int = config.CV_F
     cs = list(cs if cs is not None else config.c_grid())
     spark = train.sparkSession
     folded = sampling.stratified_folds(train, folds, LABEL, seed)
-    folded = write_and_reload_parquet(folded, _scratch(spark, "folds"))
-    specs = logistic.grid_specs(cs, folds)
-    weights = logistic.fit_grid(folded, features, LABEL, "fold", specs, penalty)
-    scored = _validation_scores(folded, features, weights, cs, folds)
-    per_c = (fold_metrics(scored, metric).groupBy("c_index")
-             .agg(F.avg("metric").alias("mean_metric")).collect())
+    scratch = os.path.join(shared_work_dir(spark), "propensity", "scratch", f"folds-{uuid.uuid4().hex}")
+    try:
+        folded = write_once(folded, scratch)
+        specs = logistic.grid_specs(cs, folds)
+        weights = logistic.fit_grid(folded, features, LABEL, "fold", specs, penalty)
+        scored = _validation_scores(folded, features, weights, cs, folds)
+        per_c = (fold_metrics(scored, metric).groupBy("c_index")
+                 .agg(F.avg("metric").alias("mean_metric")).collect())
+    finally:
+        remove_version(spark, scratch)
     means = {r["c_index"]: r["mean_metric"] for r in per_c}
     best = min(range(len(cs)), key=lambda i: (-(means.get(i) if means.get(i) is not None
                                                  else -np.inf), i))
@@ -262,15 +270,6 @@ def penalty_search(train: DataFrame, features, cs=None, folds: int = config.CV_F
     return table, cs[best]
 
 
-def _scratch(spark, name: str) -> str:
-    import os
-    import uuid
-
-    from propensity.sources.storage import shared_work_dir
-
-    return os.path.join(shared_work_dir(spark), "propensity", "scratch", f"{name}-{uuid.uuid4().hex}")
-
-
 # --- holdout evaluation and ranking ----------------------------------------------------------
 
 class HoldoutResult:
@@ -313,8 +312,8 @@ def _fit_and_score(run: PropensityRun, train: DataFrame, test: DataFrame, featur
     search = write_and_reload_parquet(search, run.path("evaluation", tag, "search"))
     model = logistic.fit_logistic(train, features, LABEL, best_c, penalty)
     write_and_reload_parquet(model.coefficients(spark), run.path("evaluation", tag, "coefficients"))
-    rows = write_and_reload_parquet(test.withColumn("Y_prob", model.probability()),
-                                    run.path("evaluation", tag, "test_rows"))
+    rows = write_and_reload_csv(test.withColumn("Y_prob", model.probability()),
+                                run.path("evaluation", tag, "test_rows"))
     scored = rows.select(F.col(LABEL).alias("label"), F.col("Y_prob").alias("score"))
     counts = metrics.confusion_counts(scored)
     row = {"c": float(best_c), "train_rows": train.count(), "test_rows": scored.count(),
@@ -339,7 +338,7 @@ def _mode_inputs(run: PropensityRun, mode: str):
     """Training rows and columns of the mode; either mode saves the projection and the components."""
     matrix = prep.fit_training_matrix(run, "54")
     fit = prep.fit_projection(run, matrix)
-    comps = write_and_reload_parquet(
+    comps = write_and_reload_csv(
         matrix.select("member_id", *fit.component_exprs(), LABEL), run.path(TRAINING, "components"))
     return (comps, config.component_columns()) if mode == "pca" else (matrix, config.feature_columns())
 
@@ -452,7 +451,7 @@ def _rank(run: PropensityRun, mode, folds, cs, seed) -> DataFrame:
     if mode == "pca":
         target = prep.pca_project(target, prep.load_projection(run))
     ranked = rank_by_score(target.select("member_id", result.model.probability().alias("y_prob")))
-    return write_and_reload_parquet(ranked, run.path(SCORING, f"ranked_{mode}"))
+    return write_and_reload_csv(ranked, run.path(SCORING, f"ranked_{mode}"))
 
 
 def recent_signup_ranking(spark: SparkSession, source_dir: str, as_of: str = AS_OF,

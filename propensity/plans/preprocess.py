@@ -14,7 +14,7 @@ from propensity import config
 from propensity.operators import features as feat
 from propensity.operators.pca import PcaFit, explained_variance_table, pca_fit, pca_project
 from propensity.plans.run import SCORING, TRAINING, PropensityRun
-from propensity.sources.storage import write_and_reload_parquet, write_once
+from propensity.sources.storage import write_and_reload_csv, write_and_reload_parquet, write_once
 
 AS_OF = config.DEFAULT_AS_OF
 LABEL = config.LABEL
@@ -57,15 +57,16 @@ def fit_training_matrix(run: PropensityRun, variant: str = "54", wide: DataFrame
     """Training matrix of ``variant`` ("54" or "60" features); saves encodings and bounds.
 
     The rows of :func:`encode_training_rows`, scaled by their own minima and maxima, written as Parquet
-    and returned read back.
+    and CSV and returned read back.
     """
     encoded, _ = encode_training_rows(run, variant, wide)
     state, features = run.state(_state_dir(variant), "encodings"), config.feature_columns(variant == "60")
     bounds = write_once(feat.minmax_fit(encoded, features), f"{state}/bounds")
+    run.publish_state(_state_dir(variant), "bounds")
     b = feat.bounds_dict(bounds)
     scaled = encoded.select("member_id", *[feat.minmax_expr(c, *b[c]).alias(c) for c in features],
                             LABEL)
-    return write_and_reload_parquet(scaled, run.path(TRAINING, f"matrix_{variant}"))
+    return write_and_reload_csv(scaled, run.path(TRAINING, f"matrix_{variant}"))
 
 
 def load_state(run: PropensityRun, variant: str = "54", with_projection: bool = False):
@@ -112,7 +113,7 @@ def apply_scoring_matrix(run: PropensityRun, variant: str = "54", wide: DataFram
     features = config.feature_columns(all_categories=variant == "60")
     scaled = rows.select("member_id", *[feat.minmax_expr(c, *bounds[c]).alias(c)
                                         for c in features], *([label] if label else []))
-    return write_and_reload_parquet(scaled, run.path(SCORING, out_name))
+    return write_and_reload_csv(scaled, run.path(SCORING, out_name))
 
 
 def fit_projection(run: PropensityRun, matrix: DataFrame, k: int = config.PCA_COMPONENTS,
@@ -121,6 +122,7 @@ def fit_projection(run: PropensityRun, matrix: DataFrame, k: int = config.PCA_CO
     features = config.feature_columns(all_categories=variant == "60")
     fit = pca_fit(matrix, features, k)
     write_once(fit.table(run.spark), f"{run.state(_state_dir(variant), 'bounds')}/projection")
+    run.publish_state(_state_dir(variant), "projection")
     return fit
 
 
@@ -199,22 +201,22 @@ def pca_explained_variance(spark: SparkSession, source_dir: str, as_of: str = AS
 
 def training_components(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                         out_dir: str | None = None) -> DataFrame:
-    """Training matrix projected on its 20 axes, written as Parquet."""
+    """Training matrix projected on its 20 axes, written as Parquet and CSV."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     matrix = fit_training_matrix(run, "54")
     fit = fit_projection(run, matrix)
-    return write_and_reload_parquet(pca_project(matrix, fit, keep_tail=(LABEL,)),
-                                    run.path(TRAINING, "components"))
+    return write_and_reload_csv(pca_project(matrix, fit, keep_tail=(LABEL,)),
+                                run.path(TRAINING, "components"))
 
 
 def scoring_components(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        out_dir: str | None = None) -> DataFrame:
-    """Scoring matrix projected with the saved training projection, written as Parquet."""
+    """Scoring matrix projected with the saved training projection, written as Parquet and CSV."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     ensure_state(run, with_projection=True)
     matrix = apply_scoring_matrix(run, "54")
-    return write_and_reload_parquet(pca_project(matrix, load_projection(run)),
-                                    run.path(SCORING, "components"))
+    return write_and_reload_csv(pca_project(matrix, load_projection(run)),
+                                run.path(SCORING, "components"))
 
 
 def scoring_from_saved_state(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
@@ -222,12 +224,13 @@ def scoring_from_saved_state(spark: SparkSession, source_dir: str, as_of: str =
     """Restartable scoring: rebuild the scoring matrix and components from saved state alone.
 
     Reads the encodings, bounds and projection of a completed training run and fails with
-    :class:`MissingStateError` rather than refitting when any is missing. Outputs overwrite.
+    :class:`MissingStateError` rather than refitting when any is missing. The outputs
+    take the place of earlier ones under their names.
     """
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     fit = load_projection(run)
     matrix = apply_scoring_matrix(run, "54", out_name="restart_matrix_54")
-    write_and_reload_parquet(pca_project(matrix, fit), run.path(SCORING, "restart_components"))
+    write_and_reload_csv(pca_project(matrix, fit), run.path(SCORING, "restart_components"))
     return matrix
 
 

@@ -16,7 +16,7 @@ from propensity import config
 from propensity.functions.time import midnight_days_before
 from propensity.operators import cohorts, engagement, features, profile
 from propensity.sources import Sources, run_dir, write_and_reload_csv, write_and_reload_parquet
-from propensity.sources.storage import csv_scan, exists, exists_any, latest_version, new_version
+from propensity.sources.storage import csv_scan, exists, exists_any, latest_version, new_version, point_to
 
 TRAINING, SCORING = "training", "scoring"
 
@@ -64,10 +64,14 @@ class PropensityRun:
         self._written[("state", name)] = new_version(self.path(name))
         return self._written[("state", name)]
 
+    def publish_state(self, name: str, last_part: str) -> None:
+        """Let later runs that need the state up to ``last_part`` use what this run has saved."""
+        point_to(self.spark, self.path(f"{name}-{last_part}"), self._written[("state", name)])
+
     def state(self, name: str, last_part: str) -> str:
-        """The run's own state folder, or the latest one in which ``last_part`` is complete."""
+        """The run's own state folder, or the latest one published with ``last_part``."""
         own = self._written.get(("state", name))
-        return own or latest_version(self.spark, self.path(name), last_part)
+        return own or latest_version(self.spark, self.path(f"{name}-{last_part}"))
 
     def has(self, path: str) -> bool:
         return exists(self.spark, path)

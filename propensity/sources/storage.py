@@ -1,8 +1,10 @@
 """Where jobs write their outputs, and typed CSV and Parquet round trips.
 
 Outputs live under a work folder that the cluster shares: the session's ``spark.checkpoint.dir``
-unless a job is given an explicit ``out_dir``. A rerun writes a new version beside the earlier ones and
-readers take the latest complete one, so no job appends rows or breaks the result of another.
+unless a job is given an explicit ``out_dir``. Every write is a new version, a folder ``<name>.<time>-<id>``
+that no later job touches, so no job appends rows or breaks the result of another. Once a version is complete,
+the small file ``<name>.latest`` is replaced by one that holds its folder name. CSV exports are versions of
+``<name>-csv``. Versions that ``.latest`` files no longer name are kept until their owner deletes them.
 """
 
 from __future__ import annotations
@@ -54,9 +56,13 @@ def _csv_text(df: DataFrame, change) -> DataFrame:
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as header CSV, every text unchanged and NULL as ``\\N``."""
+    """Export ``df`` as header CSV, every text unchanged and NULL as ``\\N``; ``<path>-csv.latest`` names its folder.
+
+    Earlier exports stay as they are, so whoever reads one is not disturbed.
+    """
     marked = _csv_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    (marked.write.mode("overwrite")
+    version = new_version(f"{path}-csv")
+    (marked.write
        .option("header", True)
        .option("nullValue", _CSV_NULL)
        .option("emptyValue", "")
@@ -64,11 +70,12 @@ def csv_sink(df: DataFrame, path: str) -> None:
        .option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+       .csv(version))
+    point_to(df.sparkSession, f"{path}-csv", version)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read header CSV written by :func:`csv_sink` with declared types (no inference)."""
+    """Read the latest header CSV written by :func:`csv_sink` with declared types (no inference)."""
     marked = (spark.read
               .schema(schema)
               .option("header", True)
@@ -79,7 +86,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
               .option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
-              .csv(path))
+              .csv(latest_version(spark, f"{path}-csv")))
     return _csv_text(marked, lambda c: F.when(c.startswith("\\"), F.substring(c, 2, 2 ** 31 - 1)).otherwise(c))
 
 
@@ -95,17 +102,53 @@ def new_version(path: str) -> str:
     return f"{path}.{time.time_ns():020d}-{uuid.uuid4().hex}"
 
 
-def latest_version(spark: SparkSession, path: str, last_part: str = "") -> str:
-    """The latest complete version of ``path``, or ``path`` itself if it has none.
+def _hadoop_file(spark: SparkSession, path: str):
+    """The Hadoop path, its file system and the session's Hadoop settings."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(conf), conf
+
+
+def point_to(spark: SparkSession, path: str, version: str) -> None:
+    """Make ``<path>.latest`` name the folder ``version``, which lies beside ``path``, in one step.
 
-    A version of several tables is complete when ``last_part``, the table written last, is.
+    The new file takes the place of the old one by a rename, which is atomic on local and HDFS folders.
     """
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(os.path.join(f"{path}.*-*", last_part, "_SUCCESS"))
-    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = [f.getPath().getParent().toString().removesuffix(f"/{last_part}")
-                for f in fs.globStatus(done) or []]
-    return max(versions, default=path)
+    fs_package = spark.sparkContext._jvm.org.apache.hadoop.fs
+    pointer, fs, conf = _hadoop_file(spark, f"{path}.latest")
+    local = fs.getUri().getScheme() == "file"
+    if local:  # a checksum file beside the pointer could not be replaced in the same step
+        fs = fs_package.FileSystem.getLocal(conf).getRawFileSystem()
+    written = fs_package.Path(f"{path}.latest-{uuid.uuid4().hex}")
+    out = fs.create(written, False)
+    out.write(os.path.basename(version).encode())
+    out.close()
+    if local:
+        fs.rename(written, pointer)
+        return
+    overwrite = getattr(fs_package, "Options$Rename").OVERWRITE
+    options = spark.sparkContext._gateway.new_array(getattr(fs_package, "Options$Rename"), 1)
+    options[0] = overwrite
+    fs_package.FileContext.getFileContext(fs.getUri(), conf).rename(written, pointer, options)
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The version that ``<path>.latest`` names, or ``path`` itself without such a file."""
+    pointer, fs, _ = _hadoop_file(spark, f"{path}.latest")
+    if not fs.exists(pointer):
+        return path
+    stream = fs.open(pointer)
+    try:
+        name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return os.path.join(os.path.dirname(path), name)
+
+
+def remove_version(spark: SparkSession, version: str) -> None:
+    """Delete a version. Only for one that the caller wrote itself and has shown to nobody."""
+    jpath, fs, _ = _hadoop_file(spark, version)
+    fs.delete(jpath, True)
 
 
 def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -113,10 +156,9 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_and_reload_csv(df: DataFrame, path: str) -> DataFrame:
-    """Export ``df`` as header CSV, and return it from a Parquet copy in a folder of this call's own.
+    """Write ``df`` as new versions of ``path`` (Parquet) and ``<path>-csv``; return the Parquet one read back.
 
-    The copy cuts the lineage, can be split and pruned by later steps, and stays readable when a
-    later job replaces the export.
+    The Parquet copy cuts the lineage and can be split and pruned by later steps.
     """
     kept = write_and_reload_parquet(df, path)
     csv_sink(kept, path)
@@ -130,25 +172,19 @@ def write_once(df: DataFrame, path: str, partition_by=None) -> DataFrame:
 
 
 def write_and_reload_parquet(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as a new version of ``path`` and return that version read back.
-
-    A version is a folder ``<path>.<time>-<id>`` that no other job replaces, so a DataFrame that one
-    job returned stays readable. :func:`parquet_scan` and :func:`exists` look at the latest complete one.
-    """
-    return write_once(df, new_version(path), partition_by)
+    """Write ``df`` as the new latest version of ``path`` and return that version read back."""
+    version = new_version(path)
+    kept = write_once(df, version, partition_by)
+    point_to(df.sparkSession, path, version)
+    return kept
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a completed write (Spark leaves ``_SUCCESS`` when a job commits)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(os.path.join(latest_version(spark, path), "_SUCCESS"))
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    return exists_any(spark, os.path.join(latest_version(spark, path), "_SUCCESS"))
 
 
 def exists_any(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists (a folder of landed batches, for instance)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    jpath, fs, _ = _hadoop_file(spark, path)
     return bool(fs.exists(jpath))

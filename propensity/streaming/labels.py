@@ -2,8 +2,8 @@
 
 Applications are joined with the static training cohort (and its exclusion flag) as they arrive,
 and a streaming aggregation keeps, per cohort member, the number of applications and the number
-that survive the exclusion rule. Each micro-batch overwrites the per-member counts table with the
-complete aggregate, so replaying a batch after a failure rewrites the same rows. The labels are
+that survive the exclusion rule. Each micro-batch writes the complete aggregate as the new version of the
+per-member counts, so replaying a batch after a failure gives the same rows. The labels are
 the cohort joined with those counts: a late application can turn 0 into 1 or, for a listed
 member, remove or restore the member.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from propensity import config
 from propensity.functions.time import boundary_diff
 from propensity.plans.run import PropensityRun
-from propensity.sources.storage import parquet_scan
+from propensity.sources.storage import new_version, parquet_scan, point_to, remove_version, write_once
 from propensity.sources.tables import table_stream
 
 LABEL = config.LABEL
@@ -62,8 +62,15 @@ def streaming_conversion_labels(spark: SparkSession, source_dir: str,
     counts_path = run.path("streaming", "labels", "application_counts")
     stream = table_stream(spark, source_dir, "applications", max_files_per_trigger)
 
+    superseded = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_path)
+        version = new_version(counts_path)
+        write_once(batch, version)
+        point_to(spark, counts_path, version)
+        while superseded:  # counts of this run's earlier batches, which only this run has read
+            remove_version(spark, superseded.pop())
+        superseded.append(version)
 
     query = (application_counts(stream, cohort).writeStream
              .outputMode("complete")
