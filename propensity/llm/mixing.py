@@ -14,7 +14,7 @@ from itertools import cycle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensity.llm.text import hash_share, read_table
+from propensity.llm.text import free_names, hash_share, own_id, read_table
 
 # Slices of the order in which a source's documents are drawn; the cut is searched within one slice.
 SLICES = 1024
@@ -56,14 +56,18 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], dict], budget_share:
     source without one is not taken. ``size`` defaults to the words of ``text``. The budget is
     ``budget_share`` of the summed sizes. All rows and columns stay, but columns that already have one
     of the four names are replaced; ``repeats`` may be 0. Null is a source of its own. Rows that
-    repeat an id are drawn together. An empty table gives an empty result.
+    repeat an id are drawn together, and so are rows without an id that agree in all columns. An empty
+    table gives an empty result.
 
     The driver sees one number per source, as it does the weights.
     """
     spark = docs.sparkSession
-    docs = docs.drop("source_size", "target", "repeats").withColumn(
+    docs = docs.drop("source_size", "target", "repeats")
+    draw = hash_share(F.lit(seed), *own_id(docs, id_col))
+    drawn, of, whole_passes, last_draw = free_names(docs, "_drawn", "_of", "_whole", "_cut")
+    docs = docs.withColumn(drawn, draw).withColumn(
         "size", word_count(F.col("text")) if size is None else size)
-    draw = hash_share(F.lit(seed), F.col(id_col))
+    draw = F.col(drawn)
     slice_ = F.floor(draw * SLICES).cast("int")
     slices = (docs.groupBy(F.col(source_col).alias("_source"), slice_.alias("_slice"))
                   .agg(F.sum("size").alias("_size")).checkpoint())
@@ -95,10 +99,10 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], dict], budget_share:
     found = dict(cuts.collect())
     final = spark.createDataFrame(
         [(s, total, target, whole, found.get(s, -1.0)) for s, total, target, whole, _ in plan],
-        "_source string, source_size long, target double, _whole int, _cut double")
-    return (docs.join(_small(final, len(plan)), F.col(source_col).eqNullSafe(F.col("_source")))
-                .withColumn("repeats", F.col("_whole") + (draw <= F.col("_cut")).cast("int"))
-                .drop("_source", "_whole", "_cut"))
+        f"{of} string, source_size long, target double, {whole_passes} int, {last_draw} double")
+    return (docs.join(_small(final, len(plan)), F.col(source_col).eqNullSafe(F.col(of)))
+                .withColumn("repeats", F.col(whole_passes) + (draw <= F.col(last_draw)).cast("int"))
+                .drop(drawn, of, whole_passes, last_draw))
 
 
 def _small(table: DataFrame, rows: int) -> DataFrame:

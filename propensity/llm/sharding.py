@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from propensity.llm.text import read_table
+from propensity.llm.text import free_names, own_id, read_table
 
 # Cells of the hash line. A cell is the unit that is never split: the driver sees this many sizes at
 # most, whatever the corpus holds, and a shard can miss its ideal size by one cell.
@@ -72,17 +72,19 @@ def assign_shards(docs: DataFrame, shards: int, text_col: str = "text", id_col:
     for at in cuts:
         shard = shard + (cell >= cells[at][0]).cast("int")
 
+    group, earlier, number = free_names(docs, "_group", "_before", "_row")
     groups = max(64, sum(n for _, _, n in cells) // ROWS_PER_COUNT)
-    placed = docs.withColumn("shard", shard).withColumn("_group", F.pmod(F.xxhash64(id_col), F.lit(groups)))
-    before = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    counts = (placed.groupBy("shard", "_group").count()
-                    .select("shard", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
+    placed = docs.withColumn("shard", shard).withColumn(
+        group, F.pmod(F.xxhash64(*own_id(docs, id_col)), F.lit(groups)))
+    before = Window.partitionBy("shard").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    counts = (placed.groupBy("shard", group).count()
+                    .select("shard", group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(earlier)))
     if shards * groups <= MAX_BROADCAST_COUNTS:
         counts = F.broadcast(counts)
-    row = F.row_number().over(Window.partitionBy("shard", "_group").orderBy(id_col))
-    return (placed.withColumn("_row", row).join(counts, ["shard", "_group"])
-                  .withColumn("slot", F.col("_before") + F.col("_row") - 1)
-                  .drop("_group", "_before", "_row"))
+    row = F.row_number().over(Window.partitionBy("shard", group).orderBy(id_col))
+    return (placed.withColumn(number, row).join(counts, ["shard", group])
+                  .withColumn("slot", F.col(earlier) + F.col(number) - 1)
+                  .drop(group, earlier, number))
 
 
 def document_shards(spark: SparkSession, source_dir: str, shards: int = 24) -> DataFrame:

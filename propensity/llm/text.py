@@ -26,6 +26,23 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_work_dir(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as it takes to differ from every column."""
+    taken, free = {c.lower() for c in docs.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
+def own_id(docs: DataFrame, id_col: str) -> list[Column]:
+    """Columns to hash in place of an id: the id, or where it is null a hash of the row (but for maps)."""
+    row = [f.name for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    return [F.col(id_col), F.when(F.col(id_col).isNull(), F.xxhash64(*row))]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often ``body`` mentions it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))

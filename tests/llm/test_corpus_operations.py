@@ -278,3 +278,24 @@ def test_mix_meets_targets_and_repeats(spark, odd, empty):
         assert {r["repeats"] for r in own} <= {0, 1, 2}
     assert len(mixing.mix_sources(odd, mixing.cycled(5, 2, 1)).collect()) == 12
     assert mixing.mix_sources(empty, mixing.cycled(5, 2, 1)).count() == 0
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    docs = spark.createDataFrame([(None, "ab"[i % 2], f"word{i} " * 5) for i in range(2000)],
+                                 "doc_id long, source string, text string")
+    rows = mixing.mix_sources(docs, mixing.cycled(5, 2), budget_share=0.7).collect()
+    for source in "ab":
+        taken = sum(r["size"] * r["repeats"] for r in rows if r["source"] == source)
+        assert abs(taken - next(r["target"] for r in rows if r["source"] == source)) <= 5
+
+
+def test_columns_named_like_internal_ones_stay(spark):
+    names = ["_source", "_of", "_whole", "_cut", "_drawn", "_row", "_group", "_before", "_ROW2"]
+    docs = spark.createDataFrame([(i, "a", f"text {i}", *range(9)) for i in range(20)],
+                                 ["doc_id", "source", "text", *names])
+    mixed, placed = mixing.mix_sources(docs, mixing.cycled(1)), sharding.assign_shards(docs, 3)
+    for out in (mixed, placed):
+        assert set(docs.columns) <= set(out.columns)
+        assert {tuple(r) for r in out.select(*names).collect()} == {tuple(range(9))}
+    assert sorted((r["shard"], r["slot"]) for r in placed.collect()) == sorted(
+        (s, i) for s, n in placed.groupBy("shard").count().collect() for i in range(n))

@@ -55,6 +55,13 @@ def test_noise_goes_and_clean_text_stays(spark, folder):
     assert _pairs(kept) == sorted(good, key=str)
 
 
+def test_rows_that_differ_only_in_where_a_null_stands_are_told_apart(spark, folder):
+    rows = spark.createDataFrame([(None, "a"), ("a", None), (None, "a")], "text string, _row string")
+    keyed, key = corpus_pipeline._with_row_key(rows)
+    assert key != "_row" and keyed.select(key).distinct().count() == 2
+    assert corpus_pipeline.keep_uncontaminated(spark, rows, folder).columns == rows.columns
+
+
 def test_run_shards_the_mix_and_passes_empty_tables(spark, folder):
     docs = _docs(spark, list(enumerate(_texts(5, 200))) + [(None, None), (7, ""), (None, "word " * 20_000)])
     docs.write.parquet(f"{folder}/documents.parquet")
