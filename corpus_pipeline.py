@@ -17,45 +17,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.llm import decontamination, mixing, quality, sharding, simhash
-from propensity.llm.text import new_folder, read_table
+from propensity.llm.text import free_names, new_folder, read_table
 
 QUALITY_THRESHOLD = 0.3
 SHARDS = 24
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_row", F.xxhash64(*docs.columns))
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a hash of the whole row, nulls included, and return its column name with the table."""
+    key, = free_names(docs, "_row")
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in docs.columns])
+    return docs.withColumn(key, F.xxhash64(*docs.columns, nulls)), key
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     trusted = quality.trusted_documents(read_table(spark, sf_dir, "labels"))
     model = quality.fit_quality_model(docs, trusted)
-    scored = quality.with_quality(docs, model, score_col="_quality")
-    return scored.where(F.col("_quality") >= QUALITY_THRESHOLD).drop("_quality")
+    score, = free_names(docs, "_quality")
+    return quality.with_quality(docs, model, score_col=score).where(F.col(score) >= QUALITY_THRESHOLD).drop(score)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of those that repeat."""
-    rows = _with_row_key(docs)
-    groups = simhash.near_duplicates(rows, max_bits=3, shingle=3, id_col="_row")
-    first = groups.where(F.col("_row") == F.col("component_id")).select("_row").distinct()
-    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    rows, key = _with_row_key(docs)
+    groups = simhash.near_duplicates(rows, max_bits=3, shingle=3, id_col=key)
+    first = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
+    # Among very many rows two different ones may share a key; a second hash keeps both.
+    second, = free_names(rows, "_second")
+    return (rows.join(first, key, "left_semi").withColumn(second, F.xxhash64(F.lit(1), *docs.columns))
+                .dropDuplicates([key, second]).drop(key, second))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    rows = _with_row_key(docs)
-    found = decontamination.find_contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col="_row")
-    hit = found.where(F.col("n_hit") > 0).select("_row").distinct()
-    return rows.join(hit, "_row", "left_anti").drop("_row")
+    rows, key = _with_row_key(docs)
+    found = decontamination.find_contamination(rows, read_table(spark, sf_dir, "benchmark"), id_col=key)
+    hit = found.where(F.col("n_hit") > 0).select(key).distinct()
+    return rows.join(hit, key, "left_anti").drop(key)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
+    copy, = free_names(docs, "_copy")
     mixed = mixing.mix_sources(docs, mixing.cycled(5, 2, 1))
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats"))).alias("_copy")
-    return mixed.select(*docs.columns, copies).drop("_copy")
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("repeats"))).alias(copy)
+    return mixed.select(*docs.columns, copies).drop(copy)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
