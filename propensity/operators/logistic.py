@@ -44,7 +44,14 @@ class LogisticModel:
     features: list
     weights: np.ndarray
     intercept: float
-    c: float
+    c: float | None = None
+
+    @classmethod
+    def from_table(cls, coefficients: DataFrame) -> LogisticModel:
+        """The model that :meth:`coefficients` was written from."""
+        weights = dict(map(tuple, coefficients.select("feature", "coefficient").collect()))
+        intercept = weights.pop("intercept")
+        return cls(list(weights), np.array(list(weights.values())), intercept)
 
     def margin(self) -> Column:
         expr = F.lit(float(self.intercept))

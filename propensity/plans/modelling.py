@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -272,11 +273,15 @@ def penalty_search(train: DataFrame, features, cs=None, folds: int = config.CV_F
 
 # --- holdout evaluation and ranking ----------------------------------------------------------
 
+@dataclass
 class HoldoutResult:
-    def __init__(self, report: DataFrame, model: logistic.LogisticModel, search: DataFrame):
-        self.report = report
-        self.model = model
-        self.search = search
+    """``learned_from`` holds the rows that were not held out, before balancing; ``test_rows`` the scored others."""
+
+    report: DataFrame
+    model: logistic.LogisticModel
+    search: DataFrame
+    learned_from: DataFrame
+    test_rows: DataFrame
 
 
 def holdout_report(run: PropensityRun, matrix: DataFrame, features, sampler: str = "undersample",
@@ -290,7 +295,7 @@ def holdout_report(run: PropensityRun, matrix: DataFrame, features, sampler: str
     """
     split = write_and_reload_parquet(sampling.holdout_split(matrix, config.TEST_SHARE, seed),
                                      run.path("evaluation", tag, "split"))
-    train = split.where(~F.col("is_test")).drop("is_test")
+    train = learned_from = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
     if sampler == "undersample":
         train = sampling.random_undersample(train, LABEL, seed)
@@ -298,9 +303,13 @@ def holdout_report(run: PropensityRun, matrix: DataFrame, features, sampler: str
         from propensity.operators.smote import smote_oversample
 
         train = smote_oversample(train, features, LABEL, seed=seed).drop("synthetic")
-    scored, model, search, row = _fit_and_score(run, train, test, features, penalty, cs, folds, seed, metric, tag)
-    row["log_loss"] = metrics.hard_label_log_loss(scored)
-    return HoldoutResult(_write_report(run, row, REPORT_COLUMNS, tag), model, search)
+    rows, model, search, row = _fit_and_score(run, train, test, features, penalty, cs, folds, seed, metric, tag)
+    row["log_loss"] = metrics.hard_label_log_loss(_scored(rows))
+    return HoldoutResult(_write_report(run, row, REPORT_COLUMNS, tag), model, search, learned_from, rows)
+
+
+def _scored(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(LABEL).alias("label"), F.col("Y_prob").alias("score"))
 
 
 def _fit_and_score(run: PropensityRun, train: DataFrame, test: DataFrame, features, penalty: str, cs, folds: int,
@@ -314,12 +323,12 @@ def _fit_and_score(run: PropensityRun, train: DataFrame, test: DataFrame, featur
     write_and_reload_parquet(model.coefficients(spark), run.path("evaluation", tag, "coefficients"))
     rows = write_and_reload_csv(test.withColumn("Y_prob", model.probability()),
                                 run.path("evaluation", tag, "test_rows"))
-    scored = rows.select(F.col(LABEL).alias("label"), F.col("Y_prob").alias("score"))
+    scored = _scored(rows)
     counts = metrics.confusion_counts(scored)
     row = {"c": float(best_c), "train_rows": train.count(), "test_rows": scored.count(),
            "roc_auc": metrics.roc_auc(scored), "pr_auc": metrics.pr_auc(scored),
            **metrics.classification_metrics(counts), **counts}
-    return scored, model, search, row
+    return rows, model, search, row
 
 
 def _write_report(run: PropensityRun, row: dict, columns: str, tag: str) -> DataFrame:
@@ -334,18 +343,20 @@ REPORT_COLUMNS = f"c double, train_rows long, test_rows long, {_QUALITY}"
 LEAK_FREE_COLUMNS = f"c double, train_rows long, test_members long, test_rows long, {_QUALITY}"
 
 
-def _mode_inputs(run: PropensityRun, mode: str):
-    """Training rows and columns of the mode; either mode saves the projection and the components."""
+def model_inputs(run: PropensityRun) -> tuple[DataFrame, DataFrame]:
+    """The training matrix and its principal components; saves all fitted state."""
     matrix = prep.fit_training_matrix(run, "54")
     fit = prep.fit_projection(run, matrix)
-    comps = write_and_reload_csv(
+    return matrix, write_and_reload_csv(
         matrix.select("member_id", *fit.component_exprs(), LABEL), run.path(TRAINING, "components"))
-    return (comps, config.component_columns()) if mode == "pca" else (matrix, config.feature_columns())
 
 
-def _evaluate(run: PropensityRun, mode="normal", sampler="undersample", penalty="l2",
-              folds=config.CV_FOLDS, cs=None, seed=config.SEED, metric="roc_auc") -> HoldoutResult:
-    data, features = _mode_inputs(run, mode)
+def evaluate(run: PropensityRun, mode="normal", sampler="undersample", penalty="l2",
+             folds=config.CV_FOLDS, cs=None, seed=config.SEED, metric="roc_auc", inputs=None) -> HoldoutResult:
+    """The holdout evaluation on the features or, in mode "pca", on the components of ``inputs``."""
+    matrix, components = inputs or model_inputs(run)
+    data, features = ((components, config.component_columns()) if mode == "pca"
+                      else (matrix, config.feature_columns()))
     tag = "_".join([mode, sampler, penalty, metric])
     return holdout_report(run, data, features, sampler, penalty, cs, folds, seed, metric, tag)
 
@@ -354,14 +365,14 @@ def holdout_evaluation(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                        out_dir=None) -> DataFrame:
     """Balanced, cross-validated L2 model on 80% of the matrix; test-set quality in one row."""
-    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), folds=folds, cs=cs, seed=seed).report
+    return evaluate(PropensityRun(spark, source_dir, as_of, out_dir), folds=folds, cs=cs, seed=seed).report
 
 
 def holdout_evaluation_pca(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                            folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                            out_dir=None) -> DataFrame:
     """The holdout evaluation trained on the 20 principal components."""
-    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), mode="pca", folds=folds, cs=cs,
+    return evaluate(PropensityRun(spark, source_dir, as_of, out_dir), mode="pca", folds=folds, cs=cs,
                      seed=seed).report
 
 
@@ -369,7 +380,7 @@ def holdout_evaluation_unbalanced(spark: SparkSession, source_dir: str, as_of: s
                                   folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                                   out_dir=None) -> DataFrame:
     """The holdout evaluation without resampling the training rows."""
-    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), sampler="none", folds=folds, cs=cs,
+    return evaluate(PropensityRun(spark, source_dir, as_of, out_dir), sampler="none", folds=folds, cs=cs,
                      seed=seed).report
 
 
@@ -377,7 +388,7 @@ def holdout_evaluation_l1(spark: SparkSession, source_dir: str, as_of: str = AS_
                           folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                           out_dir=None) -> DataFrame:
     """The holdout evaluation with the L1-penalised model."""
-    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), penalty="l1", folds=folds, cs=cs,
+    return evaluate(PropensityRun(spark, source_dir, as_of, out_dir), penalty="l1", folds=folds, cs=cs,
                      seed=seed).report
 
 
@@ -385,7 +396,7 @@ def holdout_evaluation_smote(spark: SparkSession, source_dir: str, as_of: str =
                              folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                              out_dir=None) -> DataFrame:
     """The holdout evaluation with synthetic minority oversampling instead of undersampling."""
-    return _evaluate(PropensityRun(spark, source_dir, as_of, out_dir), sampler="smote", folds=folds, cs=cs,
+    return evaluate(PropensityRun(spark, source_dir, as_of, out_dir), sampler="smote", folds=folds, cs=cs,
                      seed=seed).report
 
 
@@ -406,9 +417,9 @@ def leak_free_evaluation(spark: SparkSession, source_dir: str, as_of: str = AS_O
     apart = PropensityRun(spark, source_dir, as_of, run.path("evaluation", "leak_free"))
     train = prep.fit_training_matrix(apart, wide=wide.join(held_out, "member_id", "left_anti"))
     test = prep.apply_scoring_matrix(apart, wide=wide.join(held_out, "member_id", "left_semi"), label=LABEL)
-    scored, _, _, row = _fit_and_score(run, sampling.random_undersample(train, LABEL, seed), test,
-                                       config.feature_columns(), "l2", cs, folds, seed, "roc_auc", "leak_free")
-    row |= {"test_members": held_out.count(), "log_loss": metrics.log_loss(scored)}
+    rows, _, _, row = _fit_and_score(run, sampling.random_undersample(train, LABEL, seed), test,
+                                     config.feature_columns(), "l2", cs, folds, seed, "roc_auc", "leak_free")
+    row |= {"test_members": held_out.count(), "log_loss": metrics.log_loss(_scored(rows))}
     return _write_report(run, row, LEAK_FREE_COLUMNS, "leak_free")
 
 
@@ -445,15 +456,19 @@ def rank_by_score(scored: DataFrame, score: str = "y_prob") -> DataFrame:
         "member_id", score, "position")
 
 
-def _rank(run: PropensityRun, mode, folds, cs, seed) -> DataFrame:
-    result = _evaluate(run, mode=mode, folds=folds, cs=cs, seed=seed)
+def rank_recent_signups(run: PropensityRun, model: logistic.LogisticModel, mode: str = "normal") -> DataFrame:
+    """Recent signups ranked by ``model``, written under the run; features come from the run's saved state."""
     target = prep.apply_scoring_matrix(run, "54")
     if mode == "pca":
         target = prep.pca_project(target, prep.load_projection(run))
-    ranked = rank_by_score(target.select("member_id", result.model.probability().alias("y_prob")))
+    ranked = rank_by_score(target.select("member_id", model.probability().alias("y_prob")))
     return write_and_reload_csv(ranked, run.path(SCORING, f"ranked_{mode}"))
 
 
+def _rank(run: PropensityRun, mode, folds, cs, seed) -> DataFrame:
+    return rank_recent_signups(run, evaluate(run, mode=mode, folds=folds, cs=cs, seed=seed).model, mode)
+
+
 def recent_signup_ranking(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                           folds: int = config.CV_FOLDS, cs=None, seed: int = config.SEED,
                           out_dir=None) -> DataFrame:

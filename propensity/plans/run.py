@@ -73,6 +73,11 @@ class PropensityRun:
         own = self._written.get(("state", name))
         return own or latest_version(self.spark, self.path(f"{name}-{last_part}"))
 
+    def keep_state(self, name: str, last_part: str) -> str:
+        """Tie all later steps of this run to the state now published with ``last_part``."""
+        self._written[("state", name)] = self.state(name, last_part)
+        return self._written[("state", name)]
+
     def has(self, path: str) -> bool:
         return exists(self.spark, path)
 

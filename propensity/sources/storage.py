@@ -145,6 +145,38 @@ def latest_version(spark: SparkSession, path: str) -> str:
     return os.path.join(os.path.dirname(path), name)
 
 
+def latest_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The newest version of everything that was written into ``folder``, by name."""
+    jpath, fs, _ = _hadoop_file(spark, os.path.join(folder, "*.latest"))
+    names = [found.getPath().getName().removesuffix(".latest") for found in fs.globStatus(jpath) or ()]
+    return {name: latest_version(spark, os.path.join(folder, name)) for name in sorted(names)}
+
+
+def _move(spark: SparkSession, old: str, new: str) -> None:
+    source, fs, _ = _hadoop_file(spark, old)
+    if not fs.rename(source, _hadoop_file(spark, new)[0]):
+        raise OSError(f"could not move {old} to {new}")
+
+
+def put_in_place(spark: SparkSession, finished: dict[str, str]) -> None:
+    """Move finished folders to fixed paths (``{path: folder}``): all of them, or none if one move fails.
+
+    What lay at a path before is kept beside it as ``<path>.<time>-<id>``. Between the two moves of a path there
+    is a moment without it, so a reader that starts just then has to try again.
+    """
+    moved = []
+    try:
+        for path, folder in finished.items():
+            steps = [(path, new_version(path))] if exists_any(spark, path) else []
+            for old, new in [*steps, (folder, path)]:
+                _move(spark, old, new)
+                moved.append((old, new))
+    except Exception:
+        for old, new in reversed(moved):
+            _move(spark, new, old)
+        raise
+
+
 def remove_version(spark: SparkSession, version: str) -> None:
     """Delete a version. Only for one that the caller wrote itself and has shown to nobody."""
     jpath, fs, _ = _hadoop_file(spark, version)
