@@ -12,6 +12,7 @@ from propensity.functions import ordering
 from propensity.operators import cohorts, drift, engagement
 from propensity.plans import extracts, modelling, monitoring, preprocess
 from propensity.sources import Sources
+from propensity.sources.storage import parquet_scan
 
 T = dt.datetime
 SMALL_GRID = [1e-2, 1.0, 1e2]
@@ -112,8 +113,8 @@ def test_full_rank_components_keep_distances(spark, sf001, out_dir):
 
 def test_leak_free_members_are_on_one_side(spark, sf001, out_dir):
     row = modelling.leak_free_evaluation(spark, sf001, folds=3, cs=SMALL_GRID, out_dir=out_dir).first()
-    members = spark.read.parquet(f"{out_dir}/evaluation/leak_free/members.*")
-    test = spark.read.parquet(f"{out_dir}/evaluation/leak_free/test_rows.*")
+    members = parquet_scan(spark, f"{out_dir}/evaluation/leak_free/members")
+    test = parquet_scan(spark, f"{out_dir}/evaluation/leak_free/test_rows")
     assert row["test_rows"] == test.count() == row["tn"] + row["fp"] + row["fn"] + row["tp"]
     assert row["test_members"] == -(-members.count() // 5)
     assert not test.join(members.where("not is_test"), "member_id", "left_semi").count()
