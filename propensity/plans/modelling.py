@@ -51,7 +51,7 @@ def detail_hit_scores(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                        F.coalesce(F.col("score"), F.lit(0.0)).alias("score")))
 
 
-def _scored(spark, source_dir, as_of, out_dir):
+def _written_scores(spark, source_dir, as_of, out_dir):
     return write_and_reload_parquet(detail_hit_scores(spark, source_dir, as_of, out_dir),
                                     PropensityRun(spark, source_dir, as_of, out_dir).path(
                                         "evaluation", "detail_hit_scores"))
@@ -101,7 +101,7 @@ def classification_metrics(spark: SparkSession, source_dir: str, as_of: str = AS
                            ) -> DataFrame:
     """Recall, accuracy and precision of the detail-hit scored set at score > 0.5."""
     m = metrics.classification_metrics(
-        metrics.confusion_counts(_scored(spark, source_dir, as_of, out_dir)))
+        metrics.confusion_counts(_written_scores(spark, source_dir, as_of, out_dir)))
     return spark.createDataFrame([(m["recall"], m["accuracy"], m["precision"])],
                                  "recall double, accuracy double, precision double")
 

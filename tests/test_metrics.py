@@ -8,6 +8,7 @@ import pytest
 
 from propensity.functions import ordering
 from propensity.operators import metrics
+from propensity.plans import modelling
 
 CASE = [(0.9, 1), (0.9, 0), (0.7, 1), (0.5, 1), (0.3, 0), (0.1, 0)]
 
@@ -56,3 +57,19 @@ def test_curves_with_many_buckets(spark, monkeypatch):
     curve = metrics.roc_curve(df, drop_intermediate=False).orderBy("point").collect()
     assert [r["point"] for r in curve] == list(range(len(curve)))
     assert curve[-1]["fpr"] == pytest.approx(1.0) and curve[-1]["tpr"] == pytest.approx(1.0)
+
+
+# Every value of each job's rows over the six-row case, in the order of the columns.
+JOB_VALUES = {
+    "classification_metrics": [2 / 3, 2 / 3, 2 / 3],
+}
+
+
+@pytest.mark.parametrize("job", JOB_VALUES)
+def test_metric_jobs_over_the_worked_case(spark, scored, out_dir, monkeypatch, job):
+    monkeypatch.setattr(modelling, "detail_hit_scores", lambda *_: scored)
+    rows = sorted(getattr(modelling, job)(spark, out_dir, out_dir=out_dir).collect())
+    got = [v for row in rows for v in row]
+    want = JOB_VALUES[job]
+    assert [v is None for v in got] == [v is None for v in want]
+    assert [v for v in got if v is not None] == pytest.approx([v for v in want if v is not None], rel=1e-3)
