@@ -88,7 +88,7 @@ def average_precision(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                       ) -> DataFrame:
     """Average precision of the detail-hit scored set."""
     return metrics.one_value(spark, "average_precision",
-                             metrics.average_precision(_scored(spark, source_dir, as_of, out_dir)))
+                             metrics.average_precision(_written_scores(spark, source_dir, as_of, out_dir)))
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None

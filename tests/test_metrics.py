@@ -62,6 +62,7 @@ def test_curves_with_many_buckets(spark, monkeypatch):
 # Every value of each job's rows over the six-row case, in the order of the columns.
 JOB_VALUES = {
     "classification_metrics": [2 / 3, 2 / 3, 2 / 3],
+    "average_precision": [23 / 36],
 }
 
 
