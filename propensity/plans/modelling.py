@@ -94,7 +94,7 @@ def average_precision(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
 def confusion_matrix(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None
                      ) -> DataFrame:
     """Confusion counts of the detail-hit scored set at score > 0.5."""
-    return metrics.confusion_matrix(_scored(spark, source_dir, as_of, out_dir))
+    return metrics.confusion_matrix(_written_scores(spark, source_dir, as_of, out_dir))
 
 
 def classification_metrics(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None
