@@ -110,7 +110,7 @@ def hard_label_log_loss(spark: SparkSession, source_dir: str, as_of: str = AS_OF
                         ) -> DataFrame:
     """Log loss of the hard predictions of the detail-hit scored set."""
     return metrics.one_value(spark, "log_loss",
-                             metrics.hard_label_log_loss(_scored(spark, source_dir, as_of, out_dir)))
+                             metrics.hard_label_log_loss(_written_scores(spark, source_dir, as_of, out_dir)))
 
 
 # --- sampling jobs ---------------------------------------------------------------------------
