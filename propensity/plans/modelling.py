@@ -81,7 +81,7 @@ def pr_curve(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=N
 
 def pr_auc(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None) -> DataFrame:
     """Trapezoid precision-recall area of the detail-hit scored set."""
-    return metrics.one_value(spark, "pr_auc", metrics.pr_auc(_scored(spark, source_dir, as_of, out_dir)))
+    return metrics.one_value(spark, "pr_auc", metrics.pr_auc(_written_scores(spark, source_dir, as_of, out_dir)))
 
 
 def average_precision(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None

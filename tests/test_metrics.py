@@ -65,6 +65,7 @@ JOB_VALUES = {
     "average_precision": [23 / 36],
     "confusion_matrix": [0, 0, 2, 0, 1, 1, 1, 0, 1, 1, 1, 2],
     "hard_label_log_loss": [2 / 6 * -math.log(1e-15)],
+    "pr_auc": [49 / 72],
 }
 
 
