@@ -76,7 +76,7 @@ def roc_auc_binned(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out
 
 def pr_curve(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None) -> DataFrame:
     """Precision-recall points of the detail-hit scored set."""
-    return metrics.pr_curve(_scored(spark, source_dir, as_of, out_dir))
+    return metrics.pr_curve(_written_scores(spark, source_dir, as_of, out_dir))
 
 
 def pr_auc(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None) -> DataFrame:
