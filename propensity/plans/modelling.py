@@ -64,7 +64,7 @@ def roc_curve(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=
 
 def roc_auc(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None) -> DataFrame:
     """Exact ROC area of the detail-hit scored set."""
-    return metrics.one_value(spark, "roc_auc", metrics.roc_auc(_scored(spark, source_dir, as_of, out_dir)))
+    return metrics.one_value(spark, "roc_auc", metrics.roc_auc(_written_scores(spark, source_dir, as_of, out_dir)))
 
 
 def roc_auc_binned(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None

@@ -67,6 +67,7 @@ JOB_VALUES = {
     "hard_label_log_loss": [2 / 6 * -math.log(1e-15)],
     "pr_auc": [49 / 72],
     "pr_curve": [0, 0, 1, None, 1, 1 / 3, 1 / 2, 0.9, 2, 2 / 3, 2 / 3, 0.7, 3, 1, 3 / 4, 0.5, 4, 1, 3 / 5, 0.3, 5, 1, 1 / 2, 0.1],
+    "roc_auc": [13 / 18],
 }
 
 
