@@ -71,7 +71,7 @@ def roc_auc_binned(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out
                    ) -> DataFrame:
     """Binned approximate ROC area of the detail-hit scored set."""
     return metrics.one_value(spark, "roc_auc_approx",
-                             metrics.roc_auc_binned(_scored(spark, source_dir, as_of, out_dir)))
+                             metrics.roc_auc_binned(_written_scores(spark, source_dir, as_of, out_dir)))
 
 
 def pr_curve(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None) -> DataFrame:
