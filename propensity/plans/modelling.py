@@ -59,7 +59,7 @@ def _written_scores(spark, source_dir, as_of, out_dir):
 
 def roc_curve(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None) -> DataFrame:
     """ROC points of the detail-hit scored set, collinear points dropped."""
-    return metrics.roc_curve(_scored(spark, source_dir, as_of, out_dir))
+    return metrics.roc_curve(_written_scores(spark, source_dir, as_of, out_dir))
 
 
 def roc_auc(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir=None) -> DataFrame:

@@ -69,6 +69,7 @@ JOB_VALUES = {
     "pr_curve": [0, 0, 1, None, 1, 1 / 3, 1 / 2, 0.9, 2, 2 / 3, 2 / 3, 0.7, 3, 1, 3 / 4, 0.5, 4, 1, 3 / 5, 0.3, 5, 1, 1 / 2, 0.1],
     "roc_auc": [13 / 18],
     "roc_auc_binned": [13 / 18],
+    "roc_curve": [0, 0, 0, None, 1, 1 / 3, 1 / 3, 0.9, 2, 1 / 3, 1, 0.5, 3, 1, 1, 0.1],
 }
 
 
