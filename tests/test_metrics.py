@@ -81,3 +81,17 @@ def test_metric_jobs_over_the_worked_case(spark, scored, out_dir, monkeypatch, j
     want = JOB_VALUES[job]
     assert [v is None for v in got] == [v is None for v in want]
     assert [v for v in got if v is not None] == pytest.approx([v for v in want if v is not None], rel=1e-3)
+
+
+# The same when nobody has viewed a detail page: two members of label 0, one of label 1, all with score 0.
+UNIFORM_VALUES = {
+    "roc_curve": [0, 0, 0, 0, 1, 1, 1, 0],
+}
+
+
+@pytest.mark.parametrize("job", UNIFORM_VALUES)
+def test_metric_jobs_when_all_scores_are_equal(spark, out_dir, monkeypatch, job):
+    same = spark.createDataFrame([(0.0, 1), (0.0, 0), (0.0, 0)], "score double, label int")
+    monkeypatch.setattr(modelling, "detail_hit_scores", lambda *_: same)
+    rows = sorted(getattr(modelling, job)(spark, out_dir, out_dir=out_dir).collect())
+    assert [v or 0 for row in rows for v in row] == pytest.approx(UNIFORM_VALUES[job], rel=1e-3)
