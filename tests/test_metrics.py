@@ -86,6 +86,7 @@ def test_metric_jobs_over_the_worked_case(spark, scored, out_dir, monkeypatch, j
 # The same when nobody has viewed a detail page: two members of label 0, one of label 1, all with score 0.
 UNIFORM_VALUES = {
     "roc_curve": [0, 0, 0, 0, 1, 1, 1, 0],
+    "roc_auc": [0.5],
 }
 
 
