@@ -87,6 +87,7 @@ def test_metric_jobs_over_the_worked_case(spark, scored, out_dir, monkeypatch, j
 UNIFORM_VALUES = {
     "roc_curve": [0, 0, 0, 0, 1, 1, 1, 0],
     "roc_auc": [0.5],
+    "roc_auc_binned": [0.5],
 }
 
 
