@@ -88,6 +88,7 @@ UNIFORM_VALUES = {
     "roc_curve": [0, 0, 0, 0, 1, 1, 1, 0],
     "roc_auc": [0.5],
     "roc_auc_binned": [0.5],
+    "pr_curve": [0, 0, 1, 0, 1, 1, 1 / 3, 0],
 }
 
 
