@@ -90,6 +90,7 @@ UNIFORM_VALUES = {
     "roc_auc_binned": [0.5],
     "pr_curve": [0, 0, 1, 0, 1, 1, 1 / 3, 0],
     "pr_auc": [2 / 3],
+    "average_precision": [1 / 3],
 }
 
 
