@@ -91,6 +91,7 @@ UNIFORM_VALUES = {
     "pr_curve": [0, 0, 1, 0, 1, 1, 1 / 3, 0],
     "pr_auc": [2 / 3],
     "average_precision": [1 / 3],
+    "confusion_matrix": [0, 0, 2, 0, 1, 0, 1, 0, 1, 1, 1, 0],
 }
 
 
