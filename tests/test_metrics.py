@@ -92,6 +92,7 @@ UNIFORM_VALUES = {
     "pr_auc": [2 / 3],
     "average_precision": [1 / 3],
     "confusion_matrix": [0, 0, 2, 0, 1, 0, 1, 0, 1, 1, 1, 0],
+    "classification_metrics": [0, 2 / 3, 0],
 }
 
 
