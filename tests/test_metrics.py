@@ -93,6 +93,7 @@ UNIFORM_VALUES = {
     "average_precision": [1 / 3],
     "confusion_matrix": [0, 0, 2, 0, 1, 0, 1, 0, 1, 1, 1, 0],
     "classification_metrics": [0, 2 / 3, 0],
+    "hard_label_log_loss": [-math.log(1e-15) / 3],
 }
 
 
