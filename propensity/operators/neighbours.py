@@ -8,8 +8,10 @@
    inequality gives the shells around a centre, the plane halfway between two centres the rest. Only those
    pieces are compared.
 
-A piece has a fixed size, so no task depends on how many vectors one centre attracts. The work follows how
-well the vectors cluster: for spread-out vectors of many dimensions no bound rules out much.
+Pieces are compared by tiles of ``PIECES_PER_TILE``: a task holds two tiles at a time and keeps the nearest
+vectors of each pair of tiles. So neither memory nor the rows sent between tasks depend on how many vectors
+have to be compared. The work follows how well the vectors cluster: for spread-out vectors of many dimensions
+no bound rules out much.
 """
 
 from __future__ import annotations
@@ -26,18 +28,18 @@ from propensity.functions.ordering import global_row_number
 MAX_CENTRES = 2048
 VECTORS_PER_CENTRE = 16
 ROWS_PER_PIECE = 64
+PIECES_PER_TILE = 256
+# Pieces whose bounds one call works out.
+PIECES_PER_BOUND = 16
 # Vectors whose distances to all centres are held at once.
 _CHUNK = 1000
+# Vectors that are compared with a whole tile at once, and pairs whose exact distances are held at once.
+_COMPARED_AT_ONCE = 128
+_PAIRS_AT_ONCE = 50_000
 # Allowance for rounding when a bound decides whether to compare.
 _SLACK = 1e-9
 
 
-def distance(a: str, b: str):
-    """Euclidean distance between two equal-length double arrays."""
-    return F.sqrt(F.aggregate(F.zip_with(F.col(a), F.col(b), lambda x, y: (x - y) * (x - y)),
-                              F.lit(0.0), lambda acc, v: acc + v))
-
-
 def _to_centres(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([np.sqrt(((x - c) ** 2).sum(axis=1)) for c in centres], axis=1)
 
@@ -57,7 +59,7 @@ def _pieces(vectors: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
             yield rows.assign(cell=cell.astype("int32"), depth=gaps[np.arange(len(rows)), cell])
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema.fields)
-    placed = vectors.mapInPandas(assign, f"{fields}, cell int, depth double")
+    placed = vectors.mapInPandas(assign, f"{fields}, cell int, depth double").checkpoint()
     placed = global_row_number(placed, [("cell", True), ("depth", True), ("vid", True)], "pos")
     size = max(ROWS_PER_PIECE, k + 1)
     last = max(vectors.count() // size - 1, 0)
@@ -65,61 +67,112 @@ def _pieces(vectors: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
     return placed.withColumn("piece", piece).drop("pos").checkpoint()
 
 
-def _bounds(a: DataFrame, b: DataFrame) -> DataFrame:
-    """(a, r): the neighbours of ``a`` within its own piece are at most ``r`` away."""
-    w = Window.partitionBy("a").orderBy("dist", "b").rowsBetween(Window.unboundedPreceding, 0)
-    return (a.join(b.drop("cell", "depth"), "piece").where(F.col("a") != F.col("b"))
-             .withColumn("dist", distance("xa", "xb"))
-             .withColumn("upto", F.sum("cb").over(w))
-             .where(F.col("upto") >= F.col("need")).groupBy("a").agg(F.min("dist").alias("r")))
-
-
-def _visits(a: DataFrame, shells: DataFrame, centres: np.ndarray) -> DataFrame:
-    """One row per vector and centre whose vectors may lie within ``r`` of it, with its distance ``q``."""
-    lo, hi = np.full(len(centres), np.inf), np.full(len(centres), -np.inf)
-    for s in shells.groupBy("cell").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).collect():
-        lo[s["cell"]], hi[s["cell"]] = s["lo"], s["hi"]
-    between = _to_centres(centres, centres)
+def _bounds(rows: pd.DataFrame) -> pd.DataFrame:
+    """Adds ``r``: the neighbours of a vector within its own piece are at most so far away."""
+    done = []
+    for _, piece in rows.groupby("piece"):
+        x, count = np.stack(piece["x"]), piece["c"].to_numpy()
+        gaps = _to_centres(x, x)
+        np.fill_diagonal(gaps, np.inf)
+        order = gaps.argsort(axis=1)
+        enough = count[order].cumsum(axis=1) >= piece["need"].to_numpy()[:, None]
+        last = order[np.arange(len(x)), enough.argmax(axis=1)]
+        done.append(piece.assign(r=gaps[np.arange(len(x)), last]))
+    return pd.concat(done)
+
+
+def _reached(x: np.ndarray, own: np.ndarray, r: np.ndarray, centres: np.ndarray, shells: pd.DataFrame) -> np.ndarray:
+    """Whether each shell (cell, lo, hi) may hold a vector within ``r`` of each row of ``x``, which lies in cell ``own``."""
+    cells, of_shell = np.unique(shells["cell"], return_inverse=True)
+    homes, of_row = np.unique(own, return_inverse=True)
+    gaps, r = _to_centres(x, centres[cells]), r[:, None]
+    nearest = ((x - centres[own]) ** 2).sum(axis=1)[:, None]
+    between = _to_centres(centres[homes], centres[cells])[of_row]
+    near = gaps ** 2 - nearest <= 2 * between * r + _SLACK * (1 + gaps ** 2)
+    q = gaps[:, of_shell]
+    return near[:, of_shell] & (q - shells["hi"].to_numpy() <= r + _SLACK) & (shells["lo"].to_numpy() - q <= r + _SLACK)
+
+
+def visits(a: DataFrame, shells: pd.DataFrame, centres: np.ndarray) -> DataFrame:
+    """One row per vector and tile (``other``) that may hold one within ``r`` of it; ``shells`` has each tile's cells."""
+    shells = shells.sort_values("tile")
+    tiles, starts = np.unique(shells["tile"], return_index=True)
 
     def reach(batches):
         for rows in _chunks(batches):
-            gaps = _to_centres(np.stack(rows["xa"]), centres)
-            own, r = rows["cell"].to_numpy(), rows["r"].to_numpy()[:, None]
-            nearest = gaps[np.arange(len(rows)), own][:, None]
-            near = (gaps - hi <= r + _SLACK) & (lo - gaps <= r + _SLACK)
-            near &= gaps ** 2 - nearest ** 2 <= 2 * between[own] * r + _SLACK * (1 + gaps ** 2)
-            i, j = np.nonzero(near)
-            yield pd.DataFrame({"a": rows["a"].to_numpy()[i], "xa": rows["xa"].to_numpy()[i],
-                                "need": rows["need"].to_numpy()[i], "r": r[i, 0],
-                                "cell": j.astype("int32"), "q": gaps[i, j]})
+            near = _reached(np.stack(rows["xa"]), rows["cell"].to_numpy(), rows["r"].to_numpy(), centres, shells)
+            for tile, wanted in zip(tiles, np.logical_or.reduceat(near, starts, axis=1).T):
+                if wanted.any():
+                    yield rows[wanted].assign(other=tile)
+
+    fields = "a long, xa array<double>, need long, cell int, tile long, r double"
+    return a.select("a", "xa", "need", "cell", "tile", "r").mapInPandas(reach, f"{fields}, other long")
 
-    return a.select("a", "xa", "need", "r", "cell").mapInPandas(
-        reach, "a long, xa array<double>, need long, r double, cell int, q double")
+
+def _nearest_in_tile(a: pd.DataFrame, b: pd.DataFrame, k: int, centres: np.ndarray):
+    """Batches of the ``k`` nearest rows of ``b`` within ``r`` of each row of ``a``, which are compared piece by piece.
+
+    Inner products give the distances well enough to leave out most rows; the rest get exact ones.
+    """
+    a, b = a.sort_values(["cell", "a"]), b.sort_values("piece")
+    xa, xb, ids = np.stack(a["xa"]), np.stack(b["xb"]), b["b"].to_numpy()
+    shells = b.groupby(["piece", "cell"], as_index=False).agg(lo=("depth", "min"), hi=("depth", "max"))
+    pieces, starts = np.unique(shells["piece"], return_index=True)
+    of_row = np.searchsorted(pieces, b["piece"])
+    middle = xb.mean(axis=0)
+    norms = ((xb - middle) ** 2).sum(axis=1)
+    for start in range(0, len(a), _COMPARED_AT_ONCE):
+        rows, x = a.iloc[start:start + _COMPARED_AT_ONCE], xa[start:start + _COMPARED_AT_ONCE]
+        r = rows["r"].to_numpy()
+        near = np.logical_or.reduceat(_reached(x, rows["cell"].to_numpy(), r, centres, shells).any(axis=0), starts)
+        chosen = np.nonzero(near[of_row])[0]
+        if not len(chosen):
+            continue
+        size = ((x - middle) ** 2).sum(axis=1)
+        gaps = size[:, None] + norms[chosen] - 2 * (x - middle) @ (xb[chosen] - middle).T
+        gaps[rows["a"].to_numpy()[:, None] == ids[chosen]] = np.inf
+        limit = (r + _SLACK) ** 2
+        if len(chosen) > k:
+            limit = np.minimum(limit, np.partition(gaps, k - 1, axis=1)[:, k - 1])
+        i, j = np.nonzero(gaps <= (limit + 1e-12 * (size + norms.max()))[:, None])
+        j = chosen[j]
+        dist = np.concatenate([np.sqrt(((x[i[s:s + _PAIRS_AT_ONCE]] - xb[j[s:s + _PAIRS_AT_ONCE]]) ** 2).sum(axis=1))
+                               for s in range(0, max(len(i), 1), _PAIRS_AT_ONCE)])
+        order = np.lexsort((ids[j], dist, i))
+        i, j, dist = i[order], j[order], dist[order]
+        first = np.arange(len(i)) - np.searchsorted(i, i) < k
+        yield pd.DataFrame({"a": rows["a"].to_numpy()[i], "need": rows["need"].to_numpy()[i], "b": ids[j],
+                            "cb": b["cb"].to_numpy()[j], "dist": dist})[first]
 
 
 def candidate_pairs(vectors: DataFrame, k: int, seed: int = config.SEED) -> DataFrame:
-    """The pairs (a, b) that have to be compared to find the ``k`` nearest rows of every vector.
+    """The pairs (a, b) among which the ``k`` nearest rows of every vector are: the nearest ones of each tile.
 
     ``vectors``: (vid long, x array<double>, c long = rows equal to it, need long = neighbours it lacks after
-    its own copies), one row per distinct vector. Returns (a, xa, need, r, b, xb, cb).
+    its own copies), one row per distinct vector. Returns (a, need, b, cb, dist).
     """
     n = vectors.count()
     m = min(MAX_CENTRES, max(n // VECTORS_PER_CENTRE, 1))
     chosen = vectors.orderBy(F.xxhash64(F.lit(int(seed)), "vid"), "vid").limit(m).collect()
     centres = np.array([row["x"] for row in chosen], dtype=float)
-    base = _pieces(vectors, centres, k)
-    a = base.where(F.col("need") > 0).select(F.col("vid").alias("a"), F.col("x").alias("xa"), "need", "cell",
-                                             "piece")
+    base = _pieces(vectors, centres, k).withColumn("tile", F.floor(F.col("piece") / F.lit(PIECES_PER_TILE)))
     b = base.select(F.col("vid").alias("b"), F.col("x").alias("xb"), F.col("c").alias("cb"), "cell", "depth",
-                    "piece")
-    shells = base.groupBy("cell", "piece").agg(F.min("depth").alias("lo"), F.max("depth").alias("hi"))
-    limit = F.col("r") + F.lit(_SLACK)
-    visits = (_visits(a.join(_bounds(a.drop("cell"), b), "a"), shells, centres)
-              .join(shells, "cell")
-              .where((F.col("q") - F.col("hi") <= limit) & (F.col("lo") - F.col("q") <= limit)))
-    return (visits.join(b, ["cell", "piece"])
-                  .where((F.col("a") != F.col("b")) & (F.abs(F.col("q") - F.col("depth")) <= limit))
-                  .select("a", "xa", "need", "r", "b", "xb", "cb"))
+                    "piece", "tile")
+    shells = base.groupBy("tile", "cell").agg(F.min("depth").alias("lo"), F.max("depth").alias("hi")).toPandas()
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in base.schema.fields)
+    bounded = base.groupBy(F.floor(F.col("piece") / F.lit(PIECES_PER_BOUND))).applyInPandas(_bounds, f"{fields}, r double")
+    a = bounded.where(F.col("need") > 0).withColumnsRenamed({"vid": "a", "x": "xa"})
+    visitors = visits(a, shells, centres)
+    tiles = F.sequence(F.lit(0), F.lit(int(shells["tile"].max()) if len(shells) else 0)).cast("array<long>")
+    hosts = b.withColumnRenamed("tile", "other").withColumn("tile", F.explode(tiles))
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        found = list(_nearest_in_tile(a, b, k, centres)) if len(a) and len(b) else []
+        return pd.concat(found) if found else pd.DataFrame(columns=["a", "need", "b", "cb", "dist"])
+
+    keys = ["tile", "other"]
+    return visitors.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInPandas(
+        compare, "a long, need long, b long, cb long, dist double")
 
 
 def nearest_neighbours(vectors: DataFrame, k: int, seed: int = config.SEED) -> DataFrame:
@@ -135,9 +188,7 @@ def nearest_neighbours(vectors: DataFrame, k: int, seed: int = config.SEED) -> D
     need = (F.lit(k) - (F.col("c") - 1)).cast("long")
     if total == 0:
         return vectors.select("vid", F.col("vid").alias("nid"), F.col("c").alias("first"), F.col("c").alias("last"))
-    near = (candidate_pairs(vectors.select("vid", "x", "c", need.alias("need")), k, seed)
-            .withColumn("dist", distance("xa", "xb"))
-            .where(F.col("dist") <= F.col("r")))
+    near = candidate_pairs(vectors.select("vid", "x", "c", need.alias("need")), k, seed)
     w = Window.partitionBy("a").orderBy("dist", "b").rowsBetween(Window.unboundedPreceding, 0)
     ranked = (near.withColumn("upto", F.sum("cb").over(w))
                   .withColumn("before", F.col("upto") - F.col("cb"))

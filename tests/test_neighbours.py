@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from propensity.operators.neighbours import ROWS_PER_PIECE, candidate_pairs, nearest_neighbours
+from propensity.operators import neighbours
+from propensity.operators.neighbours import ROWS_PER_PIECE, candidate_pairs, nearest_neighbours, visits
 
 K = 5
 
@@ -63,3 +65,21 @@ def test_small_and_spread_tables(spark, n):
 
 def test_no_rows_have_no_neighbours(spark):
     assert nearest_neighbours(_table(spark, np.zeros((0, 3)), []), K).collect() == []
+
+
+def test_spread_vectors_travel_once_per_tile(spark):
+    """No bound rules anything out here, yet a vector is sent once, not once per centre."""
+    x = np.random.default_rng(5).random((400, 54))
+    centres, shells = x[:50], pd.DataFrame({"tile": [0, 1] * 50, "cell": np.repeat(np.arange(50), 2), "lo": 0.0, "hi": 9.0})
+    rows = [(i, v.tolist(), K, 0, 0, 9.0) for i, v in enumerate(x)]
+    a = spark.createDataFrame(rows, "a long, xa array<double>, need long, cell int, tile long, r double")
+    assert visits(a, shells, centres).groupBy("other").count().orderBy("other").collect() == [(0, 400), (1, 400)]
+
+
+def test_neighbours_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PIECES_PER_TILE", 1)
+    x = np.random.default_rng(6).random((300, 8))
+    got = {}
+    for r in nearest_neighbours(_table(spark, x, np.ones(300)), K).collect():
+        got.setdefault(r["vid"], {})[r["first"]] = r["nid"]
+    assert got == {i: _slots(x, np.ones(300, dtype=int), i, K) for i in range(300)}
