@@ -18,7 +18,7 @@ ROWS_PER_BUCKET = 50_000
 MAX_BROADCAST_SLICES = 2_000_000
 
 
-def _checked_broadcast(table: DataFrame, limit: int) -> DataFrame:
+def checked_broadcast(table: DataFrame, limit: int) -> DataFrame:
     """Broadcast ``table`` only when a count shows it is within ``limit`` rows."""
     return F.broadcast(table) if table.count() <= limit else table
 
@@ -126,7 +126,7 @@ def previous_time(df: DataFrame, time_col: str, order, out_col: str,
     w_prev = (Window.partitionBy(*parts) if parts else Window.partitionBy()).orderBy(_B)
     carry = last.select(*keys, F.lag("_last").over(w_prev).alias("_carry"))
     lagged = instants.withColumn("_lag", F.lag(time_col).over(Window.partitionBy(*keys).orderBy(time_col)))
-    before = (lagged.join(_checked_broadcast(carry, MAX_BROADCAST_SLICES), keys)
+    before = (lagged.join(checked_broadcast(carry, MAX_BROADCAST_SLICES), keys)
                     .select(*parts, time_col, "_first", F.coalesce("_lag", "_carry").alias("_before")))
     previous = F.when(rest.eqNullSafe(F.col("_first")), F.col("_before")).otherwise(F.col(time_col))
     return df.join(before, [*parts, time_col]).select(*df.columns, previous.alias(out_col))

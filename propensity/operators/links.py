@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from propensity.functions.ordering import checked_broadcast
+
+# Most values without a partner that are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_VALUES = 2_000_000
+
 # (source table, column, target table, column that should hold the source's values)
 LINKS = (
     ("applications", "member_id", "members", "id"),
@@ -24,11 +29,13 @@ LINKS = (
 def rows_without_partner(source: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
     """Rows of ``source`` whose non-null ``column`` occurs nowhere in ``target_column``, all columns kept.
 
-    An anti join never multiplies rows, so repeats in the target change nothing, and adaptive execution can
-    split the source's rows of one frequent value.
+    Only distinct values are compared, so whole rows need not move: the values without a partner, usually few,
+    are sent to the source's rows. Repeats in the target change nothing.
     """
-    partners = target.select(F.col(target_column).alias(column))
-    return source.where(F.col(column).isNotNull()).join(partners, column, "left_anti").select(*source.columns)
+    values = source.select(column).where(F.col(column).isNotNull()).distinct()
+    partners = target.select(F.col(target_column).alias(column)).distinct()
+    lost = values.join(partners, column, "left_anti").checkpoint()
+    return source.join(checked_broadcast(lost, MAX_BROADCAST_VALUES), column, "left_semi").select(*source.columns)
 
 
 def link_counts(source: DataFrame, missing: DataFrame, column: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from propensity.operators import conversion, links
@@ -50,3 +51,11 @@ def test_lost_links_job_sets_the_rows_aside(spark, sf001, duck001, out_dir):
     for r in found.collect():
         aside = parquet_scan(spark, f"{out_dir}/monitoring/lost_links/{r['source']}-{r['target']}")
         assert aside.count() == r["missing_rows"]
+
+
+def test_source_rows_stay_in_place_when_links_are_checked(spark):
+    source = spark.range(2000).select((F.col("id") % 50).alias("k"), F.col("id").alias("other"))
+    missing = links.rows_without_partner(source, "k", spark.range(1, 50), "id")
+    assert missing.count() == 40
+    plan = missing._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
