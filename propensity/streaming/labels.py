@@ -1,11 +1,10 @@
 """Training labels kept current while applications arrive as a stream.
 
-Applications are joined with the static training cohort (and its exclusion flag) as they arrive,
-and a streaming aggregation keeps, per cohort member, the number of applications and the number
-that survive the exclusion rule. Each micro-batch writes the complete aggregate as the new version of the
-per-member counts, so replaying a batch after a failure gives the same rows. The labels are
-the cohort joined with those counts: a late application can turn 0 into 1 or, for a listed
-member, remove or restore the member.
+Each micro-batch only lands its applications, in a folder named by the batch; a replayed batch replaces its
+folder. Once a run has caught up, everything landed is joined with the static training cohort (and its
+exclusion flag) and counted, once however many files arrived: per cohort member the applications and those
+that survive the exclusion rule. The labels are the cohort joined with those counts: a late application can
+turn 0 into 1 or, for a listed member, remove or restore the member.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from propensity import config
 from propensity.functions.time import boundary_diff
 from propensity.plans.run import PropensityRun
-from propensity.sources.storage import new_version, parquet_scan, point_to, remove_version, write_once
+from propensity.sources.storage import write_and_reload_parquet
 from propensity.sources.tables import table_stream
 
 LABEL = config.LABEL
@@ -53,34 +52,25 @@ def streaming_conversion_labels(spark: SparkSession, source_dir: str,
                                 max_files_per_trigger: int = 1) -> DataFrame:
     """Read applications as a stream until caught up, then return the current labels.
 
-    Progress lives in ``<run>/streaming/labels/checkpoint``; a stopped job resumes from it
+    Progress lives in ``<run>/streaming/labels/applications-checkpoint``; a stopped job resumes from it
     without losing or double-counting applications.
     """
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     cohort = cohort_with_listing(run)
     base = run.path("streaming", "labels")
-    counts_path = run.path("streaming", "labels", "application_counts")
-    stream = table_stream(spark, source_dir, "applications", max_files_per_trigger)
-
-    superseded = []
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        version = new_version(counts_path)
-        write_once(batch, version)
-        point_to(spark, counts_path, version)
-        while superseded:  # counts of this run's earlier batches, which only this run has read
-            remove_version(spark, superseded.pop())
-        superseded.append(version)
-
-    query = (application_counts(stream, cohort).writeStream
-             .outputMode("complete")
-             .foreachBatch(publish)
-             .option("checkpointLocation", f"{base}/checkpoint")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{base}/applications/batch_id={batch_id}")
+
+    stream = table_stream(spark, source_dir, "applications", max_files_per_trigger).select("member_id", "created")
+    query = (stream.writeStream.foreachBatch(land)
+             .option("checkpointLocation", f"{base}/applications-checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    if run.has(counts_path):
-        counts = parquet_scan(spark, counts_path)
+    if run.has_any(f"{base}/applications"):
+        landed = spark.read.parquet(f"{base}/applications")
     else:
-        counts = spark.createDataFrame([], "member_id long, applications long, kept long")
+        landed = run.src.applications.limit(0)
+    counts = write_and_reload_parquet(application_counts(landed, cohort), f"{base}/application_counts")
     return labels_from_counts(cohort, counts)
