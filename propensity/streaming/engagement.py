@@ -2,11 +2,11 @@
 
 Both sources are read as file streams in arrival order, which is not time order. Each micro-batch
 lands its rows under ``<run>/streaming/engagement/landing/<source>/batch_id=<n>``, overwriting that
-batch's folder, so a replayed batch never duplicates rows. Page views are cut down as they land:
-only identities of the recent cohort and times the cohort can still reach are kept.
+batch's folder, so a replayed batch never duplicates rows. Page views are cut down as they land to the
+needed columns and the times the cohort can still reach.
 
-Once a run has caught up, it computes the engagement table from everything landed so far with the
-same operators as the batch extract: once per run, however many files arrived. The time-on-page gap
+Once a run has caught up, it joins everything landed so far with the cohort and computes the engagement
+table with the same operators as the batch extract: once per run, however many files arrived. The time-on-page gap
 depends on the whole cohort's page views in time order, so a late page view changes the gap of the next
 view, possibly another member's; going over all landed (already filtered) rows keeps that order exact.
 """
@@ -17,29 +17,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity import config
-from propensity.functions.time import shift_hours, truncate
+from propensity.functions.time import shift_hours
 from propensity.operators import engagement
 from propensity.plans.run import ENGAGEMENT_SCHEMA, SCORING, PropensityRun
 from propensity.sources.storage import parquet_scan, write_and_reload_parquet
 from propensity.sources.tables import table_stream
 
-HIT_COLUMNS = ["access_id", "member_id", "page_type", "url", "hit_time"]
+VIEW_COLUMNS = ["access_id", "user_id", "page_type", "url", "hit_time"]
 
 
 def _land(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def refresh_engagement(run: PropensityRun, hits_path: str, scrolls_path: str, out_path: str
-                       ) -> DataFrame:
-    """Engagement over every landed page view and scroll row, written over the previous result."""
+def refresh_engagement(run: PropensityRun, base: str) -> DataFrame:
+    """Engagement over every page view and scroll row landed under ``base``, written as its newest result."""
     spark = run.spark
-    if not (run.has_any(hits_path) and run.has_any(scrolls_path)):
+    views_path, scrolls_path, out_path = f"{base}/landing/views", f"{base}/landing/scrolls", f"{base}/result"
+    if not (run.has_any(views_path) and run.has_any(scrolls_path)):
         empty = spark.createDataFrame([], ENGAGEMENT_SCHEMA)
         return write_and_reload_parquet(empty, out_path)
-    hits = parquet_scan(spark, hits_path).select(*HIT_COLUMNS)
-    scrolls = parquet_scan(spark, scrolls_path).select("access_id", "max_py")
-    early = hits.join(scrolls, "access_id", "inner").select(*engagement.HIT_KEYS).distinct()
+    early = write_and_reload_parquet(
+        run.early_hits(SCORING, cohort=run.scoring_cohort(), access_logs=parquet_scan(spark, views_path),
+                       scrolls=parquet_scan(spark, scrolls_path)), f"{base}/early_hits")
     result = engagement.page_engagement(engagement.hit_gaps(early)).select(
         *[f.name for f in ENGAGEMENT_SCHEMA.fields])
     return write_and_reload_parquet(result, out_path)
@@ -55,30 +55,19 @@ def streaming_scoring_engagement(spark: SparkSession, source_dir: str,
     """
     run = PropensityRun(spark, source_dir, as_of, out_dir)
     base = run.path("streaming", "engagement")
-    hits_path, scrolls_path = f"{base}/landing/hits", f"{base}/landing/scrolls"
-    out_path = f"{base}/result"
-    identities = engagement.cohort_identities(
-        run.scoring_cohort(), run.src.table("users", ["user_id", "media_user_id"]))
     latest = shift_hours(run.latest_signup(SCORING), config.OBSERVATION_HOURS + 1)
 
     views = (table_stream(spark, source_dir, "access_logs", max_files_per_trigger)
-             .select("access_id", "user_id", "page_type", "url", "hit_time")
-             .where(F.col("hit_time") < latest)
-             .join(identities, "user_id", "inner")
-             .where(F.col("hit_time") < shift_hours(truncate("hour", "created"),
-                                                   config.OBSERVATION_HOURS + 1))
-             .select(*HIT_COLUMNS))
+             .select(*VIEW_COLUMNS)
+             .where(F.col("hit_time") < latest))
     scrolls = table_stream(spark, source_dir, "event_scroll_summaries", max_files_per_trigger)
 
-    def land_scrolls(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, scrolls_path, batch_id)
+    for stream, name in ((scrolls, "scrolls"), (views, "views")):
+        def land(batch: DataFrame, batch_id: int, name=name) -> None:
+            _land(batch, f"{base}/landing/{name}", batch_id)
 
-    def land_views(batch: DataFrame, batch_id: int) -> None:
-        _land(batch, hits_path, batch_id)
-
-    for stream, sink, name in ((scrolls, land_scrolls, "scrolls"), (views, land_views, "hits")):
-        q = (stream.writeStream.foreachBatch(sink)
+        q = (stream.writeStream.foreachBatch(land)
              .option("checkpointLocation", f"{base}/checkpoint/{name}")
              .trigger(availableNow=True).start())
         q.awaitTermination()
-    return refresh_engagement(run, hits_path, scrolls_path, out_path)
+    return refresh_engagement(run, base)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from propensity.sources.tables import SOURCE_SCHEMAS
+from propensity.streaming.engagement import streaming_scoring_engagement
 from propensity.streaming.labels import streaming_conversion_labels
 
 T = dt.datetime
@@ -26,6 +27,7 @@ def _landed(spark, path):
 
 @pytest.mark.parametrize("job, landing, found", [
     (streaming_conversion_labels, "labels/applications", [(2, T(2020, 1, 1), 1)]),
+    (streaming_scoring_engagement, "engagement/landing/views", [(1, "detail", 3, 30, 240)]),
 ])
 def test_batches_land_their_own_rows(spark, out_dir, job, landing, found):
     for table, rows in ROWS.items():
