@@ -9,6 +9,7 @@ import pytest
 from propensity.sources.tables import SOURCE_SCHEMAS
 from propensity.streaming.engagement import streaming_scoring_engagement
 from propensity.streaming.labels import streaming_conversion_labels
+from propensity.streaming.sessions import streaming_sessions
 
 T = dt.datetime
 ROWS = {
@@ -28,6 +29,7 @@ def _landed(spark, path):
 @pytest.mark.parametrize("job, landing, found", [
     (streaming_conversion_labels, "labels/applications", [(2, T(2020, 1, 1), 1)]),
     (streaming_scoring_engagement, "engagement/landing/views", [(1, "detail", 3, 30, 240)]),
+    (streaming_sessions, "sessions/views", [(70, 1, T(2024, 12, 1, 1, 0), T(2024, 12, 1, 1, 4), 3, "detail")]),
 ])
 def test_batches_land_their_own_rows(spark, out_dir, job, landing, found):
     for table, rows in ROWS.items():
