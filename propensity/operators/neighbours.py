@@ -34,7 +34,7 @@ PIECES_PER_BOUND = 16
 # Vectors whose distances to all centres are held at once.
 _CHUNK = 1000
 # Vectors that are compared with a whole tile at once, and pairs whose exact distances are held at once.
-_COMPARED_AT_ONCE = 128
+_COMPARED_AT_ONCE = 32
 _PAIRS_AT_ONCE = 50_000
 # Allowance for rounding when a bound decides whether to compare.
 _SLACK = 1e-9
@@ -44,6 +44,16 @@ def _to_centres(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([np.sqrt(((x - c) ** 2).sum(axis=1)) for c in centres], axis=1)
 
 
+def in_chain(centres: np.ndarray) -> np.ndarray:
+    """The centres, each followed by the nearest one left, so that vectors close in order are close in space."""
+    left, chain = np.ones(len(centres), dtype=bool), [0]
+    for _ in range(len(centres) - 1):
+        left[chain[-1]] = False
+        gaps = ((centres - centres[chain[-1]]) ** 2).sum(axis=1)
+        chain.append(int(np.where(left, gaps, np.inf).argmin()))
+    return centres[chain]
+
+
 def _chunks(batches):
     for batch in batches:
         for start in range(0, len(batch), _CHUNK):
@@ -109,25 +119,31 @@ def visits(a: DataFrame, shells: pd.DataFrame, centres: np.ndarray) -> DataFrame
     return a.select("a", "xa", "need", "cell", "tile", "r").mapInPandas(reach, f"{fields}, other long")
 
 
+def comparisons(a: pd.DataFrame, b: pd.DataFrame, centres: np.ndarray):
+    """Slices of ``a`` (sorted by cell), each with the rows of ``b`` (sorted by piece) that it has to be compared with."""
+    xa, own, r = np.stack(a["xa"]), a["cell"].to_numpy(), a["r"].to_numpy()
+    shells = b.groupby(["piece", "cell"], as_index=False).agg(lo=("depth", "min"), hi=("depth", "max"))
+    pieces, starts = np.unique(shells["piece"], return_index=True)
+    of_row = np.searchsorted(pieces, b["piece"])
+    for start in range(0, len(a), _COMPARED_AT_ONCE):
+        part = slice(start, start + _COMPARED_AT_ONCE)
+        near = np.logical_or.reduceat(_reached(xa[part], own[part], r[part], centres, shells).any(axis=0), starts)
+        if near.any():
+            yield part, np.nonzero(near[of_row])[0]
+
+
 def _nearest_in_tile(a: pd.DataFrame, b: pd.DataFrame, k: int, centres: np.ndarray):
-    """Batches of the ``k`` nearest rows of ``b`` within ``r`` of each row of ``a``, which are compared piece by piece.
+    """Batches of the ``k`` nearest rows of ``b`` within ``r`` of each row of ``a``.
 
     Inner products give the distances well enough to leave out most rows; the rest get exact ones.
     """
     a, b = a.sort_values(["cell", "a"]), b.sort_values("piece")
-    xa, xb, ids = np.stack(a["xa"]), np.stack(b["xb"]), b["b"].to_numpy()
-    shells = b.groupby(["piece", "cell"], as_index=False).agg(lo=("depth", "min"), hi=("depth", "max"))
-    pieces, starts = np.unique(shells["piece"], return_index=True)
-    of_row = np.searchsorted(pieces, b["piece"])
+    xb, ids = np.stack(b["xb"]), b["b"].to_numpy()
     middle = xb.mean(axis=0)
     norms = ((xb - middle) ** 2).sum(axis=1)
-    for start in range(0, len(a), _COMPARED_AT_ONCE):
-        rows, x = a.iloc[start:start + _COMPARED_AT_ONCE], xa[start:start + _COMPARED_AT_ONCE]
-        r = rows["r"].to_numpy()
-        near = np.logical_or.reduceat(_reached(x, rows["cell"].to_numpy(), r, centres, shells).any(axis=0), starts)
-        chosen = np.nonzero(near[of_row])[0]
-        if not len(chosen):
-            continue
+    for part, chosen in comparisons(a, b, centres):
+        rows = a.iloc[part]
+        x, r = np.stack(rows["xa"]), rows["r"].to_numpy()
         size = ((x - middle) ** 2).sum(axis=1)
         gaps = size[:, None] + norms[chosen] - 2 * (x - middle) @ (xb[chosen] - middle).T
         gaps[rows["a"].to_numpy()[:, None] == ids[chosen]] = np.inf
@@ -155,6 +171,7 @@ def candidate_pairs(vectors: DataFrame, k: int, seed: int = config.SEED) -> Data
     m = min(MAX_CENTRES, max(n // VECTORS_PER_CENTRE, 1))
     chosen = vectors.orderBy(F.xxhash64(F.lit(int(seed)), "vid"), "vid").limit(m).collect()
     centres = np.array([row["x"] for row in chosen], dtype=float)
+    centres = in_chain(centres) if len(centres) else centres
     base = _pieces(vectors, centres, k).withColumn("tile", F.floor(F.col("piece") / F.lit(PIECES_PER_TILE)))
     b = base.select(F.col("vid").alias("b"), F.col("x").alias("xb"), F.col("c").alias("cb"), "cell", "depth",
                     "piece", "tile")

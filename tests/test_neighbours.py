@@ -83,3 +83,17 @@ def test_neighbours_across_tiles(spark, monkeypatch):
     for r in nearest_neighbours(_table(spark, x, np.ones(300)), K).collect():
         got.setdefault(r["vid"], {})[r["first"]] = r["nid"]
     assert got == {i: _slots(x, np.ones(300, dtype=int), i, K) for i in range(300)}
+
+
+def test_few_vectors_of_a_tile_are_compared(clustered):
+    x, _ = clustered
+    n = len(x)
+    centres = neighbours.in_chain(x[np.random.default_rng(1).choice(n, n // 16, replace=False)])
+    gaps = np.linalg.norm(x[:, None] - centres, axis=2)
+    cell, depth = gaps.argmin(axis=1), gaps.min(axis=1)
+    order = np.lexsort((depth, cell))
+    rows = pd.DataFrame({"vid": order, "x": list(x[order]), "c": 1, "need": K, "cell": cell[order],
+                         "depth": depth[order], "piece": np.minimum(np.arange(n) // ROWS_PER_PIECE, n // ROWS_PER_PIECE - 1)})
+    a = neighbours._bounds(rows).rename(columns={"vid": "a", "x": "xa"})
+    compared = neighbours.comparisons(a, rows.rename(columns={"vid": "b", "x": "xb"}), centres)
+    assert sum(len(a.iloc[part]) * len(chosen) for part, chosen in compared) < 0.1 * n ** 2
