@@ -13,7 +13,7 @@ A cross-validated search fits every (C, fold) pair: thousands of small models ov
 evaluates all active models on its rows and emits, per model, the loss and gradient summed over
 its rows (57 numbers for 56 weights); a grouped vector sum combines the tasks. The driver keeps
 only weights and optimiser state, whose size depends on the grid, not on the data. Every model starts
-from the fit of its penalty on all rows and uses the Hessian there: L2 models in L-BFGS steps, L1 models
+from the fit of its penalty on all rows and uses the Hessian there: L2 models in Newton steps, L1 models
 in proximal Newton steps by coordinate descent. Models that need it go on with Hessians of their own.
 """
 
@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ ALL_ROWS = -1
 # Most rows per task in the many-model passes; larger inputs are spread over more tasks.
 ROWS_PER_TASK = 50_000
 # Rows times models that a task scores at once.
-MAX_CELLS = 2_000_000
+MAX_CELLS = 500_000
 # Models whose Hessians a task sums up at once.
 HESSIANS_AT_ONCE = 512
 
@@ -102,11 +102,13 @@ def l1_objective(X: np.ndarray, y01: np.ndarray, w: np.ndarray, b: float, c: flo
 
 def _share_wrong(margin: np.ndarray) -> np.ndarray:
     """The probability a model gives to the wrong label, exact however small it is."""
-    return np.exp(-np.logaddexp(0.0, margin))
+    with np.errstate(over="ignore"):
+        return 1.0 / (1.0 + np.exp(margin))
 
 
-def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Summed loss and gradient of each point (a weight vector with its held-out fold).
+def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray, losses: bool = True
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """Summed loss (0 without ``losses``) and gradient of each point (a weight vector with its held-out fold).
 
     Rows whose fold equals the point's held fold are left out of that point's sums.
     """
@@ -123,14 +125,20 @@ def _pass(data: DataFrame, points: np.ndarray, held: np.ndarray) -> tuple[np.nda
             X = np.vstack(pdf["x"].to_numpy())
             X1 = np.hstack([X, np.ones((len(X), 1))])
             side = 2.0 * pdf["y"].to_numpy(dtype=float) - 1.0
+            signed = X1 * side[:, None]
             fold = pdf["fold"].to_numpy()
+            present = np.unique(fold)
             block = max(1, MAX_CELLS // len(X))
             for start in range(0, q, block):
                 own = slice(start, start + block)
-                mask = (fold[:, None] != H[None, own]).astype(float)
-                M = (X1 @ P[own].T) * side[:, None]
-                loss[own] += (mask * np.logaddexp(0.0, -M)).sum(axis=0)
-                grad[own] -= (mask * side[:, None] * _share_wrong(M)).T @ X1
+                M = signed @ P[own].T
+                wrong = _share_wrong(M)
+                for k in np.intersect1d(present, H[own]):
+                    out = np.ix_(fold == k, H[own] == k)
+                    wrong[out], M[out] = 0.0, np.inf
+                if losses:
+                    loss[own] += np.logaddexp(0.0, -M).sum(axis=0)
+                grad[own] -= wrong.T @ signed
         stats = np.hstack([loss[:, None], grad])
         yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(stats)})
 
@@ -160,16 +168,26 @@ def fit_grid(df: DataFrame, features, label: str, fold_col: str | None, specs,
     rows = prepare_rows(df, features, label, fold_col)
     n = rows.count()
     parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_TASK))
-    data = rows.repartition(parts).persist()
+    # By fold, so that a task sums up few folds apart; the hash splits large ones.
+    data = rows.repartitionByRange(parts, "fold", F.xxhash64("x")).persist()
     lam = 1.0 / np.array([c for c, _ in specs], dtype=float)
     held = np.array([fold for _, fold in specs], dtype=int)
     pen = np.append(np.ones(len(features)), 0.0)
     try:
-        return (_l1_grid if penalty == "l1" else _lbfgs)(data, held, lam, pen)
+        return (_l1_grid if penalty == "l1" else _l2_grid)(data, held, lam, pen)
     finally:
         data.unpersist()
 
 
+def _moments(A: np.ndarray, side: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Loss, gradient and upper half of the Hessian at ``w``, summed over the rows of ``A``."""
+    margin = side * (A @ w)
+    wrong = _share_wrong(margin)
+    hessian = A.T @ (A * (wrong * _share_wrong(-margin))[:, None])
+    return np.concatenate([[np.logaddexp(0.0, -margin).sum()], -(A.T @ (side * wrong)),
+                           hessian[np.triu_indices(len(w))]])
+
+
 def _curvature(data: DataFrame, points: np.ndarray, held: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Summed loss, gradient and Hessian of each weight vector over the rows outside its held fold."""
@@ -186,13 +204,8 @@ def _curvature(data: DataFrame, points: np.ndarray, held: np.ndarray
             side = 2.0 * pdf["y"].to_numpy(dtype=float) - 1.0
             fold = pdf["fold"].to_numpy()
             for k in range(q):
-                own = fold != held[k]
-                A, t = X1[own], side[own]
-                margin = t * (A @ points[k])
-                wrong = _share_wrong(margin)
-                out[k, 0] += np.logaddexp(0.0, -margin).sum()
-                out[k, 1:d1 + 1] -= A.T @ (t * wrong)
-                out[k, d1 + 1:] += (A.T @ (A * (wrong * _share_wrong(-margin))[:, None]))[upper]
+                own = slice(None) if held[k] == ALL_ROWS else fold != held[k]
+                out[k] += _moments(X1[own], side[own], points[k])
         yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(out)})
 
     rows = (data.mapInPandas(fn, "point long, v array<double>")
@@ -241,104 +254,101 @@ def _newton(data: DataFrame, start: np.ndarray, lams: np.ndarray, held: np.ndarr
     return w, inverse
 
 
+def _in_tolerances(error: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """The largest estimated error of a weight as a multiple of the allowed one: 1e-4 of the weight, or 1e-6."""
+    return (np.abs(error) / np.maximum(1e-4 * np.abs(w), 1e-6)).max(-1)
+
+
 def _settled(error: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Whether an estimated error is well within 1e-4 of each weight, or 1e-6."""
-    return (np.abs(error) <= 0.1 * np.maximum(1e-4 * np.abs(w), 1e-6)).all(-1)
+    """Whether an estimated error is well within the allowed one."""
+    return _in_tolerances(error, w) <= 0.1
 
 
-def _lbfgs(data, held, lam, pen, max_iter: int = 40, history: int = 10):
-    """Fit all models from the solution over all rows, which a held-out fold moves only a little.
+def _fold_moments(data: DataFrame, points: np.ndarray) -> DataFrame:
+    """(c, fold, s): gradient and upper half of the Hessian at ``points[c]``, summed over the rows of the fold."""
+    def fn(it):
+        sums = {}
+        for pdf in it:
+            side, folds = 2.0 * pdf["y"].to_numpy(dtype=float) - 1.0, pdf["fold"].to_numpy()
+            for k in np.unique(folds):
+                own = folds == k
+                A = np.vstack(pdf["x"].to_numpy()[own])
+                A = np.hstack([A, np.ones((len(A), 1))])
+                sums[k] = sums.get(k, 0.0) + np.stack([_moments(A, side[own], w)[1:] for w in points])
+        for k, v in sums.items():
+            yield pd.DataFrame({"c": np.arange(len(points)), "fold": int(k), "v": list(v)})
+
+    return (data.mapInPandas(fn, "c long, fold long, v array<double>")
+                .groupBy("c", "fold").agg(vector_to_array(Summarizer.sum(array_to_vector("v"))).alias("s")))
 
-    The Hessian there serves every fold of the same penalty as the first guess of the curvature.
-    A model stops when its next step with that guess is within the stated accuracy, or after ``max_iter``
-    steps. Where a fold decides whether the classes can be separated, the guess is far off. So every model
-    is then checked with its own Hessian, and goes on with Newton's method if it is not there yet.
+
+def _own_steps(moments: DataFrame, grad: np.ndarray, hess: np.ndarray, slopes: np.ndarray | None, held: np.ndarray,
+               which: np.ndarray) -> np.ndarray:
+    """Newton steps of all models, each with the Hessian of its penalty less that of its held-out fold.
+
+    ``grad`` and ``hess`` are those of each penalty over all rows, ``slopes`` the models' own gradients; without
+    these, the gradient is that of all rows less the fold's.
     """
-    d1 = len(pen)
-    lams, which = np.unique(lam, return_inverse=True)
-    start, inverse = _newton(data, np.zeros((len(lams), d1)), lams, np.full(len(lams), ALL_ROWS), pen)
-    m = len(held)
-    w = start[which]
-
-    def precondition(v, idx):
-        out = np.empty_like(v)
-        for c in np.unique(which[idx]):
-            own = which[idx] == c
-            out[own] = v[own] @ inverse[c]
-        return out
+    d1 = grad.shape[1]
+    upper = np.triu_indices(d1)
+    models = pd.DataFrame({"c": which, "fold": held, "id": np.arange(len(held))})
 
-    def done(idx):
-        return _settled(precondition(g[idx], idx), w[idx])
-
-    loss, grad = _pass(data, w, held)
-    f = loss + 0.5 * lam * ((w * pen) ** 2).sum(1)
-    g = grad + lam[:, None] * w * pen
-    S = np.zeros((m, history, d1))
-    Y = np.zeros((m, history, d1))
-    rho = np.zeros((m, history))
-    count = np.zeros(m, dtype=int)
-    active = ~done(np.arange(m))
-    step = np.ones(m)
-    direction = np.zeros((m, d1))
-
-    def two_loop(idx):
-        q = g[idx].copy()
-        alpha = np.zeros((len(idx), history))
-        k = count[idx]
-        for j in range(history - 1, -1, -1):
-            ok = j >= history - np.minimum(k, history)
-            slot = (k - 1 - (history - 1 - j)) % history
-            s_j = S[idx, slot]
-            y_j = Y[idx, slot]
-            r_j = rho[idx, slot]
-            a = np.where(ok, r_j * (s_j * q).sum(1), 0.0)
-            alpha[:, j] = a
-            q -= a[:, None] * y_j
-        r = precondition(q, idx)
-        for j in range(history):
-            ok = j >= history - np.minimum(k, history)
-            slot = (k - 1 - (history - 1 - j)) % history
-            s_j = S[idx, slot]
-            y_j = Y[idx, slot]
-            r_j = rho[idx, slot]
-            beta = np.where(ok, r_j * (y_j * r).sum(1), 0.0)
-            r += s_j * (alpha[:, j] - beta)[:, None]
-        return -r
-
-    idx = np.nonzero(active)[0]
-    if len(idx):
-        direction[idx] = two_loop(idx)
-    for _ in range(max_iter):
-        idx = np.nonzero(active)[0]
-        if not len(idx):
-            break
-        trial = w[idx] + step[idx, None] * direction[idx]
-        t_loss, t_grad = _pass(data, trial, held[idx])
-        t_f = t_loss + 0.5 * lam[idx] * ((trial * pen) ** 2).sum(1)
-        t_g = t_grad + lam[idx, None] * trial * pen
-        slope = (g[idx] * direction[idx]).sum(1)
-        rounding = 1e-12 * np.maximum(1.0, np.abs(f[idx]))
-        accept = (t_f <= f[idx] + 1e-4 * step[idx] * slope + rounding) | (step[idx] < 1e-12) | (slope >= 0)
-        for pos, i in enumerate(idx):
-            if not accept[pos]:
-                step[i] *= 0.5
-                continue
-            s = trial[pos] - w[i]
-            yv = t_g[pos] - g[i]
-            sy = float(s @ yv)
-            w[i], f[i], g[i] = trial[pos], t_f[pos], t_g[pos]
-            if sy > 1e-12 * max(1.0, float(yv @ yv)):
-                slot = count[i] % history
-                S[i, slot], Y[i, slot], rho[i, slot] = s, yv, 1.0 / sy
-                count[i] += 1
-            step[i] = 1.0
-        active[idx[accept]] = ~done(idx[accept])
-        moved = np.array([i for pos, i in enumerate(idx) if accept[pos] and active[i]], dtype=int)
-        if len(moved):
-            direction[moved] = two_loop(moved)
-    for k in range(0, m, HESSIANS_AT_ONCE):
-        b = slice(k, k + HESSIANS_AT_ONCE)
-        w[b], _ = _newton(data, w[b], lam[b], held[b], pen)
+    def fn(it):
+        for pdf in it:
+            own = pdf.merge(models, on=["c", "fold"])
+            for start in range(0, len(own), HESSIANS_AT_ONCE):
+                part = own.iloc[start:start + HESSIANS_AT_ONCE]
+                c, sums = part["c"].to_numpy(), np.stack(part["s"])
+                h = np.zeros((len(part), d1, d1))
+                h[:, upper[0], upper[1]] = h[:, upper[1], upper[0]] = sums[:, d1:]
+                g = grad[c] - sums[:, :d1] if slopes is None else slopes[part["id"].to_numpy()]
+                step = np.linalg.pinv(hess[c] - h, hermitian=True) @ g[:, :, None]
+                yield pd.DataFrame({"id": part["id"].to_numpy(), "v": list(step[:, :, 0])})
+
+    g = grad[which] if slopes is None else slopes
+    steps = (np.linalg.pinv(hess, hermitian=True)[which] @ g[:, :, None])[:, :, 0]
+    for r in moments.mapInPandas(fn, "id long, v array<double>").collect():
+        steps[r["id"]] = r["v"]
+    return steps
+
+
+def _l2_grid(data, held, lam, pen, max_iter: int = 8):
+    """Fit all L2 models, starting each from the solution of its penalty over all rows.
+
+    There, the Hessian without a fold is that of all rows less the fold's, so that one pass over the rows gives
+    the first Newton step of all models, and the same Hessians serve the next steps. A model is done when its
+    step is well within the stated accuracy. Where a fold decides whether the classes can be separated, steps
+    do not shrink by half each time; such models go on with Newton's method and Hessians of their own.
+    """
+    lams, which = np.unique(lam, return_inverse=True)
+    everything = np.full(len(lams), ALL_ROWS)
+    start, _ = _newton(data, np.zeros((len(lams), len(pen))), lams, everything, pen)
+    _, grad, hess = _curvature(data, start, everything)
+    grad = grad + lams[:, None] * start * pen
+    hess = hess + lams[:, None, None] * np.diag(pen)
+    moments = _fold_moments(data, start).persist()
+    try:
+        w = start[which]
+        step = _own_steps(moments, grad, hess, None, held, which)
+        w -= step
+        size = _in_tolerances(step, w)
+        going, done = np.arange(len(w)), np.zeros(len(w), dtype=bool)
+        for _ in range(max_iter):
+            _, slopes = _pass(data, w[going], held[going], losses=False)
+            slopes += lam[going, None] * w[going] * pen
+            step = _own_steps(moments, grad, hess, slopes, held[going], which[going])
+            w[going] -= step
+            last, size[going] = size[going], _in_tolerances(step, w[going])
+            done[going] = size[going] <= 0.1
+            going = going[~done[going] & (size[going] <= 0.5 * last)]
+            if not len(going):
+                break
+    finally:
+        moments.unpersist()
+    rest = np.nonzero(~done)[0]
+    for k in range(0, len(rest), HESSIANS_AT_ONCE):
+        b = rest[k:k + HESSIANS_AT_ONCE]
+        w[b], _ = _newton(data, start[which[b]], lam[b], held[b], pen)
     return w
 
 

@@ -209,3 +209,22 @@ def test_fold_metrics_match_brute_force(spark, monkeypatch):
             fp = sum(1 for y, s in sel if y == 0 and s >= t)
             total += sum(1 for y, s in sel if y == 1 and s == t) / len(pos) * tp / (tp + fp)
         assert ap[key] == pytest.approx(total)
+
+
+def test_held_out_folds_share_the_hessians_of_their_penalty(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.random((2000, 3))
+    y = rng.random(2000) < 1 / (1 + np.exp(1 - 2 * x[:, 0]))
+    rows = [(*map(float, r), int(t), i % 5) for i, (r, t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y int, fold int")
+    fitted, original = set(), logistic._curvature
+    monkeypatch.setattr(logistic, "_curvature", lambda data, points, held: (
+        fitted.update(map(int, held)), original(data, points, held))[1])
+    specs = logistic.grid_specs([0.1, 10.0], 5)
+    weights = logistic.fit_grid(df, ["a", "b", "c"], "y", "fold", specs)
+    assert fitted == {logistic.ALL_ROWS}
+    X = np.hstack([x, np.ones((2000, 1))])
+    for (c, fold), w in zip(specs, weights):
+        kept = np.arange(2000) % 5 != fold
+        slope = X[kept].T @ (1 / (1 + np.exp(-X[kept] @ w)) - y[kept]) + np.append(w[:3], 0) / c
+        assert np.abs(slope).max() < 1e-3
