@@ -32,6 +32,8 @@ from propensity.sources.storage import (remove_version, shared_work_dir, write_a
 
 AS_OF = config.DEFAULT_AS_OF
 LABEL = config.LABEL
+# Most rows of a fold that one task ranks whole; larger folds are ranked by ranges of the score.
+MAX_ROWS_PER_FOLD = 200_000
 
 
 # --- stand-in scored set and metric jobs -----------------------------------------------------
@@ -242,6 +244,38 @@ def fold_metrics(scored: DataFrame, metric: str = "roc_auc") -> DataFrame:
     return agg.select(*model, (F.col("_s") / F.col("p")).alias("metric"))
 
 
+def rank_quality(label: np.ndarray, score: np.ndarray, metric: str = "roc_auc") -> float:
+    """ROC area or average precision of scores; equal scores count as one threshold."""
+    order = np.argsort(score if metric == "roc_auc" else -score)
+    score, pos = score[order], np.cumsum(label[order], dtype=float)
+    last = np.append(np.nonzero(np.diff(score))[0], len(score) - 1)
+    upto, rank = pos[last], last + 1.0
+    hits = np.diff(upto, prepend=0.0)
+    if metric == "roc_auc":
+        neg = rank - upto
+        misses = np.diff(neg, prepend=0.0)
+        return float((hits * (neg - 0.5 * misses)).sum() / (upto[-1] * neg[-1]))
+    return float((hits * upto / rank).sum() / upto[-1])
+
+
+def whole_fold_metrics(folded: DataFrame, features, weights: np.ndarray, cs, folds: int, metric: str = "roc_auc"
+                       ) -> DataFrame:
+    """What :func:`fold_metrics` gives for the held-out scores, with a task for each fold.
+
+    Only the rows of a fold travel, not their scores under every C.
+    """
+    by_c = np.asarray(weights).reshape(len(cs), folds, -1)
+
+    def fn(pdf):
+        X, y, fold = np.vstack(pdf["x"].to_numpy()), pdf["y"].to_numpy(), int(pdf["fold"].iloc[0])
+        found = [rank_quality(y, 0.5 * (1.0 + np.tanh(0.5 * ((X * w[:-1]).sum(1) + w[-1]))), metric)
+                 for w in by_c[:, fold]]
+        return pd.DataFrame({"c_index": np.arange(len(cs), dtype=np.int32), "fold": np.int32(fold), "metric": found})
+
+    rows = logistic.prepare_rows(folded, features, LABEL, "fold")
+    return rows.groupBy("fold").applyInPandas(fn, "c_index int, fold int, metric double")
+
+
 def penalty_search(train: DataFrame, features, cs=None, folds: int = config.CV_FOLDS,
                    seed: int = config.SEED, metric: str = "roc_auc", penalty: str = "l2"
                    ) -> tuple[DataFrame, float]:
@@ -257,8 +291,11 @@ def penalty_search(train: DataFrame, features, cs=None, folds: int = config.CV_F
         folded = write_once(folded, scratch)
         specs = logistic.grid_specs(cs, folds)
         weights = logistic.fit_grid(folded, features, LABEL, "fold", specs, penalty)
-        scored = _validation_scores(folded, features, weights, cs, folds)
-        per_c = (fold_metrics(scored, metric).groupBy("c_index")
+        if folded.count() <= folds * MAX_ROWS_PER_FOLD:
+            per_fold = whole_fold_metrics(folded, features, weights, cs, folds, metric)
+        else:
+            per_fold = fold_metrics(_validation_scores(folded, features, weights, cs, folds), metric)
+        per_c = (per_fold.groupBy("c_index")
                  .agg(F.avg("metric").alias("mean_metric")).collect())
     finally:
         remove_version(spark, scratch)

@@ -228,3 +228,17 @@ def test_held_out_folds_share_the_hessians_of_their_penalty(spark, monkeypatch):
         kept = np.arange(2000) % 5 != fold
         slope = X[kept].T @ (1 / (1 + np.exp(-X[kept] @ w)) - y[kept]) + np.append(w[:3], 0) / c
         assert np.abs(slope).max() < 1e-3
+
+
+@pytest.mark.parametrize("metric", ["roc_auc", "average_precision"])
+def test_folds_are_ranked_without_a_row_per_score(planted, metric):
+    from propensity.plans.modelling import _validation_scores, fold_metrics, whole_fold_metrics
+
+    X, _, _, df = planted
+    feats, cs = [f"f{i}" for i in range(X.shape[1])], [0.01, 1.0]
+    weights = np.random.default_rng(3).normal(size=(6, X.shape[1] + 1))
+    weights[0] = 0.0  # all scores of this model tie
+    whole = whole_fold_metrics(df, feats, weights, cs, 3, metric).collect()
+    split = fold_metrics(_validation_scores(df, feats, weights, cs, 3), metric).collect()
+    assert len(whole) == 6
+    assert {r[:2]: pytest.approx(r[2], abs=1e-12) for r in split} == {r[:2]: r[2] for r in whole}
