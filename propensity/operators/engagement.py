@@ -8,18 +8,20 @@ view anywhere in the cohort, the cohort-wide measure the model was designed arou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from propensity import config
 from propensity.functions.classify import page_category
-from propensity.functions.ordering import previous_time
+from propensity.functions.ordering import checked_broadcast, previous_time
 from propensity.functions.time import shift_hours, truncate
 
 HIT_KEYS = ("member_id", "access_id", "page_type", "url", "max_py", "hit_time")
 # Total order of early page views: time, then the remaining keys, NULLs first.
 HIT_ORDER = [("hit_time", True), ("access_id", True), ("member_id", True), ("max_py", True),
              ("page_type", True), ("url", True)]
+# Most tracking identities of a cohort that are sent to every task; more are shuffled with the page views.
+MAX_BROADCAST_IDENTITIES = 2_000_000
 
 
 def cohort_identities(cohort: DataFrame, users: DataFrame) -> DataFrame:
@@ -42,7 +44,8 @@ def early_hits(cohort: DataFrame, users: DataFrame, access_logs: DataFrame, scro
     if latest_signup is not None:
         hits = hits.where(F.col("hit_time") < shift_hours(latest_signup, hours + 1))
     window_end = shift_hours(truncate("hour", "created"), hours + 1)
-    joined = (cohort_identities(cohort, users)
+    identities = checked_broadcast(cohort_identities(cohort, users), MAX_BROADCAST_IDENTITIES)
+    joined = (identities
               .join(hits, "user_id", "inner")
               .where(F.col("hit_time") < window_end))
     if min_hours is not None:
@@ -55,21 +58,36 @@ def hit_gaps(hits: DataFrame, scope: str = "global", bucket_seconds: int = 3600)
     """Adds ``gap_seconds``: whole seconds since the previous early page view.
 
     ``scope="global"`` orders the whole cohort's page views (the previous view may be another
-    member's); ``scope="member"`` restarts the order for each member. NULL for the first view.
+    member's); ``scope="member"`` restarts the order for each member. NULL for the first view. Takes the
+    rows of :func:`categorised` too.
     """
     parts = ("member_id",) if scope == "member" else ()
-    prev = previous_time(hits, "hit_time", HIT_ORDER, "_prev_time", bucket_seconds, parts)
+    order = [*HIT_ORDER[:4], ("place", True)] if "place" in hits.columns else HIT_ORDER
+    prev = previous_time(hits, "hit_time", order, "_prev_time", bucket_seconds, parts)
     gap = F.timestamp_diff("SECOND", truncate("second", "_prev_time"), truncate("second", "hit_time"))
     return prev.withColumn("gap_seconds", gap).drop("_prev_time")
 
 
+def categorised(hits: DataFrame) -> DataFrame:
+    """Page views with ``category`` and ``place`` instead of page type and URL, which are long.
+
+    ``place`` numbers the views that :data:`HIT_ORDER` tells apart by page type or URL only, in that order.
+    """
+    same = Window.partitionBy("access_id", "hit_time", "member_id", "max_py")
+    order = [F.col(c).asc_nulls_first() for c in ("page_type", "url")]
+    return hits.select("member_id", "access_id", "max_py", "hit_time",
+                       page_category("page_type", "url").alias("category"),
+                       F.row_number().over(same.orderBy(*order)).alias("place"))
+
+
 def page_engagement(gaps: DataFrame) -> DataFrame:
     """Per member and page category: distinct views, summed scroll depth and summed gaps.
 
     A view with two recorded depths counts once in ``hit`` and twice in ``trajectory``.
     """
-    return (gaps.withColumn("category", page_category("page_type", "url"))
-                .groupBy("member_id", F.col("category").alias("page_type"))
+    if "category" not in gaps.columns:
+        gaps = gaps.withColumn("category", page_category("page_type", "url"))
+    return (gaps.groupBy("member_id", F.col("category").alias("page_type"))
                 .agg(F.count_distinct("access_id").alias("hit"),
                      F.sum("max_py").alias("trajectory"),
                      F.sum("gap_seconds").alias("stay")))

@@ -129,7 +129,10 @@ class PropensityRun:
         return engagement.hit_gaps(early)
 
     def engagement(self, stage: str, **kw) -> DataFrame:
-        return engagement.page_engagement(self.hit_gaps(stage, **kw))
+        """Engagement over the early page views, which are written without the long page columns."""
+        early = write_and_reload_parquet(engagement.categorised(self.early_hits(stage, **kw)),
+                                         self.path(stage, "categorised_hits"))
+        return engagement.page_engagement(engagement.hit_gaps(early))
 
     # -- profile -------------------------------------------------------------------------------
     def profile(self, stage: str) -> DataFrame:

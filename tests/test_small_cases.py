@@ -109,3 +109,16 @@ def test_pivot_keeps_every_column_and_drops_all_null_measures(spark):
 
 def test_minmax_constant_feature_is_zero():
     assert features.minmax_expr("x", 3.0, 3.0)._jc.toString() == "0.0"
+
+
+def test_engagement_needs_no_urls_after_classification(spark):
+    rows = [(1, 10, "edit", "/edit/hope/", 5, 0), (1, 10, "detail", None, 5, 0), (1, 10, None, "/a", 5, 0),
+            (2, 10, "detail", "/b", 7, 0), (2, 11, "detail", "/b", None, 90), (1, 9, "login", "/c", 3, 90),
+            (1, 9, "detail", "/c", 3, 90), (2, 12, "detail", "/d", 1, 4000)]
+    hits = (spark.createDataFrame(rows, "member_id long, access_id long, page_type string, url string, max_py long, s int")
+            .selectExpr("* except (s)", "timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, s) as hit_time"))
+    short = engagement.categorised(hits)
+    assert not {"page_type", "url"} & set(short.columns)
+    expected = engagement.page_engagement(engagement.hit_gaps(hits)).collect()
+    assert sorted(engagement.page_engagement(engagement.hit_gaps(short)).collect()) == sorted(expected)
+    assert sum(r["stay"] or 0 for r in expected) == 4000
