@@ -14,7 +14,7 @@ evaluates all active models on its rows and emits, per model, the loss and gradi
 its rows (57 numbers for 56 weights); a grouped vector sum combines the tasks. The driver keeps
 only weights and optimiser state, whose size depends on the grid, not on the data. Every model starts
 from the fit of its penalty on all rows and uses the Hessian there: L2 models in Newton steps, L1 models
-in proximal Newton steps by coordinate descent. Models that need it go on with Hessians of their own.
+in proximal Newton steps. Models that need it go on with Hessians of their own.
 """
 
 from __future__ import annotations
@@ -352,161 +352,140 @@ def _l2_grid(data, held, lam, pen, max_iter: int = 8):
     return w
 
 
-def _l1_step(w: np.ndarray, grad: np.ndarray, hess: np.ndarray, which: np.ndarray, lam: np.ndarray,
-             pen: np.ndarray, sweeps: int = 500) -> np.ndarray:
-    """Minimise each model's quadratic approximation plus its L1 penalty by coordinate descent.
+def _l1_step(w: np.ndarray, grad: np.ndarray, hess: np.ndarray, cost: np.ndarray, enough: float
+             ) -> tuple[np.ndarray, float]:
+    """The minimum of a model's quadratic approximation plus its L1 penalty, and how far it lies below ``w``.
 
-    ``hess[which[i]]`` is the Hessian of model ``i``. A sweep updates one coordinate of all models at a
-    time, and models whose weights have settled drop out.
+    The weights that are not zero move together to the minimum for their signs, or to the best point before it
+    where one of them changes its sign. When they are done, the zero weight that promises most joins them. Ends
+    when no move gains ``enough``. However close to singular the Hessian is, this takes few moves.
     """
-    columns = np.ascontiguousarray(hess.transpose(2, 0, 1))
-    new, slope = w.copy(), grad.copy()
-    idx = np.arange(len(w))
-    for _ in range(sweeps):
-        largest = np.zeros(len(idx))
-        for j in range(len(pen)):
-            column = columns[j][which[idx]]
-            curve = np.maximum(column[:, j], 1e-300)
-            target = new[idx, j] - slope[idx, j] / curve
-            moved = np.sign(target) * np.maximum(np.abs(target) - pen[j] * lam[idx] / curve, 0.0) - new[idx, j]
-            moved = np.where(column[:, j] > 0, moved, 0.0)
-            new[idx, j] += moved
-            slope[idx] += moved[:, None] * column
-            largest = np.maximum(largest, curve * moved ** 2)
-        scale = np.abs((grad[idx] * (new[idx] - w[idx])).sum(1))
-        idx = idx[largest > 1e-10 * scale]
+    d1 = len(w)
+    hess = hess + (1e-13 * np.trace(hess) + 1e-300) * np.eye(d1)
+    x, slope, curve = w.copy(), grad.copy(), np.diag(hess)
+
+    def newton_move(on, sign):
+        own = np.nonzero(on)[0]
+        pull = (slope + cost * sign)[own]
+        move = -np.linalg.solve(hess[np.ix_(own, own)], pull)
+        return own, move, -0.5 * float(pull @ move)
+
+    for _ in range(20 * d1):
+        on, sign = (x != 0) | (cost == 0), np.sign(x)
+        own, move, promise = newton_move(on, sign)
+        if promise <= enough:
+            excess = np.where(on, 0.0, np.maximum(np.abs(slope) - cost, 0.0))
+            promises = 0.5 * excess ** 2 / curve
+            best = np.argmax(promises)
+            if promises[best] <= enough:
+                break
+            on[best], sign[best] = True, -np.sign(slope[best])
+            own, move, _ = newton_move(on, sign)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            turn = np.where((cost[own] > 0) & (x[own] != 0), -x[own] / move, np.inf)
+        stops = np.append(turn[(turn > 0) & (turn < 1)], 1.0)
+        bend = move @ hess[np.ix_(own, own)] @ move
+        values = (stops * (slope[own] @ move) + 0.5 * stops ** 2 * bend
+                  + np.abs(x[own] + stops[:, None] * move) @ cost[own])
+        stop = stops[np.argmin(values)]
+        x[own] = np.where(turn == stop, 0.0, x[own] + stop * move)
+        slope = grad + hess @ (x - w)
+    gain = -(grad @ (x - w) + 0.5 * (x - w) @ hess @ (x - w) + cost @ (np.abs(x) - np.abs(w)))
+    return x, float(gain)
+
+
+def _l1_newton(data: DataFrame, start: np.ndarray, lams: np.ndarray, held: np.ndarray, pen: np.ndarray,
+               max_iter: int = 200) -> np.ndarray:
+    """Proximal Newton steps for each model with its own Hessian, until a step promises under 1e-7 of the objective.
+
+    A step that does not lower the objective is halved. Raises ``RuntimeError`` if a model is not done
+    after ``max_iter`` steps.
+    """
+    q = len(start)
+    w, kept, move = start.copy(), start.copy(), np.zeros_like(start)
+    best, step = np.full(q, np.inf), np.ones(q)
+    active = np.ones(q, dtype=bool)
+    for _ in range(max_iter):
+        idx = np.nonzero(active)[0]
         if not len(idx):
-            break
-    return new
+            return kept
+        loss, grad, hess = _curvature(data, w[idx], held[idx])
+        for k, i in enumerate(idx):
+            cost = lams[i] * pen
+            f = loss[k] + float(cost @ np.abs(w[i]))
+            if f > best[i] * (1 + 1e-12):
+                step[i] *= 0.5
+                w[i] = kept[i] + step[i] * move[i]
+                continue
+            best[i], kept[i], step[i] = f, w[i].copy(), 1.0
+            w[i], gain = _l1_step(kept[i], grad[k], hess[k], cost, 1e-12 * f)
+            move[i] = w[i] - kept[i]
+            active[i] = gain > 1e-7 * f
+    if active.any():
+        raise RuntimeError(f"{int(active.sum())} of {q} L1 models did not converge in {max_iter} Newton steps")
+    return kept
 
 
-def _l1_steps(data: DataFrame, w, grad, hess, which, lam, pen) -> np.ndarray:
-    """:func:`_l1_step` for all models, dealt out to tasks if they are many."""
-    if len(w) <= HESSIANS_AT_ONCE:
-        return _l1_step(w, grad, hess, which, lam, pen)
+def _own_l1_steps(moments: DataFrame, hess: np.ndarray, w: np.ndarray, value: np.ndarray, slopes: np.ndarray,
+                  lam: np.ndarray, pen: np.ndarray, held: np.ndarray, which: np.ndarray
+                  ) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_l1_step` for all models, each with the Hessian of its penalty less that of its held-out fold."""
+    d1 = len(pen)
+    upper = np.triu_indices(d1)
+    models = pd.DataFrame({"c": which, "fold": held, "id": np.arange(len(held))})
 
     def fn(it):
         for pdf in it:
-            own = pdf["id"].to_numpy()
-            new = _l1_step(w[own], grad[own], hess, which[own], lam[own], pen)
-            yield pd.DataFrame({"id": own, "v": list(new)})
-
-    spark = data.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, -(-len(w) // HESSIANS_AT_ONCE))
-    out = np.empty_like(w)
-    for r in spark.range(0, len(w), 1, parts).mapInPandas(fn, "id long, v array<double>").collect():
-        out[r["id"]] = r["v"]
-    return out
-
+            own = pdf.merge(models, on=["c", "fold"])
+            found = []
+            for c, i, sums in zip(own["c"], own["id"], own["s"]):
+                h = np.zeros((d1, d1))
+                h[upper] = h.T[upper] = sums[d1:]
+                new, gain = _l1_step(w[i], slopes[i], hess[c] - h, lam[i] * pen, 1e-12 * value[i])
+                found.append(np.append(new, gain))
+            if found:
+                yield pd.DataFrame({"id": own["id"], "v": found})
+
+    new, gain = w.copy(), np.full(len(w), np.inf)
+    for r in moments.mapInPandas(fn, "id long, v array<double>").collect():
+        new[r["id"]], gain[r["id"]] = r["v"][:-1], r["v"][-1]
+    return new, gain
 
-def _dual_values(data: DataFrame, w: np.ndarray, held: np.ndarray, lam: np.ndarray, pen: np.ndarray) -> np.ndarray:
-    """A lower bound of each L1 model's minimum, from the dual point that its residuals suggest.
 
-    Residuals of the two labels are scaled to the same sum, which the free intercept asks for, and then
-    together until no feature's sum exceeds the penalty.
-    """
-    q, d1 = w.shape
-
-    def by_label(scales):
-        def fn(it):
-            out = np.zeros((q, 2 * d1 if scales is None else 1))
-            for pdf in it:
-                if not len(pdf):
-                    continue
-                X = np.vstack(pdf["x"].to_numpy())
-                X1 = np.hstack([X, np.ones((len(X), 1))])
-                label, fold = pdf["y"].to_numpy(dtype=int), pdf["fold"].to_numpy()
-                block = max(1, MAX_CELLS // len(X))
-                for start in range(0, q, block):
-                    own = slice(start, start + block)
-                    wrong = _share_wrong((X1 @ w[own].T) * (2 * label - 1)[:, None]) * (fold[:, None] != held[None, own])
-                    if scales is None:
-                        for k in (0, 1):
-                            out[own, k * d1:(k + 1) * d1] += wrong[label == k].T @ X1[label == k]
-                    else:
-                        a = wrong * scales[own].T[label]
-                        with np.errstate(divide="ignore", invalid="ignore"):
-                            entropy = np.where(a > 0, a * np.log(a), 0.0) + np.where(a < 1, (1 - a) * np.log1p(-a), 0.0)
-                        out[own, 0] -= entropy.sum(0)
-            yield pd.DataFrame({"point": np.arange(q, dtype=np.int64), "v": list(out)})
-
-        out = np.zeros((q, 2 * d1 if scales is None else 1))
-        for r in (data.mapInPandas(fn, "point long, v array<double>")
-                      .groupBy("point").agg(Summarizer.sum(array_to_vector("v")).alias("s")).collect()):
-            out[r["point"]] = r["s"].toArray()
-        return out
-
-    sums = by_label(None)
-    negative, positive = sums[:, :d1], sums[:, d1:]
-    least = np.minimum(negative[:, -1], positive[:, -1])
-    with np.errstate(divide="ignore", invalid="ignore"):
-        scales = np.nan_to_num(np.stack([least / negative[:, -1], least / positive[:, -1]], 1))
-        total = np.abs(positive * scales[:, 1:] - negative * scales[:, :1])[:, pen > 0].max(1)
-        shrink = np.where(total > lam, lam / total, 1.0)
-    return by_label(scales * shrink[:, None])[:, 0]
-
-
-def _l1_descent(data, w, held, lam, pen, curvature, max_iter: int) -> tuple[np.ndarray, np.ndarray]:
-    """Proximal Newton steps until the duality gap is within 1e-6 of the objective.
-
-    ``curvature(idx, w)`` returns losses, gradients, Hessians and each model's place among these.
-    Returns the weights and which models are done.
-    """
-    m = len(w)
-    w, kept = w.copy(), w.copy()
-    best, move, step = np.full(m, np.inf), np.zeros_like(w), np.ones(m)
-    active = np.ones(m, dtype=bool)
-    for _ in range(max_iter):
-        idx = np.nonzero(active)[0]
-        if not len(idx):
-            break
-        loss, grad, hess, which = curvature(idx, w[idx])
-        value = loss + lam[idx] * np.abs(w[idx] * pen).sum(1)
-        worse = value > best[idx] * (1 + 1e-12)
-        back, on = idx[worse], idx[~worse]
-        step[back] *= 0.5
-        w[back] = kept[back] + step[back, None] * move[back]
-        if not len(on):
-            continue
-        gain = best[on] - value[~worse]
-        best[on], kept[on], step[on] = value[~worse], w[on], 1.0
-        close = on[gain <= 1e-5 * best[on]]
-        if len(close):
-            gap = best[close] - _dual_values(data, w[close], held[close], lam[close], pen)
-            active[close[gap <= 1e-6 * best[close]]] = False
-        move[on] = _l1_steps(data, w[on], grad[~worse], hess, which[~worse], lam[on], pen) - w[on]
-        going = on[active[on]]
-        w[going] = kept[going] + move[going]
-    w[active] = kept[active]
-    return w, ~active
-
-
-def _l1_grid(data, held, lam, pen, max_iter: int = 25):
+def _l1_grid(data, held, lam, pen, max_iter: int = 12):
     """Fit all L1 models, starting each from the fit of its penalty on all rows.
 
-    The Hessian there serves all folds of that penalty. Models that it does not bring within the stated
-    gap go on with Hessians of their own.
+    As for L2, the Hessian without a fold is that of all rows less the fold's. A model is done when its step
+    promises under 1e-7 of the objective. Models whose steps do not shrink by half go on with Hessians of their own.
     """
-    def with_own_hessians(start, penalties, folds, limit=200):
-        out = start.copy()
-        for k in range(0, len(start), HESSIANS_AT_ONCE):
-            b = slice(k, k + HESSIANS_AT_ONCE)
-            out[b], done = _l1_descent(
-                data, start[b], folds[b], penalties[b], pen,
-                lambda idx, w, b=b: (*_curvature(data, w, folds[b][idx]), np.arange(len(idx))), limit)
-            if not done.all():
-                raise RuntimeError(f"{int((~done).sum())} L1 models did not converge in {limit} Newton steps")
-        return out
-
     lams, which = np.unique(lam, return_inverse=True)
     everything = np.full(len(lams), ALL_ROWS)
-    start = with_own_hessians(np.zeros((len(lams), len(pen))), lams, everything)
+    start = _l1_newton(data, np.zeros((len(lams), len(pen))), lams, everything, pen)
+    if (held == ALL_ROWS).all():
+        return start[which]
     _, _, hess = _curvature(data, start, everything)
-    w, done = _l1_descent(data, start[which], held, lam, pen,
-                          lambda idx, w: (*_pass(data, w, held[idx]), hess, which[idx]), max_iter)
+    moments = _fold_moments(data, start).persist()
+    try:
+        w = start[which]
+        size, going, done = np.full(len(w), np.inf), np.arange(len(w)), np.zeros(len(w), dtype=bool)
+        for _ in range(max_iter):
+            loss, slopes = _pass(data, w[going], held[going])
+            value = loss + lam[going] * (np.abs(w[going]) @ pen)
+            new, gain = _own_l1_steps(moments, hess, w[going], value, slopes, lam[going], pen, held[going],
+                                      which[going])
+            last, size[going] = size[going], gain / value
+            done[going] = size[going] <= 1e-7
+            on = ~done[going] & (size[going] <= 0.5 * last) & np.isfinite(gain)
+            w[going[on]] = new[on]
+            going = going[on]
+            if not len(going):
+                break
+    finally:
+        moments.unpersist()
     rest = np.nonzero(~done)[0]
-    if len(rest):
-        w[rest] = with_own_hessians(w[rest], lam[rest], held[rest])
+    for k in range(0, len(rest), HESSIANS_AT_ONCE):
+        b = rest[k:k + HESSIANS_AT_ONCE]
+        w[b] = _l1_newton(data, start[which[b]], lam[b], held[b], pen)
     return w
 
 

@@ -127,6 +127,21 @@ def test_l1_search_meets_its_bound_for_every_fold(one_fold_mixes):
             <= logistic.l1_objective(X[own], y[own], fit.weights, fit.intercept, 30.0) * (1 + 1e-6))
 
 
+def test_l1_search_finishes_with_penalties_too_weak_to_matter(spark):
+    """Two nearly equal features and a penalty far below rounding errors: the fits are those without penalty."""
+    rng = np.random.default_rng(14)
+    X = rng.random((2000, 4))
+    X[:, 1] = X[:, 0] + 1e-3 * X[:, 1]
+    y = (rng.random(2000) < 1 / (1 + np.exp(2 - 3 * X[:, 0] - X[:, 2]))).astype(int)
+    fold = np.arange(2000) % 4
+    df = spark.createDataFrame(pd.DataFrame(X, columns=list("abcd")).assign(label=y, fold=fold))
+    W = logistic.fit_grid(df, list("abcd"), "label", "fold", [(1e10, f) for f in range(4)], penalty="l1")
+    for f, w in enumerate(W):
+        own = fold != f
+        least = logistic.l1_objective(X[own], y[own], *np.split(_newton(X[own], y[own], 1e10), [4]), 1e10)
+        assert logistic.l1_objective(X[own], y[own], w[:-1], w[-1], 1e10) <= least * (1 + 1e-6)
+
+
 def test_sampling_counts(spark, planted, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 20)
     _, y, _, df = planted
