feature_drift: read the source tables once for both cohorts

Symptom: feature_drift read the page views four times and the scroll summaries twice, once for each cohort and extract.
Evidence: Of 33.9 million rows read with 3.9 million page views, 22.7 million came from these two tables, which hold 7.5 million rows.
Fix: Early page views and profiles of both cohorts are found in one pass each, written with their stage, and each extract takes its part.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1129 -> 1197 s, shuffle 3.48 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 2.04 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 805 -> 906 MB; at 6 GB of input CPU 4562 -> 3438 s, shuffle 27.19 -> 27.20 GB, spill 0.00 -> 0.00 GB, read 19.17 -> 12.43 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 721 -> 772 MB; with hot keys, at 1 GB of input CPU 1540 -> 969 s, shuffle 2.71 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 1.81 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 654 -> 805 MB.

@@ -24,34 +24,35 @@ HIT_ORDER = [("hit_time", True), ("access_id", True), ("member_id", True), ("max
 MAX_BROADCAST_IDENTITIES = 2_000_000
 
 
-def cohort_identities(cohort: DataFrame, users: DataFrame) -> DataFrame:
+def cohort_identities(cohort: DataFrame, users: DataFrame, keep=()) -> DataFrame:
     """(member_id, created, user_id) for every tracking identity logged in as a cohort member."""
     ids = users.select("user_id", F.col("media_user_id").alias("member_id"))
-    return cohort.select("member_id", "created").join(ids, "member_id", "inner")
+    return cohort.select("member_id", "created", *keep).join(ids, "member_id", "inner")
 
 
 def early_hits(cohort: DataFrame, users: DataFrame, access_logs: DataFrame, scrolls: DataFrame,
                latest_signup=None, hours: int = config.OBSERVATION_HOURS,
-               min_hours: int | None = None) -> DataFrame:
+               min_hours: int | None = None, keep=()) -> DataFrame:
     """Distinct (member_id, access_id, page_type, url, max_py, hit_time) of early page views.
 
     ``latest_signup`` (a timestamp Column literal, the cohort's upper signup bound) adds the
     implied predicate ``hit_time < latest_signup + hours + 1h`` on the page-view scan, so a
     time-ordered log skips the row groups no cohort member can reach. ``min_hours`` sets the first
-    hour boundary that counts: 0 leaves out browsing before the hour of signup.
+    hour boundary that counts: 0 leaves out browsing before the hour of signup. ``keep`` carries cohort
+    columns along.
     """
     hits = access_logs.select("access_id", "user_id", "page_type", "url", "hit_time")
     if latest_signup is not None:
         hits = hits.where(F.col("hit_time") < shift_hours(latest_signup, hours + 1))
     window_end = shift_hours(truncate("hour", "created"), hours + 1)
-    identities = checked_broadcast(cohort_identities(cohort, users), MAX_BROADCAST_IDENTITIES)
+    identities = checked_broadcast(cohort_identities(cohort, users, keep), MAX_BROADCAST_IDENTITIES)
     joined = (identities
               .join(hits, "user_id", "inner")
               .where(F.col("hit_time") < window_end))
     if min_hours is not None:
         joined = joined.where(F.col("hit_time") >= shift_hours(truncate("hour", "created"), min_hours))
     joined = joined.join(scrolls.select("access_id", "max_py"), "access_id", "inner")
-    return joined.select(*HIT_KEYS).distinct()
+    return joined.select(*HIT_KEYS, *keep).distinct()
 
 
 def hit_gaps(hits: DataFrame, scope: str = "global", bucket_seconds: int = 3600) -> DataFrame:
@@ -68,16 +69,17 @@ def hit_gaps(hits: DataFrame, scope: str = "global", bucket_seconds: int = 3600)
     return prev.withColumn("gap_seconds", gap).drop("_prev_time")
 
 
-def categorised(hits: DataFrame) -> DataFrame:
+def categorised(hits: DataFrame, keep=()) -> DataFrame:
     """Page views with ``category`` and ``place`` instead of page type and URL, which are long.
 
     ``place`` numbers the views that :data:`HIT_ORDER` tells apart by page type or URL only, in that order.
+    Rows that differ in the ``keep`` columns are numbered apart.
     """
-    same = Window.partitionBy("access_id", "hit_time", "member_id", "max_py")
+    same = Window.partitionBy(*keep, "access_id", "hit_time", "member_id", "max_py")
     order = [F.col(c).asc_nulls_first() for c in ("page_type", "url")]
     return hits.select("member_id", "access_id", "max_py", "hit_time",
                        page_category("page_type", "url").alias("category"),
-                       F.row_number().over(same.orderBy(*order)).alias("place"))
+                       F.row_number().over(same.orderBy(*order)).alias("place"), *keep)
 
 
 def page_engagement(gaps: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def feature_drift(spark: SparkSession, source_dir: str, as_of: str = AS_OF,
                   out_dir: str | None = None) -> DataFrame:
     """Distance between training members and recent signups for each of the 54 unscaled features."""
     run = PropensityRun(spark, source_dir, as_of, out_dir)
+    run.prepare_both_stages()
     features = config.feature_columns()
     training, encodings = prep.encode_training_rows(run)
     counts = drift.value_counts(training, prep.scoring_rows(run, encodings), features)

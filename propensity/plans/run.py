@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from propensity import config
@@ -109,16 +110,30 @@ class PropensityRun:
         days = config.MATURITY_DAYS if stage == TRAINING else config.SCORING_MIN_DAYS
         return midnight_days_before(self.as_of, days)
 
+    def prepare_both_stages(self) -> None:
+        """Write the early page views and profiles of both cohorts from one pass over the source tables.
+
+        For jobs that need both stages: the extracts of each stage then come from its part of what is written.
+        """
+        training, scoring = [self.cohort(s).withColumn("stage", F.lit(s)) for s in (TRAINING, SCORING)]
+        both = training.unionByName(scoring, allowMissingColumns=True)
+        hits = engagement.categorised(self.early_hits(SCORING, cohort=both, keep=("stage",)), ("stage",))
+        hits = write_and_reload_parquet(hits, self.path("categorised_hits"), ["stage"])
+        profiles = write_and_reload_parquet(self._profile(both, ("stage", config.LABEL)), self.path("profiles"))
+        for stage in (TRAINING, SCORING):
+            self._written[("hits", stage)] = hits.where(F.col("stage") == stage).drop("stage")
+            self._written[("profile", stage)] = profiles.where(F.col("stage") == stage)
+
     # -- engagement ----------------------------------------------------------------------------
     def early_hits(self, stage: str, cohort: DataFrame | None = None,
                    access_logs: DataFrame | None = None, scrolls: DataFrame | None = None,
-                   min_hours: int | None = None) -> DataFrame:
+                   min_hours: int | None = None, keep=()) -> DataFrame:
         return engagement.early_hits(
             self.cohort(stage) if cohort is None else cohort,
             self.src.table("users", ["user_id", "media_user_id"]),
             self.src.access_logs if access_logs is None else access_logs,
             self.src.event_scroll_summaries if scrolls is None else scrolls,
-            latest_signup=self.latest_signup(stage), min_hours=min_hours)
+            latest_signup=self.latest_signup(stage), min_hours=min_hours, keep=keep)
 
     def hit_gaps(self, stage: str, **kw) -> DataFrame:
         """Gaps over the early page views, which are written first: the gap order reads them
@@ -130,16 +145,23 @@ class PropensityRun:
 
     def engagement(self, stage: str, **kw) -> DataFrame:
         """Engagement over the early page views, which are written without the long page columns."""
-        early = write_and_reload_parquet(engagement.categorised(self.early_hits(stage, **kw)),
-                                         self.path(stage, "categorised_hits"))
+        if not kw and ("hits", stage) in self._written:
+            early = self._written[("hits", stage)]
+        else:
+            early = write_and_reload_parquet(engagement.categorised(self.early_hits(stage, **kw)),
+                                             self.path(stage, "categorised_hits"))
         return engagement.page_engagement(engagement.hit_gaps(early))
 
     # -- profile -------------------------------------------------------------------------------
     def profile(self, stage: str) -> DataFrame:
-        keep = (config.LABEL,) if stage == TRAINING else ()
+        if ("profile", stage) in self._written:
+            return self._written[("profile", stage)].select(*[f.name for f in profile_schema(stage).fields])
+        return self._profile(self.cohort(stage), (config.LABEL,) if stage == TRAINING else ())
+
+    def _profile(self, cohort: DataFrame, keep) -> DataFrame:
         s = self.src
         return profile.member_profile(
-            self.cohort(stage), s.table("members", ["id", "created", "birthday"]),
+            cohort, s.table("members", ["id", "created", "birthday"]),
             s.table("users", ["master_user_id", "media_user_id"]), s.sessions,
             s.table("access_logs", ["media_user_id", "visit_num", "user_agent", "os"]),
             s.member_states, s.member_locations, s.member_occupations, keep=keep)

@@ -8,11 +8,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from compare import rows_of_spark
 from propensity.functions import ordering
 from propensity.operators import cohorts, drift, engagement
 from propensity.plans import extracts, modelling, monitoring, preprocess
+from propensity.plans.run import SCORING, TRAINING, PropensityRun
 from propensity.sources import Sources
 from propensity.sources.storage import parquet_scan
+from propensity.sources.tables import SOURCE_SCHEMAS, table_path
 
 T = dt.datetime
 SMALL_GRID = [1e-2, 1.0, 1e2]
@@ -103,6 +106,40 @@ def test_drift_job_covers_all_features(spark, sf001, out_dir):
     assert all(r["outside_share"] == 0 for r in rows if r["feature"].endswith("_encode"))
 
 
+def test_both_stages_share_one_pass_over_the_sources(spark, out_dir):
+    # Member 3 is in both cohorts, 4 signed up twice, 5 has no page views.
+    old, edge, new = T(2024, 1, 1), T(2024, 10, 3), T(2024, 12, 1, 10, 30)
+    rows = {
+        "members": [(1, old, 8, None), (2, new, 8, dt.date(1990, 5, 1)), (3, edge, 8, None), (4, old, 8, None),
+                    (4, new, 8, None), (5, new, 8, None)],
+        "applications": [(1, 1, new)], "excluded_members": [(9,)],
+        "users": [(10, 100, 1), (11, 100, 1), (20, 200, 2), (30, 300, 3), (40, 400, 4), (50, None, None)],
+        "access_logs": [(i, u, u // 10, t, page, url, "iPhone", "iOS", 1) for i, (u, t, page, url) in enumerate([
+            (10, old, "detail", "/a"), (11, old, None, None), (20, new, "mypage", "/scout"), (20, None, "detail", "/a"),
+            (30, edge, "detail", ""), (40, old, "login", "/"), (40, new, "login", "/"), (50, old, "detail", "/a")])] * 2,
+        "event_scroll_summaries": [(i, d) for i in range(8) for d in (i * 100, None)],
+        "sessions": [(100, 1, "top"), (100, 1, "detail"), (200, 1, None)],
+        "member_states": [(1, "gmail.com"), (2, None), (2, None)], "member_locations": [(1, 2, 13), (1, 2, 14)],
+        "member_occupations": [(1, 5, 1), (1, 6, None), (3, None, 1)],
+    }
+    for name, schema in SOURCE_SCHEMAS.items():
+        spark.createDataFrame(rows[name], schema).write.parquet(table_path(f"{out_dir}/source", name))
+    apart, shared = (PropensityRun(spark, f"{out_dir}/source", out_dir=f"{out_dir}/{x}") for x in ("apart", "shared"))
+    shared.prepare_both_stages()
+    for stage in (TRAINING, SCORING):
+        for part in ("engagement", "profile"):
+            want, got = (getattr(run, part)(stage) for run in (apart, shared))
+            assert got.columns == want.columns and rows_of_spark(got) == rows_of_spark(want) != {}
+            assert not [f for f in got.inputFiles() if "/source/" in f]
+
+
+def test_drift_job_finds_early_page_views_once(spark, sf001, out_dir, monkeypatch):
+    found, early_hits = [], engagement.early_hits
+    monkeypatch.setattr(engagement, "early_hits", lambda *a, **kw: found.append(1) or early_hits(*a, **kw))
+    monitoring.feature_drift(spark, sf001, out_dir=out_dir)
+    assert len(found) == 1
+
+
 def test_full_rank_components_keep_distances(spark, sf001, out_dir):
     pc = np.stack(preprocess.training_components_60(spark, sf001, out_dir=out_dir).toPandas()["pc"])
     assert pc.shape[1] == 60 and np.abs(pc.mean(0)).max() < 1e-9
