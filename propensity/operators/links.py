@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,26 +29,59 @@ LINKS = (
 )
 
 
-def rows_without_partner(source: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:
+def values_without_partner(tables: dict[str, DataFrame], links=LINKS) -> list[DataFrame]:
+    """Per link, the distinct non-null values of its source column that occur nowhere in its target column.
+
+    One aggregation finds out which columns hold a value, so each table is read and shuffled once for all its links.
+    """
+    ends = list(dict.fromkeys(end for source, column, target, key in links for end in ((source, column), (target, key))))
+    bits = {end: 1 << i for i, end in enumerate(ends)}
+    parts = []
+    for name in dict.fromkeys(name for name, _ in ends):
+        own = {column: bit for (table, column), bit in bits.items() if table == name}
+        bit = F.coalesce(*[F.when(F.col("column") == column, bit) for column, bit in own.items()])
+        parts.append(tables[name].unpivot([], list(own), "column", "value")
+                     .where(F.col("value").isNotNull()).select("value", bit.alias("held_by")))
+    holders = reduce(DataFrame.union, parts).groupBy("value").agg(F.bit_or("held_by").alias("held_by"))
+    lost = [F.col("held_by").bitwiseAND(bits[source, column] | bits[target, key]) == bits[source, column]
+            for source, column, target, key in links]
+    holders = holders.where(reduce(or_, lost)).checkpoint()
+    return [holders.where(here).select(F.col("value").alias(link[1])) for here, link in zip(lost, links, strict=True)]
+
+
+def rows_without_partner(source: DataFrame, column: str, target: DataFrame, target_column: str,
+                         lost: DataFrame | None = None) -> DataFrame:
     """Rows of ``source`` whose non-null ``column`` occurs nowhere in ``target_column``, all columns kept.
 
     Only distinct values are compared, so whole rows need not move: the values without a partner, usually few,
-    are sent to the source's rows. Repeats in the target change nothing.
+    are sent to the source's rows. Repeats in the target change nothing. ``lost`` holds those values if
+    :func:`values_without_partner` has found them already.
     """
-    values = source.select(column).where(F.col(column).isNotNull()).distinct()
-    partners = target.select(F.col(target_column).alias(column)).distinct()
-    lost = values.join(partners, column, "left_anti").checkpoint()
+    if lost is None:
+        lost, = values_without_partner({"source": source, "target": target},
+                                       [("source", column, "target", target_column)])
     return source.join(checked_broadcast(lost, MAX_BROADCAST_VALUES), column, "left_semi").select(*source.columns)
 
 
-def link_counts(source: DataFrame, missing: DataFrame, column: str) -> DataFrame:
+def source_counts(tables: dict[str, DataFrame], links=LINKS) -> dict[tuple[str, str], tuple[int, int]]:
+    """Rows of the table and rows without a value, by (table, column) of each link's source; one pass over each table."""
+    columns: dict[str, list[str]] = {}
+    for source, column, _, _ in links:
+        columns.setdefault(source, []).append(column)
+    rows = reduce(DataFrame.union, [
+        tables[name].agg(F.lit(name).alias("name"), F.count("*").alias("rows"),
+                         F.array(*[F.count_if(F.col(c).isNull()) for c in own]).alias("nulls"))
+        for name, own in columns.items()]).collect()
+    return {(r["name"], c): (r["rows"], n) for r in rows for c, n in zip(columns[r["name"]], r["nulls"], strict=True)}
+
+
+def link_counts(source: DataFrame, missing: DataFrame, column: str, counted: tuple[int, int] | None = None) -> DataFrame:
     """One row: rows of the source, rows without a value, rows without a partner and their distinct values.
 
-    The two tables are summed up apart and their one-row results added, so neither is joined.
+    ``counted`` gives the first two if :func:`source_counts` has them already.
     """
-    none = F.lit(0).cast("long")
-    rows = source.agg(F.count("*").alias("row_count"), F.count_if(F.col(column).isNull()).alias("null_rows"),
-                      none.alias("missing_rows"), none.alias("missing_values"))
-    lost = missing.agg(none.alias("row_count"), none.alias("null_rows"), F.count("*").alias("missing_rows"),
+    if counted is None:
+        counted, = source_counts({"source": source}, [("source", column, "", "")]).values()
+    rows, nulls = [F.lit(n).cast("long") for n in counted]
+    return missing.agg(rows.alias("row_count"), nulls.alias("null_rows"), F.count("*").alias("missing_rows"),
                        F.count_distinct(column).alias("missing_values"))
-    return rows.union(lost).agg(*[F.sum(c).alias(c) for c in rows.columns])

@@ -85,13 +85,13 @@ def lost_links(spark: SparkSession, source_dir: str, as_of: str = AS_OF, out_dir
     has to mend the source. A rerun replaces them.
     """
     run = PropensityRun(spark, source_dir, as_of, out_dir)
-    counts = []
-    for source, column, target, key in links.LINKS:
-        rows = run.src.table(source)
+    tables = {name: run.src.table(name) for link in links.LINKS for name in (link[0], link[2])}
+    counted, counts = links.source_counts(tables), []
+    for (source, column, target, key), lost in zip(links.LINKS, links.values_without_partner(tables), strict=True):
         missing = write_and_reload_parquet(
-            links.rows_without_partner(rows, column, run.src.table(target), key),
+            links.rows_without_partner(tables[source], column, tables[target], key, lost),
             run.path("monitoring", "lost_links", f"{source}.{column}-{target}.{key}"))
-        counts.append(links.link_counts(rows, missing, column).select(
+        counts.append(links.link_counts(tables[source], missing, column, counted[source, column]).select(
             F.lit(f"{source}.{column}").alias("source"), F.lit(f"{target}.{key}").alias("target"), "*"))
     return reduce(DataFrame.union, counts)
 

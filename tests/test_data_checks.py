@@ -26,6 +26,19 @@ def test_rows_without_partner(spark):
     assert links.rows_without_partner(source, "k", target.limit(0), "id").count() == 5
 
 
+def test_links_between_the_same_tables_share_one_pass(spark, out_dir):
+    rows = {"visits": "id long, user long", "users": "id long, visit long"}
+    data = {"visits": [(1, 7), (1, 7), (2, None), (None, 9), (3, 1)], "users": [(7, 1), (8, 4), (None, None), (1, 4)]}
+    for name, schema in rows.items():
+        spark.createDataFrame(data[name], schema).write.parquet(f"{out_dir}/{name}")
+    tables = {name: spark.read.parquet(f"{out_dir}/{name}") for name in rows}
+    both = [("visits", "user", "users", "id"), ("users", "visit", "visits", "id"), ("visits", "id", "users", "visit")]
+    lost = links.values_without_partner(tables, both)
+    assert [sorted(r[0] for r in values.collect()) for values in lost] == [[9], [4], [2, 3]]
+    assert [values.columns for values in lost] == [["user"], ["visit"], ["id"]]
+    assert links.source_counts(tables, both) == {("visits", "user"): (5, 1), ("visits", "id"): (5, 1), ("users", "visit"): (4, 1)}
+
+
 def test_share_applied_by_day(spark):
     signups = [(1, 20, 8), (2, 20, 8), (3, 30, 8), (4, 26, 8), (5, 20, 8), (6, 25, None), (7, 20, 8)]
     members = spark.createDataFrame([(i, T(2024, 12, d, 23), m) for i, d, m in signups],
